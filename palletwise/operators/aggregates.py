@@ -42,16 +42,17 @@ def pro_rata(part: Column, total: Column, amount: Column) -> Column:
     return F.when(total > 0, part / total * amount).otherwise(F.lit(0.0))
 
 
-def share_of_class(df: DataFrame, group_keys: Sequence[str], class_col: str, member: Column,
-                   pct_name: str) -> DataFrame:
-    """Per group of ``group_keys`` + ``class_col``: its row count as a percentage of all rows in its class.
+def shares_of_classes(df: DataFrame, group_keys: Sequence[str], class_col: str,
+                      classes: dict[str, Column]) -> DataFrame:
+    """Per group of ``group_keys`` + ``class_col``: its row count as a percentage of its class.
 
-    ``member`` tells, for the group's class value, whether the group belongs to the class (e.g.
-    pallet type 'WHITE'); groups outside it, and NULL classes, get 0. The class total is a one-row
-    aggregate joined by broadcast.
+    ``classes`` maps an output column to the test that puts a ``class_col`` value in that class
+    (e.g. pallet type 'WHITE'); a group outside the class, or with a NULL value, gets 0. The class
+    sizes form a one-row aggregate, joined by broadcast.
     """
     counts = df.groupBy(*group_keys, class_col).agg(F.count(class_col).alias("_n"))
-    total = df.filter(member).agg(F.count(class_col).alias("_class_total"))
-    out = counts.crossJoin(F.broadcast(total))
-    pct = F.when(member, F.col("_n") / F.col("_class_total") * 100).otherwise(F.lit(0.0))
-    return out.withColumn(pct_name, pct).drop("_n", "_class_total")
+    totals = df.agg(*[F.count(F.when(test, F.col(class_col))).alias(f"_t_{name}") for name, test in classes.items()])
+    out = counts.crossJoin(F.broadcast(totals))
+    for name, test in classes.items():
+        out = out.withColumn(name, F.when(test, F.col("_n") / F.col(f"_t_{name}") * 100).otherwise(F.lit(0.0)))
+    return out.drop("_n", *[f"_t_{name}" for name in classes])
