@@ -287,19 +287,25 @@ def load_location_history(spark: SparkSession, base: str, now: dt.datetime = con
     return truncate_and_load(fact, f"{new_work_dir(spark, 'location-history')}/fact")
 
 
+# Columns shown by the location calls' summaries of the new fact.
+LOCATION_SUMMARY = ["plant_id", "customer_id", "lot_id", "extended_lot_id", "location_id", "location_quantity",
+                    "license_id", "rrn", "qualifier", "status_flag", "last_maintenance_datetime", "sourcedbms",
+                    "cdw_ins_dt", "cdw_upd_dt"]
+
+
 def load_location_file(spark: SparkSession, base: str, file: str = config.DEFAULT_LOCATION_FILE,
                        now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
-    """One hourly location call against the loaded fact; writes and returns the new fact."""
+    """One hourly location call against the loaded fact; writes the new fact and returns its summary columns."""
     fact = apply_location_file(tb.read_table(spark, base, tb.LOCATION_HISTORY),
                                tb.read_table(spark, base, tb.LOCATION_EXTRACT), file, now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-file')}/fact")
+    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-file')}/fact").select(*LOCATION_SUMMARY)
 
 
 def apply_newer_location_changes_from_tables(spark: SparkSession, base: str,
                                              now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
     fact = apply_newer_location_changes(tb.read_table(spark, base, tb.LOCATION_HISTORY),
                                         tb.read_table(spark, base, tb.LOCATION_EXTRACT), now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-newer')}/fact")
+    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-newer')}/fact").select(*LOCATION_SUMMARY)
 
 
 def insert_new_locations_from_tables(spark: SparkSession, base: str) -> DataFrame:

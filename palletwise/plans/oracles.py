@@ -1,6 +1,7 @@
 """Index of the DuckDB statements that state what each job returns (used by the tests)."""
 
 from palletwise.plans import costing_sql as C
+from palletwise.plans import loads_sql as L
 from palletwise.plans import reports_sql as R
 
 
@@ -35,4 +36,15 @@ def statements() -> dict[str, str]:
         "image_match_shares": R.IMAGE_MATCH_SHARES_SQL,
         "pallet_activity": R.PALLET_ACTIVITY_SQL,
         "pallet_activity_all_plants": R.PALLET_ACTIVITY_ALL_PLANTS_SQL,
+        "stage_order_extract": L.STAGE_ORDER_EXTRACT_SQL,
+        "stage_location_extract": L.STAGE_LOCATION_EXTRACT_SQL,
+        "rejected_order_extract_rows": L.REJECTED_ORDER_EXTRACT_ROWS_SQL,
+        "packed_date_decode_failures": L.PACKED_DATE_DECODE_FAILURES_SQL,
+        "load_order_history": L.LOAD_ORDER_HISTORY_SQL,
+        "order_history_load_counts": L.ORDER_HISTORY_LOAD_COUNTS_SQL,
+        "load_location_file": L.LOAD_LOCATION_FILE_SQL,
+        "apply_newer_location_changes": L.APPLY_NEWER_LOCATION_CHANGES_SQL,
+        "insert_new_locations": L.INSERT_NEW_LOCATIONS_SQL,
+        "current_pallet_location": L.CURRENT_PALLET_LOCATION_SQL,
+        "quarantine_missing_location_history": L.QUARANTINE_MISSING_LOCATION_HISTORY_SQL,
     }
