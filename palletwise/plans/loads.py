@@ -217,7 +217,10 @@ class VersionedFact:
         return done[-1][0] if done else 0
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{self.version():06d}")
+        return self.read(self.version())
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v{version:06d}")
 
     def initialise(self, fact: DataFrame) -> None:
         if not self.applied():
