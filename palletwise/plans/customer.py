@@ -173,6 +173,14 @@ def customer_labour_cost_from_tables(spark: SparkSession, base: str, year: int =
     return customer_labour_cost(_allocation(spark, base, year, month))
 
 
-def customer_costing_all_months(spark: SparkSession, base: str) -> DataFrame:
-    """Customer total, case-pick and handling hours of every month, each month from its own rows."""
-    return _hours(spark, base, None, None).all_hours
+def customer_costing_all_months(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Customer total, case-pick and handling hours of every month, each month from its own rows.
+
+    Stored partitioned by year and month (under the work folder unless ``path`` is given).
+    """
+    from palletwise.session import new_work_dir
+    from palletwise.sources.sinks import write_partitioned_by_period
+
+    path = path or f"{new_work_dir(spark, 'customer-all-months')}/customer_hours"
+    hours = _hours(spark, base, None, None).all_hours
+    return write_partitioned_by_period(hours, path).select(*hours.columns)

@@ -297,6 +297,14 @@ def plant_activity_hours_from_tables(spark: SparkSession, base: str, year: int =
     return plant_activity_hours(_hours(spark, base, year, month).shares)
 
 
-def wms_costing_all_months(spark: SparkSession, base: str) -> DataFrame:
-    """Hour shares of every month in the task history, each month costed from its own rows."""
-    return _hours(spark, base, None, None).shares
+def wms_costing_all_months(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Hour shares of every month in the task history, each month costed from its own rows.
+
+    Stored partitioned by year and month (under the work folder unless ``path`` is given).
+    """
+    from palletwise.session import new_work_dir
+    from palletwise.sources.sinks import write_partitioned_by_period
+
+    path = path or f"{new_work_dir(spark, 'wms-all-months')}/hour_shares"
+    shares = _hours(spark, base, None, None).shares
+    return write_partitioned_by_period(shares, path).select(*shares.columns)

@@ -30,6 +30,8 @@ def statements() -> dict[str, str]:
         "customer_handling_hours": C.CUSTOMER_HANDLING_HOURS_SQL,
         "customer_wage_allocation": C.CUSTOMER_WAGE_ALLOCATION_SQL,
         "customer_labour_cost": C.CUSTOMER_LABOUR_COST_SQL,
+        "wms_employee_costing_month": C.EMPLOYEE_WAGE_ALLOCATION_SQL,
+        "wms_customer_costing_month": C.CUSTOMER_WAGE_ALLOCATION_SQL,
         "ledger_long": R.LEDGER_LONG_SQL,
         "expense_by_month": R.EXPENSE_BY_MONTH_SQL,
         "ledger_unpaired_months": R.LEDGER_UNPAIRED_MONTHS_SQL,

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir, diff, duck
-from palletwise.plans import customer, employee, loads, repairs, reports, tasks
+from palletwise.plans import customer, employee, loads, repairs, reports, runs, tasks
 from palletwise.plans.oracles import statements
 
 JOBS = {
@@ -30,6 +30,8 @@ JOBS = {
     "customer_handling_hours": customer.customer_handling_hours_from_tables,
     "customer_wage_allocation": customer.customer_wage_allocation_from_tables,
     "customer_labour_cost": customer.customer_labour_cost_from_tables,
+    "wms_employee_costing_month": runs.wms_employee_costing_month,
+    "wms_customer_costing_month": runs.wms_customer_costing_month,
     "ledger_long": reports.ledger_long_from_tables,
     "expense_by_month": reports.expense_by_month_from_tables,
     "ledger_unpaired_months": reports.ledger_unpaired_months_from_tables,
