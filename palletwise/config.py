@@ -62,7 +62,7 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 # Default run parameters of the packaged jobs.
 DEFAULT_YEAR = 2024
-DEFAULT_MONTH = 3
+DEFAULT_MONTH = 1
 DEFAULT_TODAY = dt.date(2025, 1, 1)
 DEFAULT_NOW = dt.datetime(2025, 1, 1, 6, 0, 0)
 DEFAULT_NOW_PACIFIC = dt.datetime(2024, 12, 31, 22, 15, 0)
