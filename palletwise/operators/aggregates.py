@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def key_counts(df: DataFrame, keys: Sequence[str], name: str = "_key_rows") -> DataFrame:
+    """Rows per non-NULL key, counted with partial aggregation before the shuffle."""
+    keys = list(keys)
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return df.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key occurs exactly once; every copy of a repeated key and every NULL key goes.
 
-    One window over the key (a single shuffle) instead of aggregating and joining back.
+    Keys are counted by an aggregate (pre-aggregated map-side) and the rows kept by a semi join
+    with the keys seen once, so a key repeated millions of times never has its rows buffered
+    together the way a count window would.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys)
-    return (df.dropna(subset=keys)
-            .withColumn("_key_rows", F.count(F.lit(1)).over(w))
-            .filter(F.col("_key_rows") == 1)
-            .drop("_key_rows"))
+    once = key_counts(df, keys).filter(F.col("_key_rows") == 1).drop("_key_rows")
+    return df.join(once, keys, "left_semi")
 
 
 def groups_with_count(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from palletwise import config
 from palletwise.functions.timecalc import ntz_literal
-from palletwise.operators.aggregates import keep_unique_keys
+from palletwise.operators.aggregates import key_counts, keep_unique_keys
 from palletwise.operators.merge import (fail_if, keys_present, latest_per_key, merge_insert_only, merge_upsert,
                                         stamp_insert)
 from palletwise.session import new_work_dir
@@ -43,12 +43,12 @@ def clean_order_rows(rows: DataFrame) -> DataFrame:
 
 def rejected_order_extract_rows(extract: DataFrame) -> DataFrame:
     """Records the order load refuses, with the reason and the key's count in its file."""
-    null_key = ~keys_present(ORDER_FILE_KEY)
-    occurrences = F.count(F.lit(1)).over(Window.partitionBy("dl_file_name", *ORDER_FILE_KEY))
-    out = extract.withColumn("occurrences", F.when(null_key, F.lit(1)).otherwise(occurrences))
-    out = out.withColumn("reason", F.when(null_key, F.lit("null_key"))
-                         .when(F.col("occurrences") > 1, F.lit("repeated_key")))
-    return out.filter(F.col("reason").isNotNull()).select(
+    file_key = ["dl_file_name", *ORDER_FILE_KEY]
+    repeated = key_counts(extract, file_key, "occurrences").filter(F.col("occurrences") > 1)
+    repeated_rows = extract.join(repeated, file_key, "inner").withColumn("reason", F.lit("repeated_key"))
+    null_rows = (extract.filter(~keys_present(ORDER_FILE_KEY)).withColumn("occurrences", F.lit(1).cast("long"))
+                 .withColumn("reason", F.lit("null_key")))
+    return repeated_rows.unionByName(null_rows).select(
         "dl_file_name", "sourcedbms", "hspnt", "hscus", "hstic", "hslot", "hsltx", "hssdt", "rrn", "hsqty", "reason",
         F.col("occurrences").cast("long").alias("occurrences"))
 
@@ -85,8 +85,9 @@ def order_history_load_counts(extract: DataFrame) -> DataFrame:
     """Per file: rows staged, rejected, updated (key seen in an earlier file) and inserted."""
     staged = extract.groupBy("dl_file_name").agg(F.count(F.lit(1)).alias("staged"))
     rows = order_rows_to_fact(clean_order_rows(extract), keep_file=True)
-    first_file = F.min("dl_file_name").over(Window.partitionBy(*ORDER_KEY))
-    rows = rows.withColumn("_upd", keys_present(ORDER_KEY) & (first_file < F.col("dl_file_name")))
+    first = rows.filter(keys_present(ORDER_KEY)).groupBy(*ORDER_KEY).agg(F.min("dl_file_name").alias("_first"))
+    rows = rows.join(first, ORDER_KEY, "left")
+    rows = rows.withColumn("_upd", F.coalesce(F.col("_first") < F.col("dl_file_name"), F.lit(False)))
     applied = rows.groupBy("dl_file_name").agg(F.count(F.lit(1)).alias("_kept"),
                                                F.sum(F.col("_upd").cast("long")).alias("updated"))
     out = staged.join(applied, "dl_file_name", "left")
