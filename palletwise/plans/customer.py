@@ -16,11 +16,13 @@ from palletwise.functions.predicates import code_in, code_not_in, is_human, trim
 from palletwise.functions.timecalc import interval_minutes
 from palletwise.operators.aggregates import groups_with_count, pro_rata
 from palletwise.operators.joins import either_end_pairs, not_in_rows
-from palletwise.plans.employee import (LINE_FIELDS, LINE_GROUP, OUT_KEY, double_stack_guideline_customers,
+from palletwise.plans.employee import (LINE_FIELDS, LINE_GROUP, EmployeeHours, double_stack_guideline_customers,
                                        double_stack_tasks_employee, employee_hours, employee_wage_allocation,
-                                       full_pallet_match, monthly_wages_by_user)
-from palletwise.plans.tasks import (CUSTOMER_KEY, PERIOD, break_pairs, break_sets, deduction_by_customer, net_hours,
-                                    valid_tasks, with_period)
+                                       flag_double_stack, monthly_wages_by_user)
+from palletwise.session import new_work_dir
+from palletwise.sources.sinks import truncate_and_load
+from palletwise.plans.tasks import (CUSTOMER_KEY, PERIOD, break_pairs, break_sets, net_hours, valid_tasks,
+                                    with_period)
 from palletwise.sources.tables import Warehouse
 
 CUST_OUT = ["plant_id", "customer_id", "user", "month", "year"]
@@ -79,16 +81,23 @@ class CustomerHours:
 
 
 def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, profiles: DataFrame,
-                   locations: DataFrame, year: int | None = None, month: int | None = None) -> CustomerHours:
+                   locations: DataFrame, year: int | None = None, month: int | None = None,
+                   double_stack_employee: DataFrame | None = None) -> CustomerHours:
+    """Customer total and case-pick hours; both deductions come from one aggregate over the break pairs."""
     valid = valid_tasks(tasks, year, month)
     breaks, containers = break_sets(valid)
-    total = net_hours(customer_total_minutes(valid, locations),
-                      deduction_by_customer(break_pairs(breaks, containers)), CUSTOMER_KEY, "total_hours_cust")
     ds_customer = double_stack_tasks_customer(tasks, details, products, profiles, year, month)
-    ds_employee = double_stack_tasks_employee(tasks, details, products, profiles, year, month)
-    pick_containers = containers.join(ds_employee, ["task_id", *PERIOD], "left_anti")
+    ds_employee = (double_stack_employee if double_stack_employee is not None
+                   else double_stack_tasks_employee(tasks, details, products, profiles, year, month))
+    pairs = break_pairs(breaks, flag_double_stack(containers, ds_employee))
+    deduction = (pairs.withColumnRenamed("c_customer_id", "customer_id").groupBy(*CUSTOMER_KEY).agg(
+        F.sum("b_task_minutes").alias("total_ded"),
+        F.sum(F.when(~F.col("c__ds"), F.col("b_task_minutes"))).alias("pick_ded")))
+    total = net_hours(customer_total_minutes(valid, locations),
+                      deduction.select(*CUSTOMER_KEY, F.col("total_ded").alias("break_minutes")), CUSTOMER_KEY,
+                      "total_hours_cust")
     case_pick = net_hours(customer_case_pick_minutes(valid, ds_customer),
-                          deduction_by_customer(break_pairs(breaks, pick_containers)), CUSTOMER_KEY,
+                          deduction.select(*CUSTOMER_KEY, F.col("pick_ded").alias("break_minutes")), CUSTOMER_KEY,
                           "case_pick_hours_cust")
     return CustomerHours(total, case_pick)
 
@@ -136,10 +145,24 @@ def _hours(spark: SparkSession, base: str, year: int | None, month: int | None)
 
 
 def _allocation(spark: SparkSession, base: str, year: int, month: int) -> DataFrame:
+    """The customer wage split of one month.
+
+    The employee double stacks, the employee wage split and the two customer hour tables are
+    each read more than once, so each is written once as a table under the shared work folder
+    and read back, instead of being recomputed from the task history for every use.
+    """
+    work = new_work_dir(spark, "customer-allocation")
     wh = Warehouse(spark, base)
     emp = employee_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month)
-    emp_wages = employee_wage_allocation(emp.shares, monthly_wages_by_user(wh.wages, wh.rf_users))
-    return customer_wage_allocation(_hours(spark, base, year, month), emp_wages)
+    double_stack = truncate_and_load(emp.double_stack, f"{work}/double_stack")
+    emp = EmployeeHours(emp.frame, double_stack)
+    emp_wages = truncate_and_load(employee_wage_allocation(emp.shares, monthly_wages_by_user(wh.wages, wh.rf_users)),
+                                  f"{work}/employee_wages")
+    hours = customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month,
+                           double_stack_employee=double_stack)
+    hours = CustomerHours(truncate_and_load(hours.total, f"{work}/total"),
+                          truncate_and_load(hours.case_pick, f"{work}/case_pick"))
+    return customer_wage_allocation(hours, emp_wages)
 
 
 def double_stack_tasks_customer_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,

@@ -86,62 +86,98 @@ def total_minutes(valid: DataFrame) -> DataFrame:
     return rows.groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("gross_minutes"))
 
 
-def case_pick_minutes(valid: DataFrame, double_stack: DataFrame) -> DataFrame:
-    """Gross minutes of billable case-pick tasks, double-stack task ids left out at every plant."""
-    rows = valid.filter(F.col("billable") & code_in("qualifier_type", config.CASE_PICK_CODES))
-    rows = rows.join(double_stack.select("task_id", *PERIOD), ["task_id", *PERIOD], "left_anti")
-    return rows.groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("gross_minutes"))
+def flag_double_stack(df: DataFrame, double_stack: DataFrame) -> DataFrame:
+    """Adds ``_ds``: the row's task id is a double-stack task of its period (task ids only, any plant)."""
+    flags = double_stack.select("task_id", *PERIOD).distinct().withColumn("_ds", F.lit(True))
+    return df.join(flags, ["task_id", *PERIOD], "left").withColumn("_ds", F.coalesce("_ds", F.lit(False)))
 
 
-def blast_freeze_minutes(valid: DataFrame, locations: DataFrame) -> DataFrame:
-    """Minutes at blast-freezer locations (once per matching location row) plus SP minutes.
+def _hours_frame(valid: DataFrame, double_stack: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per (plant, user, period) with every gross and deduction measure of the month.
 
-    The two subtotals are combined like a distinct union: equal subtotals count once.
+    A single conditional aggregate gives total, case-pick and SP minutes; one aggregate over the
+    break pairs gives the deduction with all containers and with double-stack containers left
+    out; blast-freezer minutes come from the location pairing. Three shuffles of task-sized data
+    instead of one set per measure.
     """
-    billable_rows = valid.filter(F.col("billable"))
+    flagged = flag_double_stack(valid, double_stack)
+    bill, minutes = F.col("billable"), F.col("task_minutes")
+    gross = flagged.groupBy(*USER_KEY).agg(
+        F.sum(F.when(bill & code_not_in("qualifier_type", config.NON_LABOUR_CODES), minutes)).alias("total_gross"),
+        F.sum(F.when(bill & code_in("qualifier_type", config.CASE_PICK_CODES) & ~F.col("_ds"), minutes)).alias("pick_gross"),
+        F.sum(F.when(bill & (F.col("qualifier_type") == config.SPECIAL_PROCESS_CODE), minutes)).alias("special"))
+    breaks, containers = break_sets(valid)
+    pairs = break_pairs(breaks, flag_double_stack(containers, double_stack))
+    deduction = pairs.groupBy(*USER_KEY).agg(
+        F.sum("b_task_minutes").alias("total_ded"),
+        F.sum(F.when(~F.col("c__ds"), F.col("b_task_minutes"))).alias("pick_ded"))
     blast_locs = locations.filter(F.col("qualifier") == config.BLAST_FREEZER).select("plant_id", "location")
-    at_blast = (either_end_pairs(billable_rows.select(*USER_KEY, "to_location", "from_location", "task_minutes"), blast_locs)
-                .groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("a")))
-    special = (billable_rows.filter(F.col("qualifier_type") == config.SPECIAL_PROCESS_CODE)
-               .groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("b")))
-    both = at_blast.join(special, USER_KEY, "full_outer")
-    minutes = (F.when(F.col("a").isNull(), F.col("b")).when(F.col("b").isNull(), F.col("a"))
-               .when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + F.col("b")))
-    return both.select(*USER_KEY, minutes.alias("minutes"))
+    at_blast = (either_end_pairs(valid.filter(bill).select(*USER_KEY, "to_location", "from_location", "task_minutes"),
+                                 blast_locs)
+                .groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("at_blast")))
+    return gross.join(deduction, USER_KEY, "left").join(at_blast, USER_KEY, "left")
 
 
 @dataclass
 class EmployeeHours:
-    """The hour tables of one costing run, all keyed by (plant_id, user, month, year)."""
+    """The hour tables of one costing run, all keyed by (plant_id, user, month, year).
+
+    ``frame`` holds every measure per user and period; the tables are projections of it.
+    """
 
-    total: DataFrame
-    case_pick: DataFrame
-    blast_freeze: DataFrame
+    frame: DataFrame
     double_stack: DataFrame
 
+    @property
+    def total(self) -> DataFrame:
+        f = self.frame.filter(F.col("total_gross").isNotNull())
+        return f.select(*USER_KEY, ((F.col("total_gross") - F.coalesce("total_ded", F.lit(0))) / 60)
+                        .cast("double").alias("total_hours_emp"))
+
+    @property
+    def case_pick(self) -> DataFrame:
+        f = self.frame.filter(F.col("pick_gross").isNotNull())
+        return f.select(*USER_KEY, ((F.col("pick_gross") - F.coalesce("pick_ded", F.lit(0))) / 60)
+                        .cast("double").alias("case_pick_hours_user"))
+
+    @property
+    def blast_freeze(self) -> DataFrame:
+        a, b = F.col("at_blast"), F.col("special")
+        minutes = (F.when(a.isNull(), b).when(b.isNull(), a).when(a == b, a).otherwise(a + b))
+        f = self.frame.filter(a.isNotNull() | b.isNotNull())
+        return f.select(*USER_KEY, (minutes / 60).cast("double").alias("blast_freeze_hours_user"))
+
+    def _activities(self) -> DataFrame:
+        f = self.frame.filter(F.col("total_gross").isNotNull())
+        a, b = F.col("at_blast"), F.col("special")
+        blast = F.when(a.isNull() & b.isNull(), F.lit(None)).when(a.isNull(), b).when(b.isNull(), a) \
+            .when(a == b, a).otherwise(a + b)
+        total = ((F.col("total_gross") - F.coalesce("total_ded", F.lit(0))) / 60).cast("double")
+        pick = F.when(F.col("pick_gross").isNotNull(),
+                      ((F.col("pick_gross") - F.coalesce("pick_ded", F.lit(0))) / 60).cast("double"))
+        cp = F.coalesce(pick, F.lit(0.0))
+        bf = F.coalesce((blast / 60).cast("double"), F.lit(0.0))
+        return f.select(*OUT_KEY, cp.alias("case_pick_hours_user"), bf.alias("blast_freeze_hours_user"),
+                        (total - cp - bf).alias("handling_hours_user"), total.alias("total_hours_emp"))
+
     @property
     def handling(self) -> DataFrame:
-        return employee_handling(self.total, self.case_pick, self.blast_freeze)
+        return self._activities().select(*OUT_KEY, "handling_hours_user")
 
     @property
     def shares(self) -> DataFrame:
-        return employee_shares(self.total, self.case_pick, self.blast_freeze)
+        out = self._activities()
+        return out.select("*",
+                          guarded_pct("case_pick_hours_user", "total_hours_emp").alias("case_pick_user_hours_pct"),
+                          guarded_pct("blast_freeze_hours_user", "total_hours_emp").alias("blast_freeze_user_hours_pct"),
+                          guarded_pct("handling_hours_user", "total_hours_emp").alias("handling_user_hours_pct"))
 
 
 def employee_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, profiles: DataFrame,
                    locations: DataFrame, year: int | None = None, month: int | None = None) -> EmployeeHours:
     valid = valid_tasks(tasks, year, month)
-    breaks, containers = break_sets(valid)
     double_stack = double_stack_tasks_employee(tasks, details, products, profiles, year, month)
-
-    total = net_hours(total_minutes(valid), deduction_by_user(break_pairs(breaks, containers)), USER_KEY,
-                      "total_hours_emp")
-    pick_containers = containers.join(double_stack, ["task_id", *PERIOD], "left_anti")
-    case_pick = net_hours(case_pick_minutes(valid, double_stack),
-                          deduction_by_user(break_pairs(breaks, pick_containers)), USER_KEY, "case_pick_hours_user")
-    blast = blast_freeze_minutes(valid, locations).select(
-        *USER_KEY, (F.col("minutes") / 60).cast("double").alias("blast_freeze_hours_user"))
-    return EmployeeHours(total, case_pick, blast, double_stack)
+    return EmployeeHours(_hours_frame(valid, double_stack, locations), double_stack)
 
 
 def employee_total_hours(tasks: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
