@@ -275,3 +275,19 @@ SELECT plant_id, customer_id, {_PERIOD_COLS}, sum(case_pick_cust_user_wage) AS c
        coalesce(sum(case_pick_cust_user_wage), 0.0) + coalesce(sum(handling_cust_user_wage), 0.0) AS labour_wage,
        count(DISTINCT u) AS users
 FROM ca GROUP BY plant_id, customer_id"""
+
+LATE_TASK_ARRIVALS_SQL = """
+SELECT plant_id, CAST(year(lock_datetime) AS INTEGER) AS year, CAST(month(lock_datetime) AS INTEGER) AS month,
+       count(*) AS task_rows,
+       count(*) FILTER (WHERE date_diff('day', CAST(lock_datetime AS DATE), CAST(cdw_ins_dt AS DATE)) >= 2) AS late_rows,
+       CAST(max(date_diff('day', CAST(lock_datetime AS DATE), CAST(cdw_ins_dt AS DATE)))
+            FILTER (WHERE date_diff('day', CAST(lock_datetime AS DATE), CAST(cdw_ins_dt AS DATE)) >= 2) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE date_diff('day', CAST(lock_datetime AS DATE), CAST(cdw_ins_dt AS DATE)) >= 2) / count(*) AS late_share
+FROM fact_task_history
+GROUP BY plant_id, year(lock_datetime), month(lock_datetime)"""
+
+WAGES_WITHOUT_HOURS_SQL = f"""
+WITH {_VALID}, {_BREAKS}, {_DS_EMP}, {_TOTAL}, {_WAGES}
+SELECT plant_id, employee_id, u AS "user", user_id, month, year, account, subaccount, employee_monthly_wage_amount
+FROM wg
+WHERE year = {_Y} AND month = {_M} AND NOT EXISTS (SELECT 1 FROM tot WHERE tot.plant_id = wg.plant_id AND tot.u = wg.u)"""

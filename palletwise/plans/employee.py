@@ -257,6 +257,12 @@ def unallocated_wages(wages: DataFrame, rf_users: DataFrame) -> DataFrame:
                       reason.alias("reason"))
 
 
+def wages_without_hours(monthly_wages: DataFrame, shares: DataFrame, year: int, month: int) -> DataFrame:
+    """Monthly wage rows of the period whose login has no costed hours at that plant: the split never uses them."""
+    period = monthly_wages.filter((F.col("year") == year) & (F.col("month") == month))
+    return period.join(shares.select(*OUT_KEY), OUT_KEY, "left_anti").select(*monthly_wages.columns)
+
+
 def plant_activity_hours(shares: DataFrame) -> DataFrame:
     """Labour mix per plant and month over all users."""
     return shares.groupBy("plant_id", "month", "year").agg(
@@ -323,6 +329,13 @@ def employee_wage_allocation_from_tables(spark: SparkSession, base: str, year: i
     return employee_wage_allocation(shares, monthly_wages_by_user(wh.wages, wh.rf_users))
 
 
+def wages_without_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
+                                    month: int = config.DEFAULT_MONTH) -> DataFrame:
+    wh = Warehouse(spark, base)
+    return wages_without_hours(monthly_wages_by_user(wh.wages, wh.rf_users), _hours(spark, base, year, month).shares,
+                               year, month)
+
+
 def unallocated_wages_from_tables(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse(spark, base)
     return unallocated_wages(wh.wages, wh.rf_users)

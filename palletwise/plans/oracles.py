@@ -30,6 +30,8 @@ def statements() -> dict[str, str]:
         "customer_handling_hours": C.CUSTOMER_HANDLING_HOURS_SQL,
         "customer_wage_allocation": C.CUSTOMER_WAGE_ALLOCATION_SQL,
         "customer_labour_cost": C.CUSTOMER_LABOUR_COST_SQL,
+        "late_task_arrivals": C.LATE_TASK_ARRIVALS_SQL,
+        "wages_without_hours": C.WAGES_WITHOUT_HOURS_SQL,
         "wms_employee_costing_month": C.EMPLOYEE_WAGE_ALLOCATION_SQL,
         "wms_customer_costing_month": C.CUSTOMER_WAGE_ALLOCATION_SQL,
         "ledger_long": R.LEDGER_LONG_SQL,

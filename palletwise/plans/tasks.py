@@ -170,3 +170,18 @@ def tasks_without_known_location_from_tables(spark: SparkSession, base: str, yea
                                              month: int = config.DEFAULT_MONTH) -> DataFrame:
     wh = Warehouse(spark, base)
     return tasks_without_known_location(wh.tasks, wh.locations, year, month)
+
+
+def late_task_arrivals(tasks: DataFrame, min_days: int = 2) -> DataFrame:
+    """Per plant and month of start: task rows, rows loaded ``min_days`` or more days after they started,
+    the largest delay in days and the late share, for watching the late data the hours must absorb."""
+    delay = F.datediff(F.to_date("cdw_ins_dt"), F.to_date("lock_datetime"))
+    out = tasks.groupBy("plant_id", F.year("lock_datetime").alias("year"), F.month("lock_datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("task_rows"),
+        F.count(F.when(delay >= min_days, F.lit(1))).alias("late_rows"),
+        F.max(F.when(delay >= min_days, delay)).alias("max_days_late"))
+    return out.withColumn("late_share", (F.col("late_rows") / F.col("task_rows")).cast("double"))
+
+
+def late_task_arrivals_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return late_task_arrivals(Warehouse(spark, base).tasks)

@@ -30,6 +30,8 @@ JOBS = {
     "customer_handling_hours": customer.customer_handling_hours_from_tables,
     "customer_wage_allocation": customer.customer_wage_allocation_from_tables,
     "customer_labour_cost": customer.customer_labour_cost_from_tables,
+    "late_task_arrivals": tasks.late_task_arrivals_from_tables,
+    "wages_without_hours": employee.wages_without_hours_from_tables,
     "wms_employee_costing_month": runs.wms_employee_costing_month,
     "wms_customer_costing_month": runs.wms_customer_costing_month,
     "ledger_long": reports.ledger_long_from_tables,
