@@ -137,10 +137,15 @@ def location_history_catch_up(fact: DataFrame, extract: DataFrame, now: dt.datet
     value_cols = [c for c in LOCATION_FACT_COLUMNS if c not in LOCATION_KEY and not c.startswith("cdw_")]
     last_vals = last_rows.select(*LOCATION_KEY, *[F.col(c).alias("_n_" + c) for c in value_cols])
 
-    untouched = fact.join(info.select(*LOCATION_KEY), LOCATION_KEY, "left_anti")
-    updated = fact.join(last_vals, LOCATION_KEY, "inner").select(
-        *[F.col("_n_" + c).alias(c) if c in value_cols else F.col(c) for c in LOCATION_FACT_COLUMNS])
-    updated = updated.withColumn("cdw_upd_dt", ntz_literal(now)).withColumn("cdw_upd_usr", F.lit(actor))
+    # One pass over the fact: rows whose key the files carry take the last file's values.
+    hit = last_vals.withColumn("_hit", F.lit(True))
+    joined = fact.join(hit, LOCATION_KEY, "left")
+    matched = F.coalesce(F.col("_hit"), F.lit(False))
+    kept = joined.select(
+        *[F.when(matched, F.col("_n_" + c)).otherwise(F.col(c)).alias(c) if c in value_cols
+          else F.when(matched, ntz_literal(now)).otherwise(F.col(c)).alias(c) if c == "cdw_upd_dt"
+          else F.when(matched, F.lit(actor)).otherwise(F.col(c)).alias(c) if c == "cdw_upd_usr"
+          else F.col(c) for c in LOCATION_FACT_COLUMNS])
 
     new_keys = info.filter(F.col("_f0") == 0).select(*LOCATION_KEY, "_first", "_files")
     first_rows = keyed.join(new_keys, LOCATION_KEY).filter(F.col("dl_file_name") == F.col("_first"))
@@ -149,8 +154,7 @@ def location_history_catch_up(fact: DataFrame, extract: DataFrame, now: dt.datet
     again = stamp_insert(again.select(*LOCATION_KEY, *[F.col("_n_" + c).alias(c) for c in value_cols]), now, actor)
     again = again.withColumn("cdw_upd_dt", ntz_literal(now)).withColumn("cdw_upd_usr", F.lit(actor))
     loose = stamp_insert(rows.filter(~keys_present(LOCATION_KEY)), now, actor).select(*LOCATION_FACT_COLUMNS)
-    return (untouched.unionByName(updated.select(*LOCATION_FACT_COLUMNS)).unionByName(once)
-            .unionByName(again.select(*LOCATION_FACT_COLUMNS)).unionByName(loose))
+    return (kept.unionByName(once).unionByName(again.select(*LOCATION_FACT_COLUMNS)).unionByName(loose))
 
 
 def apply_newer_location_changes(fact: DataFrame, extract: DataFrame, now: dt.datetime,
