@@ -1,8 +1,10 @@
 """Monthly net hours kept current while task rows keep arriving, late rows included.
 
-Each micro-batch of newly landed task rows is first stored under its batch id (a replayed batch
-overwrites its own rows, so no row is counted twice), then every month the batch touches is
-recomputed from all stored rows of that month and replaced in the hours table. A late row,
+Each micro-batch of newly landed task rows is first stored under its batch id, partitioned by
+the month of its start (a replayed batch overwrites its own rows, so no row is counted twice);
+then every month the batch touches is recomputed from all stored rows of that month, read with
+partition pruning, and replaced in the hours table. The touched months of one batch are a short
+list (months, not rows), so they are collected to build the partition filter. A late row,
 however old, therefore lands in the month of its start, and a break that arrives after its
 containing task still deducts.
 """
@@ -22,11 +24,15 @@ def task_hours_stream(spark: SparkSession, landing: str, schema: StructType, sto
     """Start (or resume) the stream of task files landing in ``landing`` (oldest first)."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        touched = batch.select(F.year("lock_datetime").alias("year"), F.month("lock_datetime").alias("month")).distinct()
-        tasks = spark.read.parquet(store).drop("batch")
-        tasks = tasks.join(F.broadcast(touched), [F.year("lock_datetime") == touched["year"],
-                                                  F.month("lock_datetime") == touched["month"]], "left_semi")
+        dated = batch.withColumn("_year", F.year("lock_datetime")).withColumn("_month", F.month("lock_datetime"))
+        dated.write.mode("overwrite").partitionBy("_year", "_month").parquet(f"{store}/batch={batch_id}")
+        months = [(r[0], r[1]) for r in dated.select("_year", "_month").distinct().collect()]
+        if not months:
+            return
+        touched = F.lit(False)
+        for y, m in months:
+            touched = touched | ((F.col("_year") == y) & (F.col("_month") == m))
+        tasks = spark.read.parquet(store).filter(touched).drop("batch", "_year", "_month")
         hours = employee_total_hours(tasks).select(*OUT_KEY, "total_hours_emp")
         (hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(hours_table))
