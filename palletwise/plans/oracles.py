@@ -31,6 +31,12 @@ def statements() -> dict[str, str]:
         "customer_wage_allocation": C.CUSTOMER_WAGE_ALLOCATION_SQL,
         "customer_labour_cost": C.CUSTOMER_LABOUR_COST_SQL,
         "late_task_arrivals": C.LATE_TASK_ARRIVALS_SQL,
+        "wms_costing_all_months": C.EMPLOYEE_HOUR_SHARES_ALL_MONTHS_SQL,
+        "customer_costing_all_months": C.CUSTOMER_HOURS_ALL_MONTHS_SQL,
+        "employee_total_hours_stream": C.EMPLOYEE_TOTAL_HOURS_ALL_MONTHS_SQL,
+        "load_order_history_stream": ("SELECT plant_id, customer_id, ticket_id, lot_id, lot_extended_id, quantity, ship_date, "
+                                      "last_maintenance_datetime, rrn, sourcedbms, cdw_ins_dt, cdw_upd_dt FROM ("
+                                      + L.LOAD_ORDER_HISTORY_SQL + ")"),
         "wages_without_hours": C.WAGES_WITHOUT_HOURS_SQL,
         "wms_employee_costing_month": C.EMPLOYEE_WAGE_ALLOCATION_SQL,
         "wms_customer_costing_month": C.CUSTOMER_WAGE_ALLOCATION_SQL,

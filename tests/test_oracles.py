@@ -31,6 +31,8 @@ JOBS = {
     "customer_wage_allocation": customer.customer_wage_allocation_from_tables,
     "customer_labour_cost": customer.customer_labour_cost_from_tables,
     "late_task_arrivals": tasks.late_task_arrivals_from_tables,
+    "wms_costing_all_months": employee.wms_costing_all_months,
+    "customer_costing_all_months": customer.customer_costing_all_months,
     "wages_without_hours": employee.wages_without_hours_from_tables,
     "wms_employee_costing_month": runs.wms_employee_costing_month,
     "wms_customer_costing_month": runs.wms_customer_costing_month,
@@ -62,11 +64,15 @@ def scale(request):
     return base, duck(base)
 
 
+# The streams' statements are checked against the streams by the entry tests.
+STREAMS = {"employee_total_hours_stream", "load_order_history_stream"}
+
+
 def test_every_statement_has_a_job():
-    assert set(statements()) <= set(JOBS)
+    assert set(statements()) - STREAMS <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(statements()))
+@pytest.mark.parametrize("name", sorted(set(statements()) - STREAMS))
 def test_job_matches_statement(spark, scale, name):
     base, con = scale
     problem = diff(JOBS[name](spark, base), con, statements()[name])
