@@ -100,8 +100,3 @@ def convert_clock(ts: dt.datetime | str | Column, from_zone: str = config.SESSIO
 def month_abbrev(d: str | Column) -> Column:
     """Three-letter English month name, e.g. ``Jan``."""
     return F.date_format(_c(d), "MMM")
-
-
-def iso_day(ts: str | Column) -> Column:
-    """The calendar day of a timestamp."""
-    return F.to_date(_c(ts))

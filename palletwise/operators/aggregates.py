@@ -39,11 +39,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def group_total(df: DataFrame, keys: Sequence[str], weight: str, name: str) -> DataFrame:
-    """Adds the sum of ``weight`` over each group as column ``name``."""
-    return df.withColumn(name, F.sum(weight).over(Window.partitionBy(*keys)))
-
-
 def pro_rata(part: Column, total: Column, amount: Column) -> Column:
     """``part / total * amount`` when the total is positive, else 0 (NULL amount stays NULL)."""
     return F.when(total > 0, part / total * amount).otherwise(F.lit(0.0))

@@ -83,6 +83,19 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], now:
     return updated.unionByName(inserts)
 
 
+def merge_update_only(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Overwrite ``columns`` of target rows matched by key; unmatched target rows stay, nothing is inserted.
+
+    ``source`` must hold one row per key (a second match would make the update ambiguous).
+    """
+    keys = list(keys)
+    src = source.select(*keys, *[F.col(c).alias("_u_" + c) for c in columns]).withColumn("_u_hit", F.lit(True))
+    out = target.join(src, keys, "left")
+    hit = F.coalesce(F.col("_u_hit"), F.lit(False))
+    return out.select(*[F.when(hit, F.col("_u_" + c)).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+                        for c in target.columns])
+
+
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is not in the target (NULL keys never match, so they are new)."""
     return source.join(target.select(*keys).filter(keys_present(keys)).distinct(), list(keys), "left_anti")

@@ -112,17 +112,25 @@ def _spread(hours: DataFrame, hours_col: str, wages: DataFrame, wage_col: str, o
                       pro_rata(F.col(hours_col), F.col("_user_total"), F.col("_wage")).cast("double").alias(out_col))
 
 
-def customer_wage_allocation(hours: CustomerHours, employee_wages: DataFrame) -> DataFrame:
+def customer_wage_allocation(hours: CustomerHours, employee_wages: DataFrame,
+                             match_accounts: bool = False) -> DataFrame:
     """Case-pick and handling wages spread over the user's customers by hours.
 
-    The handling side drives the rows; the case-pick side joins on customer and user only, so a
-    user with n wage accounts gets n x n rows, as the published allocation has always done.
+    The handling side drives the rows. By default the case-pick side joins on customer and user
+    only, so a user with n wage accounts gets n x n rows; ``match_accounts`` also matches the
+    ledger account, giving one row per account.
     """
     handling = _spread(hours.handling, "handling_hours_cust", employee_wages, "handling_wage_user",
                        "handling_cust_user_wage")
     case_pick = _spread(hours.case_pick.select(*CUST_OUT, "case_pick_hours_cust"), "case_pick_hours_cust",
                         employee_wages, "case_pick_wage_user", "case_pick_cust_user_wage")
-    out = handling.join(case_pick.drop("account", "subaccount"), CUST_OUT, "left")
+    if match_accounts:
+        keys = [*CUST_OUT, "account", "subaccount"]
+        out = handling.join(case_pick, [handling[k].eqNullSafe(case_pick[k]) for k in keys], "left")
+        out = out.select(*[handling[k] for k in keys], case_pick["case_pick_cust_user_wage"],
+                         handling["handling_cust_user_wage"])
+    else:
+        out = handling.join(case_pick.drop("account", "subaccount"), CUST_OUT, "left")
     return out.select(*CUST_OUT, "account", "subaccount", "case_pick_cust_user_wage", "handling_cust_user_wage")
 
 

@@ -103,12 +103,6 @@ def deduction_by_user(pairs: DataFrame) -> DataFrame:
                                          F.sum("b_task_minutes").alias("break_minutes"))
 
 
-def deduction_by_customer(pairs: DataFrame) -> DataFrame:
-    """Break minutes charged to the customer of the containing task."""
-    return (pairs.withColumnRenamed("c_customer_id", "customer_id")
-            .groupBy(*CUSTOMER_KEY).agg(F.sum("b_task_minutes").alias("break_minutes")))
-
-
 def break_deductions(tasks: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
     valid = valid_tasks(tasks, year, month)
     breaks, containers = break_sets(valid)

@@ -119,3 +119,16 @@ def test_worked_month_customer(worked):
              for r in customer.customer_wage_allocation(hours, emp_wages).collect()}
     assert split[1][0] == pytest.approx(350.0) and split[2][0] is None
     assert split[1][1] == pytest.approx(400 * 45 / 255) and split[2][1] == pytest.approx(400 * 210 / 255)
+
+
+def test_two_wage_accounts_multiply_unless_matched(worked, spark):
+    tasks, details, products, profiles, locations, users, wages = worked
+    second = wages.withColumn("dst_account", F.lit(7120).cast("long")).withColumn("dst_sub_acct", F.lit(20).cast("long"))
+    both = wages.unionByName(second)
+    emp = employee.employee_hours(tasks, details, products, profiles, locations, 2024, 3)
+    emp_wages = employee.employee_wage_allocation(emp.shares, employee.monthly_wages_by_user(both, users))
+    hours = customer.customer_hours(tasks, details, products, profiles, locations, 2024, 3)
+    crossed = customer.customer_wage_allocation(hours, emp_wages).filter("customer_id = 1")
+    matched = customer.customer_wage_allocation(hours, emp_wages, match_accounts=True).filter("customer_id = 1")
+    assert crossed.count() == 4 and matched.count() == 2
+    assert sum(r["case_pick_cust_user_wage"] for r in matched.collect()) == pytest.approx(700.0)

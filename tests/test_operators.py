@@ -66,3 +66,12 @@ def test_latest_per_key_puts_nulls_last(spark):
                                "k string, d int, t int")
     got = {r["k"]: (r["d"], r["t"]) for r in latest_per_key(df, ["k"], ["d", "t"]).collect()}
     assert got == {"k": (7, 0), "j": (None, 3), None: (2, 2)}
+
+
+def test_update_only_merge_inserts_nothing(spark):
+    from palletwise.operators.merge import merge_update_only
+
+    target = spark.createDataFrame([("a", 1.0, "x"), ("b", 2.0, "y"), (None, 3.0, "z")], "k string, v double, w string")
+    source = spark.createDataFrame([("a", 10.0), ("c", 30.0), (None, 99.0)], "k string, v double")
+    got = sorted((r["k"] or "", r["v"], r["w"]) for r in merge_update_only(target, source, ["k"], ["v"]).collect())
+    assert got == [("", 3.0, "z"), ("a", 10.0, "x"), ("b", 2.0, "y")]
