@@ -151,3 +151,67 @@ WHERE f.last_matinenance_date BETWEEN {config.DEFAULT_REPAIR_LO} AND {config.DEF
   AND NOT EXISTS (SELECT 1 FROM hsloca_extract e WHERE e.sourcedbms = f.sourcedbms AND e.hlpnt = f.plant_id
                     AND e.hlcus = f.customer_id AND e.hllot = f.lot_id AND e.hlltx = f.extended_lot_id
                     AND e.hlloc = f.location_id AND e.hllic = f.license_id AND e.rrn = f.rrn)"""
+
+_KEY_COLS = ["sourcedbms", "plant_id", "customer_id", "lot_id", "extended_lot_id", "location_id", "license_id", "rrn"]
+_KEY_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in _KEY_COLS)
+_VALUE_COLS = ["location_quantity", "pallet_id", "reference_id", "qualifier", "status_flag", "last_maintenance_time",
+               "last_matinenance_date", "last_maintenance_program", "last_maintenance_datetime", "dl_ins_dt", "dl_ins_usr"]
+_FACT_ORDER = ["plant_id", "customer_id", "lot_id", "extended_lot_id", "location_id", "location_quantity", "license_id",
+               "pallet_id", "reference_id", "qualifier", "status_flag", "last_maintenance_time", "last_matinenance_date",
+               "last_maintenance_program", "last_maintenance_datetime", "rrn", "sourcedbms", "source_system", "dl_ins_dt",
+               "dl_ins_usr", "cdw_ins_dt", "cdw_ins_usr", "cdw_upd_dt", "cdw_upd_usr"]
+
+
+def _cols(alias: str, values_from: str, ins: str, ins_usr: str, upd: str, upd_usr: str) -> str:
+    out = []
+    for c in _FACT_ORDER:
+        if c in _VALUE_COLS:
+            out.append(f"{values_from}.{c} AS {c}")
+        elif c == "source_system":
+            out.append("'WMS' AS source_system")
+        elif c == "cdw_ins_dt":
+            out.append(f"{ins} AS cdw_ins_dt")
+        elif c == "cdw_ins_usr":
+            out.append(f"{ins_usr} AS cdw_ins_usr")
+        elif c == "cdw_upd_dt":
+            out.append(f"{upd} AS cdw_upd_dt")
+        elif c == "cdw_upd_usr":
+            out.append(f"{upd_usr} AS cdw_upd_usr")
+        else:
+            out.append(f"{alias}.{c} AS {c}")
+    return ", ".join(out)
+
+
+_EQ = " AND ".join(f"{{a}}.{c} = {{b}}.{c}" for c in _KEY_COLS)
+
+# Every file applied in name order: a key in the fact takes its last file's values; a new key is
+# inserted by its first file (as often as it occurs there) and, if later files carry it, holds
+# the last file's values with both stamps; records with a NULL key part are inserted as they are.
+LOAD_LOCATION_HISTORY_SQL = f"""
+WITH e AS (SELECT {_LOC_MAP} FROM hsloca_extract),
+keyed AS (SELECT * FROM e WHERE {_KEY_PRESENT}),
+info AS (SELECT {", ".join(_KEY_COLS)}, min(dl_file_name) AS first_f, max(dl_file_name) AS last_f,
+                count(DISTINCT dl_file_name) AS nfiles FROM keyed GROUP BY {", ".join(_KEY_COLS)}),
+last_rows AS (SELECT k.* FROM keyed k JOIN info i ON {_EQ.format(a='k', b='i')} AND k.dl_file_name = i.last_f),
+t AS (SELECT * FROM fact_location_history),
+kept AS (
+  SELECT {", ".join(f"CASE WHEN l.rrn IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}" if c in _VALUE_COLS
+                    else f"CASE WHEN l.rrn IS NOT NULL THEN TIMESTAMP '{_NOW}' ELSE t.cdw_upd_dt END AS cdw_upd_dt" if c == "cdw_upd_dt"
+                    else f"CASE WHEN l.rrn IS NOT NULL THEN 'ADF_USER' ELSE t.cdw_upd_usr END AS cdw_upd_usr" if c == "cdw_upd_usr"
+                    else f"CASE WHEN l.rrn IS NOT NULL THEN 'WMS' ELSE t.source_system END AS source_system" if c == "source_system"
+                    else f"t.{c} AS {c}" for c in _FACT_ORDER)}
+  FROM t LEFT JOIN last_rows l ON {_EQ.format(a='l', b='t')}),
+fresh AS (SELECT k.*, i.nfiles FROM keyed k JOIN info i ON {_EQ.format(a='k', b='i')} AND k.dl_file_name = i.first_f
+          WHERE NOT EXISTS (SELECT 1 FROM t WHERE {_EQ.format(a='t', b='k')})),
+once AS (SELECT {_cols('f', 'f', f"TIMESTAMP '{_NOW}'", "'ADF_USER'", "CAST(NULL AS TIMESTAMP)", "CAST(NULL AS VARCHAR)")}
+         FROM fresh f WHERE f.nfiles = 1),
+again AS (SELECT {_cols('f', 'l', f"TIMESTAMP '{_NOW}'", "'ADF_USER'", f"TIMESTAMP '{_NOW}'", "'ADF_USER'")}
+          FROM fresh f JOIN last_rows l ON {_EQ.format(a='f', b='l')} WHERE f.nfiles > 1),
+loose AS (SELECT {_cols('x', 'x', f"TIMESTAMP '{_NOW}'", "'ADF_USER'", "CAST(NULL AS TIMESTAMP)", "CAST(NULL AS VARCHAR)")}
+          FROM e x WHERE NOT ({_KEY_PRESENT}))
+SELECT * FROM kept UNION ALL SELECT * FROM once UNION ALL SELECT * FROM again UNION ALL SELECT * FROM loose"""
+
+LOAD_LOCATION_HISTORY_STREAM_SQL = f"""
+SELECT plant_id, customer_id, lot_id, extended_lot_id, location_id, location_quantity, license_id, rrn,
+       last_maintenance_datetime, sourcedbms, cdw_ins_dt, cdw_upd_dt
+FROM ({LOAD_LOCATION_HISTORY_SQL})"""

@@ -53,6 +53,8 @@ def statements() -> dict[str, str]:
         "load_order_history": L.LOAD_ORDER_HISTORY_SQL,
         "order_history_load_counts": L.ORDER_HISTORY_LOAD_COUNTS_SQL,
         "load_location_file": L.LOAD_LOCATION_FILE_SQL,
+        "load_location_history": L.LOAD_LOCATION_HISTORY_SQL,
+        "load_location_history_stream": L.LOAD_LOCATION_HISTORY_STREAM_SQL,
         "apply_newer_location_changes": L.APPLY_NEWER_LOCATION_CHANGES_SQL,
         "insert_new_locations": L.INSERT_NEW_LOCATIONS_SQL,
         "current_pallet_location": L.CURRENT_PALLET_LOCATION_SQL,

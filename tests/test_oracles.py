@@ -49,6 +49,7 @@ JOBS = {
     "load_order_history": loads.load_order_history,
     "order_history_load_counts": loads.order_history_load_counts_from_tables,
     "load_location_file": loads.load_location_file,
+    "load_location_history": loads.load_location_history,
     "apply_newer_location_changes": loads.apply_newer_location_changes_from_tables,
     "insert_new_locations": loads.insert_new_locations_from_tables,
     "current_pallet_location": loads.current_pallet_location_from_tables,
@@ -65,16 +66,24 @@ def scale(request):
 
 
 # The streams' statements are checked against the streams by the entry tests.
-STREAMS = {"employee_total_hours_stream", "load_order_history_stream"}
+STREAMS = {"employee_total_hours_stream", "load_order_history_stream", "load_location_history_stream"}
 
 
 def test_every_statement_has_a_job():
     assert set(statements()) - STREAMS <= set(JOBS)
 
 
+# On the odd tables an extract file repeats a key the fact already holds, so this load must stop.
+MUST_STOP_ON_ODD = {"load_location_history"}
+
+
 @pytest.mark.parametrize("name", sorted(set(statements()) - STREAMS))
 def test_job_matches_statement(spark, scale, name):
     base, con = scale
+    if name in MUST_STOP_ON_ODD and base.rstrip("/").endswith("odd"):
+        with pytest.raises(Exception, match="ambiguous merge"):
+            JOBS[name](spark, base).collect()
+        return
     problem = diff(JOBS[name](spark, base), con, statements()[name])
     assert problem is None, problem
 
