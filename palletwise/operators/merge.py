@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palletwise.functions.timecalc import ntz_literal
@@ -55,13 +55,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], now:
 
     The target is joined once with the source (broadcast when the source is small, as an hourly
     file is); the source keys that matched are then removed from the inserts with a join
-    between small relations, so the target is never shuffled for the anti join.
+    between small relations, so the target is never shuffled for the anti join. A matched key
+    always has its source rows counted (NULL keys never match), so the count window only ever
+    decides for keys present in the target.
     """
     cols = target.columns
-    src = source.select(*[F.col(c).alias("_s_" + c) for c in cols])
-    counts = source.filter(keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_s_rows"))
-    src = src.join(counts.select(*[F.col(k).alias("_k_" + k) for k in keys], "_s_rows"),
-                   _key_match(keys, "_s_", "_k_"), "left").drop(*["_k_" + k for k in keys])
+    # The source is one file's changes: counting its rows per key with a window costs one shuffle
+    # of that small side and no join back.
+    src = source.select(*[F.col(c).alias("_s_" + c) for c in cols]).withColumn(
+        "_s_rows", F.count(F.lit(1)).over(Window.partitionBy(*["_s_" + k for k in keys])))
     joined = target.join(src, _key_match(keys, "", "_s_"), "left")
     matched = F.col("_s_rows").isNotNull()
     joined = fail_if(joined, matched & (F.col("_s_rows") > 1),
@@ -78,7 +80,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], now:
         else:
             out.append(F.when(update, F.col("_s_" + c)).otherwise(F.col(c)).alias(c))
     updated = joined.select(*out)
-    matched_keys = joined.filter(matched).select(*[F.col("_s_" + k).alias(k) for k in keys]).distinct()
+    matched_keys = joined.filter(matched).select(*[F.col("_s_" + k).alias(k) for k in keys])
     inserts = stamp_insert(source.join(matched_keys, list(keys), "left_anti"), now, actor).select(*cols)
     return updated.unionByName(inserts)
 
