@@ -44,8 +44,11 @@ class EwmTables:
 
 
 def headers(t: EwmTables, year: int, month: int, golive_inclusive: bool = False,
-            golive_test: bool = True) -> DataFrame:
-    """Headers of the month with plant, login and code, at plants that have gone live."""
+            golive_test: bool = True, humans_only: bool = True) -> DataFrame:
+    """Headers of the month with plant, login and code, at plants that have gone live.
+
+    ``humans_only`` drops system logins by their trimmed login name.
+    """
     whse = t.accounts.select(F.col("account_sysid").alias("warehouse_sysid"), F.col("account_number").alias("plant_id"))
     users = t.users.select("userid", F.col("login_user_name").alias("user"))
     codes = t.detail_codes.select(F.col("detail_code_sysid").alias("task_type_sysid"), "detail_code", "master_code_sysid")
@@ -55,7 +58,9 @@ def headers(t: EwmTables, year: int, month: int, golive_inclusive: bool = False,
     if golive_test:
         day = F.to_date("task_lock_timestamp")
         h = h.filter(day >= F.col("ewm_go_live_date") if golive_inclusive else day > F.col("ewm_go_live_date"))
-    return h.filter(is_human("user")).withColumn("month", F.lit(month)).withColumn("year", F.lit(year))
+    if humans_only:
+        h = h.filter(is_human("user"))
+    return h.withColumn("month", F.lit(month)).withColumn("year", F.lit(year))
 
 
 def _code(codes, master=None):
@@ -139,8 +144,14 @@ def ewm_total_hours(t: EwmTables, year: int, month: int) -> DataFrame:
 
 
 def ewm_double_stack_tasks(t: EwmTables, year: int, month: int) -> DataFrame:
-    """BP picks whose lines match exactly two (distinct) products of the warehouse on pallet factor."""
-    h = headers(t, year, month, golive_test=False).filter(_code(["BP"], PICK_MASTER))
+    """BP picks whose lines match exactly two (distinct) products of the warehouse on pallet factor.
+
+    Products are matched on the warehouse and pallet factor only, so this counts matching
+    products, not pallets. The system-login test of this rule compares against the numeric user
+    id, which never equals a system name, so system logins are not excluded here.
+    """
+    h = headers(t, year, month, golive_test=False, humans_only=False).filter(_code(["BP"], PICK_MASTER))
+    h = h.filter(~F.trim(F.col("userid").cast("string")).isin(*config.SYSTEM_USERS))
     h = h.filter(interval_minutes("task_lock_timestamp", "task_completion_timestamp").between(0, config.MAX_TASK_MINUTES))
     picks = t.pick_detail.select("task_number_sysid", "warehouse_sysid", "inventary_pallet_detail_sysid", "picked_quantity")
     pallets = t.inventory_pallet.select(F.col("inventory_pallet_detail_sysid").alias("inventary_pallet_detail_sysid"),

@@ -90,3 +90,11 @@ def test_single_product_match_is_case_pick(tables, spark):
     run = ewm_costing(EwmTables(**{**vars(t), "products": one_product}), wages, 2024, 1)
     assert run.double_stack.count() == 0
     assert run.case_pick.first()["case_pick_hours_user"] == pytest.approx((220 - 15) / 60)
+
+
+def test_double_stack_rule_keeps_system_logins(tables):
+    t, wages = tables
+    # Made-up: task 106 of the system login becomes a two-line pick like task 101.
+    extra = t.pick_detail.filter("task_number_sysid = 1").withColumn("task_number_sysid", F.lit(6).cast("long"))
+    run = ewm_costing(EwmTables(**{**vars(t), "pick_detail": t.pick_detail.unionByName(extra)}), wages, 2024, 1)
+    assert sorted(r[0] for r in run.double_stack.select("task_number").collect()) == [101, 106]
