@@ -33,6 +33,10 @@ from palletwise.sources.sinks import truncate_and_load
 
 AMBIGUOUS = "ambiguous merge: several rows of one extract file match one fact row"
 
+# Write order of the facts within each file: the leading merge-key columns.
+ORDER_SORT = ["plant_id", "customer_id", "ticket_id"]
+LOCATION_SORT = ["plant_id", "customer_id", "license_id"]
+
 
 # Order history ----------------------------------------------------------------------------
 
@@ -239,6 +243,8 @@ class VersionedFact:
     def commit(self, new_fact: DataFrame, file: str, version: int | None = None) -> int:
         """Write ``new_fact`` as the next version (or the given one) and log ``file`` as applied."""
         version = self.version() + 1 if version is None else version
+        if "plant_id" in new_fact.columns and "customer_id" in new_fact.columns:
+            new_fact = new_fact.sortWithinPartitions("plant_id", "customer_id")
         new_fact.write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
         self._record(version, file)
         return version
@@ -281,7 +287,7 @@ def packed_date_decode_failures_from_tables(spark: SparkSession, base: str) -> D
 def load_order_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
     """Load every order-history file from an empty fact; the fact is written and returned."""
     fact = order_history_catch_up(tb.read_table(spark, base, tb.ORDER_EXTRACT), now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'order-history')}/fact")
+    return truncate_and_load(fact, f"{new_work_dir(spark, 'order-history')}/fact", sort_by=ORDER_SORT)
 
 
 def order_history_load_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -292,7 +298,7 @@ def load_location_history(spark: SparkSession, base: str, now: dt.datetime = con
     """Apply every location-history file to the loaded fact; the new fact is written and returned."""
     fact = location_history_catch_up(tb.read_table(spark, base, tb.LOCATION_HISTORY),
                                      tb.read_table(spark, base, tb.LOCATION_EXTRACT), now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-history')}/fact")
+    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-history')}/fact", sort_by=LOCATION_SORT)
 
 
 # Columns shown by the location calls' summaries of the new fact.

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def truncate_and_load(df: DataFrame, path: str) -> DataFrame:
-    """Replace every row of the table at ``path`` with ``df``; returns the table read back."""
+def truncate_and_load(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Replace every row of the table at ``path`` with ``df``; returns the table read back.
+
+    ``sort_by`` sorts rows within each partition before writing (no shuffle), so Parquet row
+    groups are clustered by those columns and their min/max statistics prune key lookups.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
