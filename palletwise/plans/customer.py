@@ -179,24 +179,34 @@ def double_stack_tasks_customer_from_tables(spark: SparkSession, base: str, year
     return double_stack_tasks_customer(wh.tasks, wh.details, wh.products, wh.profiles, year, month)
 
 
+def _stored(spark: SparkSession, df: DataFrame, table: str, year: int, month: int, root: str | None) -> DataFrame:
+    """Store the period of a monthly customer table (replacing only that year and month) and return it."""
+    from palletwise.sources.sinks import store_period
+
+    root = root or new_work_dir(spark, "customer-costing")
+    return store_period(df, f"{root}/{table}", year, month)
+
+
 def customer_total_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                     month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).total.select(*CUST_OUT, "total_hours_cust")
+                                     month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).total.select(*CUST_OUT, "total_hours_cust"),
+                   "customer_total_hours", year, month, root)
 
 
 def customer_case_pick_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                         month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).case_pick.select(*CUST_OUT, "case_pick_hours_cust")
+                                         month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).case_pick.select(*CUST_OUT, "case_pick_hours_cust"),
+                   "customer_case_pick_hours", year, month, root)
 
 
 def customer_handling_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                        month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).handling
+                                        month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).handling, "customer_handling_hours", year, month, root)
 
 
 def customer_wage_allocation_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                         month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _allocation(spark, base, year, month)
+                                         month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _allocation(spark, base, year, month), "customer_wages", year, month, root)
 
 
 def customer_labour_cost_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,

@@ -275,14 +275,25 @@ def plant_activity_hours(shares: DataFrame) -> DataFrame:
 
 # Table-level entry points -----------------------------------------------------------------
 
+def _stored(spark: SparkSession, df: DataFrame, table: str, year: int, month: int, root: str | None) -> DataFrame:
+    """Store the period of a monthly table (replacing only that year and month) and return it."""
+    from palletwise.session import new_work_dir
+    from palletwise.sources.sinks import store_period
+
+    root = root or new_work_dir(spark, "employee-costing")
+    return store_period(df, f"{root}/{table}", year, month)
+
+
 def _hours(spark: SparkSession, base: str, year: int | None, month: int | None) -> EmployeeHours:
     wh = Warehouse(spark, base)
     return employee_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month)
 
 
 def employee_total_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                     month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return employee_total_hours(Warehouse(spark, base).tasks, year, month)
+                                     month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    """Net hours of the period, stored in the monthly total-hours table under ``root``."""
+    return _stored(spark, employee_total_hours(Warehouse(spark, base).tasks, year, month), "total_hours", year, month,
+                   root)
 
 
 def double_stack_tasks_employee_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
@@ -298,23 +309,25 @@ def full_pallet_lines_from_tables(spark: SparkSession, base: str, year: int = co
 
 
 def employee_case_pick_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                         month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).case_pick.select(*OUT_KEY, "case_pick_hours_user")
+                                         month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).case_pick.select(*OUT_KEY, "case_pick_hours_user"),
+                   "case_pick_hours", year, month, root)
 
 
 def employee_blast_freeze_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                            month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).blast_freeze.select(*OUT_KEY, "blast_freeze_hours_user")
+                                            month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).blast_freeze.select(*OUT_KEY, "blast_freeze_hours_user"),
+                   "blast_freeze_hours", year, month, root)
 
 
 def employee_handling_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                        month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).handling
+                                        month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).handling, "handling_hours", year, month, root)
 
 
 def employee_hour_shares_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                     month: int = config.DEFAULT_MONTH) -> DataFrame:
-    return _hours(spark, base, year, month).shares
+                                     month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    return _stored(spark, _hours(spark, base, year, month).shares, "hour_shares", year, month, root)
 
 
 def monthly_wages_by_user_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -323,10 +336,11 @@ def monthly_wages_by_user_from_tables(spark: SparkSession, base: str) -> DataFra
 
 
 def employee_wage_allocation_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
-                                         month: int = config.DEFAULT_MONTH) -> DataFrame:
+                                         month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     wh = Warehouse(spark, base)
     shares = _hours(spark, base, year, month).shares
-    return employee_wage_allocation(shares, monthly_wages_by_user(wh.wages, wh.rf_users))
+    split = employee_wage_allocation(shares, monthly_wages_by_user(wh.wages, wh.rf_users))
+    return _stored(spark, split, "employee_wages", year, month, root)
 
 
 def wages_without_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,

@@ -31,6 +31,12 @@ def replace_period(df: DataFrame, path: str, year: int, month: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}/month={month}")
 
 
+def store_period(df: DataFrame, path: str, year: int, month: int) -> DataFrame:
+    """Replace the period in the table at ``path`` with ``df`` and return the stored rows, columns in ``df``'s order."""
+    replace_period(df, path, year, month)
+    return read_period(df.sparkSession, path, year, month).select(*df.columns)
+
+
 def write_partitioned_by_period(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` partitioned by ``year`` and ``month``; returns the stored table."""
     df.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
