@@ -82,8 +82,12 @@ class CustomerHours:
 
 def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, profiles: DataFrame,
                    locations: DataFrame, year: int | None = None, month: int | None = None,
-                   double_stack_employee: DataFrame | None = None) -> CustomerHours:
-    """Customer total and case-pick hours; both deductions come from one aggregate over the break pairs."""
+                   double_stack_employee: DataFrame | None = None, materialize=None) -> CustomerHours:
+    """Customer total and case-pick hours; both deductions come from one aggregate over the break pairs.
+
+    ``materialize(df, name)``, when given, stores that shared deduction once (e.g. as a written
+    table) so the two hour tables do not each recompute the pairing.
+    """
     valid = valid_tasks(tasks, year, month)
     breaks, containers = break_sets(valid)
     ds_customer = double_stack_tasks_customer(tasks, details, products, profiles, year, month)
@@ -93,6 +97,8 @@ def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, pr
     deduction = (pairs.withColumnRenamed("c_customer_id", "customer_id").groupBy(*CUSTOMER_KEY).agg(
         F.sum("b_task_minutes").alias("total_ded"),
         F.sum(F.when(~F.col("c__ds"), F.col("b_task_minutes"))).alias("pick_ded")))
+    if materialize is not None:
+        deduction = materialize(deduction, "deduction")
     total = net_hours(customer_total_minutes(valid, locations),
                       deduction.select(*CUSTOMER_KEY, F.col("total_ded").alias("break_minutes")), CUSTOMER_KEY,
                       "total_hours_cust")
@@ -155,9 +161,10 @@ def _hours(spark: SparkSession, base: str, year: int | None, month: int | None)
 def _allocation(spark: SparkSession, base: str, year: int, month: int) -> DataFrame:
     """The customer wage split of one month.
 
-    The employee double stacks, the employee wage split and the two customer hour tables are
-    each read more than once, so each is written once as a table under the shared work folder
-    and read back, instead of being recomputed from the task history for every use.
+    The employee double stacks, the employee wage split, the break-pair deduction and the two
+    customer hour tables are each read more than once, so each is written once as a table under
+    the shared work folder and read back, instead of being recomputed from the task history for
+    every use.
     """
     work = new_work_dir(spark, "customer-allocation")
     wh = Warehouse(spark, base)
@@ -167,7 +174,8 @@ def _allocation(spark: SparkSession, base: str, year: int, month: int) -> DataFr
     emp_wages = truncate_and_load(employee_wage_allocation(emp.shares, monthly_wages_by_user(wh.wages, wh.rf_users)),
                                   f"{work}/employee_wages")
     hours = customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month,
-                           double_stack_employee=double_stack)
+                           double_stack_employee=double_stack,
+                           materialize=lambda df, name: truncate_and_load(df, f"{work}/{name}"))
     hours = CustomerHours(truncate_and_load(hours.total, f"{work}/total"),
                           truncate_and_load(hours.case_pick, f"{work}/case_pick"))
     return customer_wage_allocation(hours, emp_wages)
