@@ -3,10 +3,12 @@
 1. Each distinct set of five-word shingles becomes one node; a node keeps ``BANDS * ROWS`` minima.
 2. Nodes that agree on all minima of a band meet in a bucket. At the true threshold of 0.85 a pair
    misses every bucket with a probability below 1e-5.
-3. In each bucket the smallest node is compared with the others: first the signatures, then the
-   full shingle sets. Links become components by large-star and small-star steps.
-4. Buckets that still hold several components are compared further, one slice of pivots a time, and
-   only between different components. No step emits all pairs of a bucket, and none is left out.
+3. Each bucket has a hub: the node that meets most others. Every member is compared with its hubs,
+   which links most copies at once and gives each member's residue: its shingles that the hub lacks.
+4. Two members of a bucket that are not both linked to the hub can only be similar if they share
+   residue, or if both hold nearly nothing but the hub's shingles. Only such pairs are compared, first by
+   signature and then on the full sets. So no step emits all pairs of a bucket, and no link is lost.
+5. Links become components by large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from palletwise.llm import components, copies, storage, words
 
 SHINGLE = 5
 BANDS, ROWS = 20, 5
-PIVOTS = 64
 #: Signatures further below the threshold than this many standard errors rule a pair out.
 ERRORS = 5
 
@@ -31,6 +32,7 @@ _FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64
 _SHIFTS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 _PLACES = _random.integers(0, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_STAR = "a long, b long, linked boolean, common long, size long, residue array<long>"
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -89,7 +91,29 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["node", "signature", "shingles"])
 
 
-def _linked(percent: int):
+def _numbers(column: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), kind) for v in column]
+
+
+def _compared(percent: int):
+    """Compare members with their hub: is it a link, how many shingles are common, which are not."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, common, sizes, residues = [], [], [], []
+            for hub, member in zip(*(_numbers(batch.column(k), np.uint64) for k in (4, 5))):
+                rest = np.setdiff1d(member, hub, assume_unique=True)
+                both = len(member) - len(rest)
+                linked.append(100 * both >= percent * (len(hub) + len(rest)))
+                common.append(both)
+                sizes.append(len(member))
+                residues.append(rest.view(np.int64))
+            yield pa.record_batch([*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(common, pa.int64()),
+                                   pa.array(sizes, pa.int64()), pa.array(residues, pa.list_(pa.int64()))],
+                                  names=["a", "b", "linked", "common", "size", "residue"])
+    return compare
+
+
+def _similar(percent: int):
     """Keep the pairs whose signatures allow the wanted similarity and whose full sets have it."""
     part = percent / 100
     least = BANDS * ROWS * part - ERRORS * (BANDS * ROWS * part * (1 - part)) ** 0.5
@@ -97,24 +121,37 @@ def _linked(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
-            for s, t, x, y in zip(*(batch.column(k) for k in range(2, 6))):
-                s, t = (np.frombuffer(v.as_buffer(), np.uint32) for v in (s, t))
-                if (s == t).sum() < least:
-                    good.append(False)
-                    continue
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
+            signatures = zip(*(_numbers(batch.column(k), np.uint32) for k in (2, 3)))
+            for (s, t), x, y in zip(signatures, *(_numbers(batch.column(k), np.uint64) for k in (4, 5))):
+                both = len(np.intersect1d(x, y, assume_unique=True)) if (s == t).sum() >= least else 0
+                good.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
     return keep
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda k: sets.select(F.col("node").alias(k), F.col("signature").alias(f"sig_{k}"),
                                  F.col("shingles").alias(f"set_{k}"))
-    both = (pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(side("b"), "b").join(side("a"), "a").select("a", "b", "sig_a", "sig_b", "set_a", "set_b"))
-    return both.mapInArrow(_linked(percent), "a long, b long")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "sig_a", "sig_b", "set_a", "set_b")
+
+
+def _open_pairs(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one hub, in different components, that the hub's overlaps do not rule out."""
+    known = stars.join(roots.withColumnRenamed("node", "b"), "b", "left").select(
+        "a", "b", "linked", "common", "size", "residue", F.coalesce("root", "b").alias("root"))
+    # an open member needs one of these shingles in common with any partner that has enough of them
+    needed = F.expr(f"slice(residue, 1, cast(size - ceil(size * {percent} / 100) + 1 as int))")
+    loose = known.where("not linked").select("a", F.col("b").alias("x"), F.col("common").alias("common_x"),
+                                             F.col("size").alias("size_x"), F.col("root").alias("root_x"),
+                                             F.explode_outer(needed).alias("shingle"))
+    shared = loose.join(known.select("a", "b", "root", F.explode("residue").alias("shingle")),
+                        ["a", "shingle"]).where("root <> root_x")
+    inner = f"common * 100 >= size * {percent}"
+    plain = (loose.where(inner.replace("common", "common_x").replace("size", "size_x")).drop("shingle").distinct()
+             .join(known.where(inner).drop("residue"), "a")
+             .where(f"root <> root_x and least(common, common_x) * {100 + percent} >= (size + size_x) * {percent}"))
+    found = shared.select("x", "b").unionByName(plain.select("x", "b"))
+    return found.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
@@ -137,40 +174,30 @@ def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text",
     hidden = same.where("doc_id <> node").select("doc_id", *key)
     entries = (sketches.where(usable).join(hidden, ["doc_id", *key], "left_anti")
                .select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")))
-    crowded = (entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("other"),
-                                             F.count(F.lit(1)).alias("size"))
-               .where("pivot < other").select("bucket", "pivot", "size"))
+    crowded = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = storage.stored(entries.join(crowded, "bucket"), "buckets")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = (members.join(met, "node").groupBy("bucket")
+            .agg(F.max(F.struct("met", (-F.col("node")).alias("less"))).alias("hub"))
+            .select("bucket", (-F.col("hub.less")).alias("a")))
 
     near = members.select(F.col("node").alias("doc_id")).distinct()
     sets = storage.stored(plain.join(near, "doc_id", "left_semi")
                           .mapInArrow(_sets, "node long, signature binary, shingles binary"), "shingles")
 
-    first = members.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    links = storage.stored(_confirmed(first, sets, percent), "links")
-    roots = components.connected(links)
-    turn, turns = 0, 1
-    while turn < turns:
-        label = members.join(roots, "node", "left").select(
-            "bucket", "size", "node", F.coalesce("root", "node").alias("root"))
-        mixed = label.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        still = storage.stored(label.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        turns = -(-(still.agg(F.max("size")).first()[0] or 0) // PIVOTS)
-        if turn < turns:
-            slot = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / PIVOTS))
-            pivots = still.where(slot == turn).select("bucket", F.col("node").alias("a"), F.col("root").alias("of_a"))
-            pairs = pivots.join(still, "bucket").where("root <> of_a").select("a", F.col("node").alias("b"))
-            links = storage.stored(links.unionByName(_confirmed(pairs, sets, percent)), "links")
-            roots = components.connected(links)
-        turn += 1
+    pairs = members.join(hubs, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
+    stars = storage.stored(_with_sets(pairs, sets).mapInArrow(_compared(percent), _STAR), "stars")
+    links = stars.where("linked").select("a", "b")
+    rest = _with_sets(_open_pairs(stars, components.connected(links), percent), sets)
+    links = storage.stored(links.unionByName(rest.mapInArrow(_similar(percent), "a long, b long")), "links")
 
     # ids that share a set, and sets that share an id, are links as well
     label = same.where("group_size > 1 or doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     repeated = same.groupBy("doc_id").count().where("count > 1").limit(1).count()
     if repeated:
-        roots = components.connected(links.unionByName(label))
-        found = roots.select(F.col("node").alias("doc_id"), "root")
+        found = components.connected(links.unionByName(label)).withColumnRenamed("node", "doc_id")
     else:
+        roots = components.connected(links)
         found = (same.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
                  .where("root <> doc_id"))
     out = F.coalesce("root", "doc_id")

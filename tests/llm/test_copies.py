@@ -59,11 +59,24 @@ def test_near_copies_match_all_pairs(spark):
     assert Counter((r.doc_id, r.n_shingles) for r in got) == sizes
 
 
-def test_buckets_without_a_common_link_are_compared_in_slices(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "PIVOTS", 2)
-    rows = made_up_documents()[:90]
+def test_chains_of_edits_around_a_hub_lose_no_link(spark):
+    """Made-up families: copies of copies drift away from the first text until only neighbours are alike."""
+    rng = random.Random(11)
+    rows, word = [], lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    for family in range(4):
+        text = [word() for _ in range(100)]
+        versions = [text]
+        for i in range(40):
+            text = list(rng.choice(versions[-12:]))
+            for _ in range(rng.choice([1, 1, 2, 3])):
+                at = rng.randrange(100 - 3)
+                text[at:at + rng.choice([0, 1, 2])] = [word()]
+            versions.append(text)
+        rows += [(family * 100 + i, " ".join(v)) for i, v in enumerate(versions)]
     got = near_copies.near_copies(frame(spark, rows)).collect()
-    assert {r.doc_id: r.component_id for r in got} == brute_components(rows)
+    want = brute_components(rows)
+    assert {r.doc_id: r.component_id for r in got} == want
+    assert 4 < len(set(want.values())) < len(rows)
 
 
 @pytest.mark.parametrize("keep", ["largest", "smallest"])
