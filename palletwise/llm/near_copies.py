@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palletwise.llm import components, copies, storage, words
@@ -138,17 +138,24 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _open_pairs(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs under one hub, in different components, that the hub's overlaps do not rule out."""
     known = stars.join(roots.withColumnRenamed("node", "b"), "b", "left").select(
-        "a", "b", "linked", "common", "size", "residue", F.coalesce("root", "b").alias("root"))
-    # an open member needs one of these shingles in common with any partner that has enough of them
-    needed = F.expr(f"slice(residue, 1, cast(size - ceil(size * {percent} / 100) + 1 as int))")
+        "a", "b", "linked", "common", "size", F.coalesce("root", "b").alias("root"))
+    parts = stars.select("a", "b", F.explode("residue").alias("shingle"))
+    held = parts.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shares = storage.stored(parts.join(held, ["a", "shingle"]).join(known, ["a", "b"]), "residues")
+    # A partner has so much in common with an open member that it holds one of any size - 85 % + 1 shingles
+    # of the residue. Taking the rarest first, those that nobody else holds come free.
+    own = Window.partitionBy("a", "b")
+    alone = F.col("size") - F.col("common") - F.count(F.lit(1)).over(own)
+    needed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - alone
+    keys = (shares.where("not linked").withColumn("needed", needed)
+            .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle"))).where("place <= needed")
+            .select("a", F.col("b").alias("x"), F.col("root").alias("root_x"), "shingle"))
+    shared = keys.join(shares.select("a", "b", "root", "shingle"), ["a", "shingle"]).where("root <> root_x")
     loose = known.where("not linked").select("a", F.col("b").alias("x"), F.col("common").alias("common_x"),
-                                             F.col("size").alias("size_x"), F.col("root").alias("root_x"),
-                                             F.explode_outer(needed).alias("shingle"))
-    shared = loose.join(known.select("a", "b", "root", F.explode("residue").alias("shingle")),
-                        ["a", "shingle"]).where("root <> root_x")
+                                             F.col("size").alias("size_x"), F.col("root").alias("root_x"))
     inner = f"common * 100 >= size * {percent}"
-    plain = (loose.where(inner.replace("common", "common_x").replace("size", "size_x")).drop("shingle").distinct()
-             .join(known.where(inner).drop("residue"), "a")
+    plain = (loose.where(inner.replace("common", "common_x").replace("size", "size_x"))
+             .join(known.where(inner), "a")
              .where(f"root <> root_x and least(common, common_x) * {100 + percent} >= (size + size_x) * {percent}"))
     found = shared.select("x", "b").unionByName(plain.select("x", "b"))
     return found.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
@@ -182,7 +189,8 @@ def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text",
             .select("bucket", (-F.col("hub.less")).alias("a")))
 
     near = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = storage.stored(plain.join(near, "doc_id", "left_semi")
+    # the list of members grows with the table, so it is never broadcast
+    sets = storage.stored(plain.join(near.hint("merge"), "doc_id", "left_semi")
                           .mapInArrow(_sets, "node long, signature binary, shingles binary"), "shingles")
 
     pairs = members.join(hubs, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
