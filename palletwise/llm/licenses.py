@@ -68,6 +68,7 @@ def rules() -> list[dict]:
             (f"(?:released|distributed|available|provided|published) under (?:the )?(?:terms of the )?{before}(?:{name})(?: licen[sc]e)?"
              f"{'' if before else after}", key, full, 0.97),
             (f"{before}(?:{name}) licen[sc]e{'' if before else after}", key, full, 0.9),
+            (f"(?:{name}){after} licen[sc]e", key, full, 0.92 if version else 0.9),
             (f"spdx license identifier {label}{f' {version}' if version else ''}", "spdx", full, 1.0),
         ]
     for part, spoken in COMMONS.items():

@@ -91,8 +91,12 @@ def _triples(letters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarr
 
 def _alike(triples: np.ndarray, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that contain enough of any landmark, and how much they contain of each (0 to 1)."""
-    used = triples.any(axis=1)
-    parts = [(w[hit], c[hit], g) for w, c, g in _triples(letters, bounds) for hit in [used[c]]]
+    # no landmark can have more of a word than each of its triples has at most of any landmark
+    most = triples.max(axis=1)
+    parts = [(w, c, g) for w, c, g in _triples(letters, bounds)]
+    reach = sum(np.bincount(w, most[c] * g, minlength=len(bounds) - 1) for w, c, g in parts)
+    close = reach >= FLOOR - 1e-6
+    parts = [(w[hit], c[hit], g) for w, c, g in parts for hit in [close[w] & (most[c] > 0)]]
     word = np.concatenate([p[0] for p in parts])
     shares = np.concatenate([triples[c] * np.float32(g) for _, c, g in parts])
     order = np.argsort(word, kind="stable")

@@ -10,7 +10,7 @@ CASES = {
     None: "", "": "", "...": "", "Licensed under the MIT License.": "mit",
     "Licensed under the Apache License, Version 2.0. ok": "apache-2", "under CC BY-NC 4.0.": "cc-by-nc", "CC-BY-NC-SA 4.0 cc by nc": "cc-by-nc,cc-by-nc-sa",
     "released under the GNU General Public License, version 3.": "gpl-3", "GNU Lesser General Public License v2.1": "lgpl-2.1",
-    "the BSD 3-clause license": "bsd", "no statement here": "", "under the MIT license UNDER the mit license x": "mit",
+    "the BSD 3-clause license": "bsd-3", "no statement here": "", "under the MIT license UNDER the mit license x": "mit",
     "SPDX-License-Identifier: MPL-2.0": "mpl-2", "Ünder the mıt license": "",
 }
 
