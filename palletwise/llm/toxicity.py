@@ -30,8 +30,10 @@ THRESHOLD = 0.3
 FLOOR = 0.6
 #: Lengths of stems that may become landmarks.
 STEMS = range(4, 11)
-#: Landmarks stand more often in toxic texts than chance explains, by this many standard errors.
+#: Landmarks stand more often in toxic texts than chance explains, by this many standard errors,
+#: and by at least this share of the strongest one's. Weaker stems come from copies of a few texts.
 SIGNIFICANT = 5
+COMPARED = 0.25
 _GAPS = [(a, b, 0.5 ** (b - 2)) for a in range(1, 4) for b in range(a + 1, 5)]
 
 # a-z, then five classes for the trailing bytes of other letters; 31 marks a word's start, 255 is anything else
@@ -217,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, identifier: str = "doc_id", text:
     errors = gap / F.sqrt(share * (1 / n[1] + 1 / n[0]))
     best = counts.where("toxic > 1").select("word", errors.alias("weight")).orderBy(F.desc("weight"), F.desc(F.length("word")), "word").limit(40 * LANDMARKS)
     found = [tuple(r) for r in best.collect()]
-    chosen = _pick([r for r in found if r[1] >= SIGNIFICANT] or found[:5], LANDMARKS)
+    chosen = _pick([r for r in found if r[1] >= max(SIGNIFICANT, COMPARED * found[0][1])] or found[:5], LANDMARKS)
     if not chosen:
         return UNTRAINED
     triples = _landmark_triples(chosen)
