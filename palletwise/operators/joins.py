@@ -65,13 +65,13 @@ def contained_pairs(inner: DataFrame, outer: DataFrame, keys: Sequence[str],
                     inner_prefix: str = "b_", outer_prefix: str = "c_") -> DataFrame:
     """Pairs of an inner and an outer interval with equal keys where the inner lies inside the outer.
 
-    Containment is end-inclusive: outer.start <= inner.start and inner.end <= outer.end. Every
+    Containment is end-inclusive: both ends of the inner interval lie between those of the outer. Every
     non-key column is prefixed (``b_`` for the inner side, ``c_`` for the outer) so both survive.
 
     Besides the keys, the join uses the calendar day of the inner start: the outer interval is
     exploded over the days it spans, which keeps the per-key pairing linear in the number of days
-    rather than quadratic in a user's month. The result is exactly the plain containment join as
-    long as no inner interval ends in an earlier minute than it starts (valid tasks never do).
+    rather than quadratic in a user's month. The result is exactly the plain containment join, also
+    where an interval ends a few seconds before it starts.
     """
     keys = list(keys)
 
@@ -81,7 +81,8 @@ def contained_pairs(inner: DataFrame, outer: DataFrame, keys: Sequence[str],
     i = prefixed(inner, inner_prefix).withColumn("_day", F.to_date(F.col(inner_prefix + start)))
     o = prefixed(outer, outer_prefix).withColumn(
         "_day", F.explode(F.sequence(F.to_date(F.col(outer_prefix + start)), F.to_date(F.col(outer_prefix + end)))))
-    cond = (F.col(outer_prefix + start) <= F.col(inner_prefix + start)) & (F.col(inner_prefix + end) <= F.col(outer_prefix + end))
+    within = [F.col(inner_prefix + c).between(F.col(outer_prefix + start), F.col(outer_prefix + end)) for c in (start, end)]
+    cond = within[0] & within[1]
     return i.join(o, keys + ["_day"], "inner").filter(cond).drop("_day")
 
 

@@ -85,11 +85,9 @@ def _with_pick_times(h: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def _with_replenishment_times(h: DataFrame, t: EwmTables) -> DataFrame:
-    rp = t.rp_detail.select("task_number_sysid", "warehouse_sysid", "pick_task_detail_sysid")
-    p = t.pick_detail.select("pick_task_detail_sysid", "pick_scanned_timestamp", "pick_completion_timestamp")
-    return (h.join(rp, ["task_number_sysid", "warehouse_sysid"], "left").join(p, "pick_task_detail_sysid", "left")
-            .withColumn("_lock", F.coalesce("pick_scanned_timestamp", "task_lock_timestamp"))
-            .withColumn("_end", F.coalesce("pick_completion_timestamp", "task_completion_timestamp")))
+    """A row per replenishment record and pick line of the task, with the times of that pick line."""
+    records = t.rp_detail.select("task_number_sysid", "warehouse_sysid")
+    return _with_pick_times(h.join(records, ["task_number_sysid", "warehouse_sysid"], "left"), t.pick_detail)
 
 
 def _with_misc_rows(h: DataFrame, t: EwmTables) -> DataFrame:
@@ -208,7 +206,10 @@ def ewm_handling_hours(total: DataFrame, case_pick: DataFrame, blast: DataFrame)
 
 
 def ewm_hour_shares(total: DataFrame, case_pick: DataFrame, blast: DataFrame, handling: DataFrame) -> DataFrame:
-    """Activity hours side by side (NULL-padded union summed per key) and their percentages of the total."""
+    """Activity hours side by side (NULL-padded union summed per key) and their percentages of the total.
+
+    Only users with a total appear; activity before a plant went live has none.
+    """
     parts = [total.select(*KEY, "total_hours_emp"), case_pick.select(*KEY, "case_pick_hours_user"),
              blast.select(*KEY, "blast_freeze_hours_user"), handling.select(*KEY, "handling_hours_user")]
     aligned = parts[0]
@@ -216,7 +217,8 @@ def ewm_hour_shares(total: DataFrame, case_pick: DataFrame, blast: DataFrame, ha
         aligned = aligned.unionByName(p, allowMissingColumns=True)
     measures = ["case_pick_hours_user", "blast_freeze_hours_user", "handling_hours_user", "total_hours_emp"]
     summed = aligned.distinct().groupBy(*KEY).agg(*[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in measures])
-    return summed.select("*",
+    costed = summed.join(total.select(*KEY).distinct(), KEY, "left_semi")
+    return costed.select("*",
                          guarded_pct("case_pick_hours_user", "total_hours_emp").alias("case_pick_user_hours_pct"),
                          guarded_pct("blast_freeze_hours_user", "total_hours_emp").alias("blast_freeze_user_hours_pct"),
                          guarded_pct("handling_hours_user", "total_hours_emp").alias("handling_user_hours_pct"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,8 +214,10 @@ class VersionedFact:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # any other error must not look like an empty store
+                return None
+            raise
 
     def applied(self) -> list[tuple[int, str]]:
         """(version, file) pairs applied so far, a small list of metadata."""

@@ -78,7 +78,8 @@ def reconcile(fact: DataFrame, snapshot_rows: DataFrame, quarantine: DataFrame,
     """A full repair run: (new quarantine rows, repaired fact).
 
     ``snapshot_rows`` are fact-shaped snapshot records. ``clean`` is ``"unique"`` (drop every
-    repeated key) or ``"latest"`` (keep the newest row per key by ``order``); either way only
+    repeated key) or ``"latest"`` (keep the newest row per key by ``order``; NULL key parts group
+    together, and such rows are inserted); either way only
     rows maintained before ``today`` are applied. With ``newer_col`` a matched row changes only
     when the snapshot's value is strictly later.
     """
@@ -87,7 +88,7 @@ def reconcile(fact: DataFrame, snapshot_rows: DataFrame, quarantine: DataFrame,
     if clean == "unique":
         source = keep_unique_keys(snapshot_rows, keys)
     else:
-        source = latest_per_key(snapshot_rows.dropna(subset=keys), keys, list(order))
+        source = latest_per_key(snapshot_rows, keys, list(order))
     source = source.filter(F.to_date("last_maintenance_datetime") < date_literal(today))
     cond = None
     if newer_col:

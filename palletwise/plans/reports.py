@@ -144,7 +144,7 @@ def pallet_activity(tasks: DataFrame, locations: DataFrame, history: DataFrame,
                           putaway.select(*ACTIVITY_COLUMNS))
 
 
-def approx_pallet_activity_counts(tasks: DataFrame, today: dt.date, rsd: float = 0.01) -> DataFrame:
+def approx_pallet_activity_counts(tasks: DataFrame, today: dt.date, precision: int = 12) -> DataFrame:
     """Per plant and day over the trailing year: exact task count and estimated distinct pallets.
 
     The estimate is a HyperLogLog++ sketch (relative standard deviation ``rsd``), exact for small
@@ -154,7 +154,7 @@ def approx_pallet_activity_counts(tasks: DataFrame, today: dt.date, rsd: float =
     t = tasks.filter(F.col("lock_datetime").between(lo, hi) & F.coalesce(F.col("customer_id") != 0, F.lit(False))
                      & F.col("qualifier_type").isin(*config.PALLET_MOVE_CODES))
     return t.groupBy("plant_id", F.to_date("lock_datetime").alias("task_date")).agg(
-        F.count(F.lit(1)).alias("tasks"), F.approx_count_distinct("license", rsd).cast("double").alias("approx_pallets"))
+        F.count(F.lit(1)).alias("tasks"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("license", precision)), F.lit(0)).cast("double").alias("approx_pallets"))
 
 
 # Table-level entry points -----------------------------------------------------------------

@@ -40,65 +40,8 @@ WHERE (expense_debit IS NULL) <> (expense_credit IS NULL)
        AND (plant_id IS NULL OR department IS NULL OR gl_company IS NULL OR account_unit IS NULL OR account IS NULL
             OR sub_account IS NULL OR fiscal_year IS NULL))"""
 
-_IMAGE_COLS = ("container_id, lpn, notes, process_message, reviewed, status, case_count, analysis_case_count, "
-               "case_count_accepted, pallet_type, analysis_pallet_type, pallet_type_accepted, layers, layers_confidence, "
-               "cases_per_layer, cases_per_layer_confidence, pallet_type_confidence, top_type, response_date, customer, "
-               "warehouse, source_system, source_dbms, dl_ins_dt, dl_ins_usr, cdw_ins_dt, cdw_ins_usr, cdw_upd_dt, cdw_upd_usr")
-
-IMAGE_MATCH_SHARES_SQL = f"""
-WITH w AS (SELECT * FROM sv_fact_image_analysis_task WHERE created_date BETWEEN DATE '{config.IMAGE_SINCE}' AND DATE '{_TODAY}'),
-pg AS (SELECT image_id, created_date,
-              CASE WHEN analysis_pallet_type = 'WHITE'
-                   THEN count(analysis_pallet_type) / (SELECT count(*) FROM w WHERE analysis_pallet_type = 'WHITE') * 100
-                   ELSE 0.0 END AS case_match_pct,
-              CASE WHEN analysis_pallet_type <> 'WHITE'
-                   THEN count(analysis_pallet_type) / (SELECT count(*) FROM w WHERE analysis_pallet_type <> 'WHITE') * 100
-                   ELSE 0.0 END AS case_mismatch_pct
-       FROM w GROUP BY image_id, created_date, analysis_pallet_type),
-cg AS (SELECT image_id, created_date,
-              CASE WHEN case_count_accepted = 1
-                   THEN count(case_count_accepted) / (SELECT count(*) FROM w WHERE case_count_accepted = 1) * 100
-                   ELSE 0.0 END AS case_count_match_pct,
-              CASE WHEN case_count_accepted = 0
-                   THEN count(case_count_accepted) / (SELECT count(*) FROM w WHERE case_count_accepted = 0) * 100
-                   ELSE 0.0 END AS case_count_mismatch_pct
-       FROM w GROUP BY image_id, created_date, case_count_accepted)
-SELECT w.plant_id, w.image_id, w.created_date, strftime(w.created_date, '%b') AS month,
-       CAST(year(w.created_date) AS INTEGER) AS year, pg.case_match_pct, pg.case_mismatch_pct,
-       cg.case_count_match_pct, cg.case_count_mismatch_pct, {', '.join('w.' + c.strip() for c in _IMAGE_COLS.split(','))}
-FROM w LEFT JOIN pg ON pg.image_id = w.image_id AND pg.created_date = w.created_date
-       LEFT JOIN cg ON cg.image_id = w.image_id AND cg.created_date = w.created_date"""
-
 _WINDOW = f"BETWEEN CAST(DATE '{_TODAY}' - INTERVAL 1 YEAR AS TIMESTAMP) AND CAST(DATE '{_TODAY}' - INTERVAL 1 DAY AS TIMESTAMP)"
 
-
-def _activity(plants: str | None, putaway_plants: str | None) -> str:
-    plant_test = f"AND t.plant_id IN ({plants})" if plants else ""
-    putaway_test = f"AND plant_id IN ({putaway_plants})" if putaway_plants else ""
-    branch = """SELECT t.plant_id, t.customer_id, trim(t."user") AS "user", t.from_location, t.to_location,
-       count(t.license) AS pallet_count, t.qualifier_type, sum(t.actual_quantity) AS actual_quantity,
-       CAST(t.lock_datetime AS DATE) AS task_date,
-       CAST(sum(date_diff('minute', t.lock_datetime, t.quantity_datetime)) AS DOUBLE) / 60 AS total_hours_cust
-FROM fact_task_history t
-LEFT JOIN dim_location_master m ON m.plant_id = t.plant_id AND (m.location = t.to_location OR m.location = t.from_location)
-WHERE t.lock_datetime {window} {plant_test} AND t.customer_id <> 0 AND {cond}
-GROUP BY t.plant_id, t.customer_id, trim(t."user"), t.from_location, t.to_location, t.qualifier_type, CAST(t.lock_datetime AS DATE)"""
-    moves = branch.format(window=_WINDOW, plant_test=plant_test,
-                          cond="t.qualifier_type IN ('BK', 'PL', 'LP') AND date_diff('minute', t.lock_datetime, t.quantity_datetime) BETWEEN 0 AND 1440")
-    auto = branch.format(window=_WINDOW, plant_test=plant_test, cond="t.\"user\" LIKE '%AUTOLOC%'")
-    putaway = f"""SELECT plant_id, customer_id, trim(last_maintenance_program) AS "user", 'Blank' AS from_location,
-       location_id AS to_location, count(DISTINCT license_id) AS pallet_count, 'PW' AS qualifier_type,
-       sum(location_quantity) AS actual_quantity, CAST(last_maintenance_datetime AS DATE) AS task_date,
-       CAST(NULL AS DOUBLE) AS total_hours_cust
-FROM fact_location_history
-WHERE qualifier = '01' {putaway_test} AND last_maintenance_datetime {_WINDOW}
-GROUP BY plant_id, customer_id, trim(last_maintenance_program), location_id, CAST(last_maintenance_datetime AS DATE)"""
-    return f"SELECT plant_id, customer_id, \"user\", from_location, to_location, pallet_count, qualifier_type, CAST(actual_quantity AS BIGINT) AS actual_quantity, task_date, total_hours_cust FROM ({moves} UNION {auto} UNION {putaway})"
-
-
-PALLET_ACTIVITY_SQL = _activity("130, 145", "145")
-PALLET_ACTIVITY_ALL_PLANTS_SQL = _activity(None, None)
-
 APPROX_PALLET_ACTIVITY_COUNTS_SQL = f"""
 SELECT plant_id, CAST(lock_datetime AS DATE) AS task_date, count(*) AS tasks, CAST(count(DISTINCT license) AS DOUBLE) AS approx_pallets
 FROM fact_task_history

@@ -7,6 +7,7 @@ customer run reads the employee wage table stored for the same period.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from palletwise import config
@@ -57,6 +58,16 @@ def customer_costing_month(spark: SparkSession, wh: Warehouse, root: str, year:
     return stored.select(*split.columns)
 
 
+def holds_period(spark: SparkSession, path: str, year: int, month: int) -> bool:
+    """Whether a stored monthly table exists and has rows of the period."""
+    try:
+        return not read_period(spark, path, year, month).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def wms_employee_costing_month(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
                                month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     root = root or new_work_dir(spark, "wms-costing")
@@ -70,4 +81,6 @@ def wms_customer_costing_month(spark: SparkSession, base: str, year: int = confi
     if root is None:
         root = new_work_dir(spark, "wms-costing")
         employee_costing_month(spark, wh, root, year, month)
+    elif not holds_period(spark, f"{root}/employee_wages", year, month):
+        employee_costing_month(spark, wh, root, year, month)
     return customer_costing_month(spark, wh, root, year, month)

@@ -39,9 +39,6 @@ JOBS = {
     "ledger_long": reports.ledger_long_from_tables,
     "expense_by_month": reports.expense_by_month_from_tables,
     "ledger_unpaired_months": reports.ledger_unpaired_months_from_tables,
-    "image_match_shares": reports.image_match_shares_from_tables,
-    "pallet_activity": reports.pallet_activity_from_tables,
-    "pallet_activity_all_plants": reports.pallet_activity_all_plants_from_tables,
     "stage_order_extract": loads.stage_order_extract_from_tables,
     "stage_location_extract": loads.stage_location_extract_from_tables,
     "rejected_order_extract_rows": loads.rejected_order_extract_rows_from_tables,
@@ -89,6 +86,6 @@ def test_job_matches_statement(spark, scale, name):
 
 
 @pytest.mark.parametrize("name", ["employee_total_hours", "employee_hour_shares", "customer_total_hours",
-                                  "pallet_activity", "load_order_history", "double_stack_tasks_employee"])
+                                  "load_order_history", "double_stack_tasks_employee"])
 def test_results_are_not_trivially_empty(spark, name):
     assert JOBS[name](spark, data_dir("sf0.01")).count() > 0
