@@ -14,7 +14,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Chunks kept by a worker; beyond that the cache starts afresh.
-CACHED = 400_000
+CACHED = 1_000_000
 IDS = np.dtype("<u4")
 
 
@@ -42,7 +42,15 @@ def word_encoder(definition: str) -> Callable[[str], np.ndarray]:
     tokenizer = Tokenizer.from_str(definition)
     cache = ChunkCache(lambda new: [np.array(e.ids, IDS).tobytes()
                                     for e in tokenizer.encode_batch(new, add_special_tokens=False)])
-    return lambda text: np.frombuffer(cache.joined(text.replace("\n", " ").split(" ")), IDS)
+    # a full stop or comma after a word is a token of its own, so the word is looked up without it
+    mark = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
+
+    def encode(text: str) -> np.ndarray:
+        if "\u03a3" not in text:  # Python alone lowers a final sigma differently
+            text = text.lower()
+        return np.frombuffer(cache.joined(mark.sub(r" \1", text).replace("\n", " ").split(" ")), IDS)
+
+    return encode
 
 
 #: How the rank files' texts are cut into pre-tokens.
