@@ -34,9 +34,8 @@ from palletwise.sources.sinks import truncate_and_load
 
 AMBIGUOUS = "ambiguous merge: several rows of one extract file match one fact row"
 
-# Write order of the facts within each file: the leading merge-key columns.
+# Write order of the order fact within each file: the leading merge-key columns.
 ORDER_SORT = ["plant_id", "customer_id", "ticket_id"]
-LOCATION_SORT = ["plant_id", "customer_id", "license_id"]
 
 
 # Order history ----------------------------------------------------------------------------
@@ -162,6 +161,21 @@ def location_history_catch_up(fact: DataFrame, extract: DataFrame, now: dt.datet
     return (kept.unionByName(once).unionByName(again.select(*LOCATION_FACT_COLUMNS)).unionByName(loose))
 
 
+def first_ambiguous_file(fact: DataFrame, extract: DataFrame) -> str | None:
+    """The first file, in name order, with a repeated key that the fact or an earlier file has too."""
+    keyed = location_rows_to_fact(extract, keep_file=True).filter(keys_present(LOCATION_KEY))
+    per_file = keyed.groupBy(*LOCATION_KEY, "dl_file_name").agg(F.count(F.lit(1)).alias("_c"))
+    repeats = F.when(F.col("_c") > 1, F.col("dl_file_name"))
+    # The key's first file only repeats it against the fact; the next one that repeats it comes after a file.
+    keys = per_file.groupBy(*LOCATION_KEY).agg(F.min("dl_file_name").alias("_first"), F.min(repeats).alias("_repeat"),
+                                               F.sort_array(F.collect_set(repeats)).alias("_repeats"))
+    keys = keys.filter(F.col("_repeat").isNotNull())
+    later = keys.select(F.when(F.col("_repeat") > F.col("_first"), F.col("_repeat"))
+                        .otherwise(F.get("_repeats", F.lit(1))).alias("file"))
+    held = keys.join(fact.select(*LOCATION_KEY), LOCATION_KEY, "left_semi").select(F.col("_repeat").alias("file"))
+    return later.unionByName(held).agg(F.min("file")).first()[0]
+
+
 def apply_newer_location_changes(fact: DataFrame, extract: DataFrame, now: dt.datetime,
                                  actor: str = config.LOAD_ACTOR) -> DataFrame:
     """Upsert the newest change per key from all files; a fact row changes only for a strictly later time."""
@@ -297,11 +311,29 @@ def order_history_load_counts_from_tables(spark: SparkSession, base: str) -> Dat
     return order_history_load_counts(tb.read_table(spark, base, tb.ORDER_EXTRACT))
 
 
-def load_location_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
-    """Apply every location-history file to the loaded fact; the new fact is written and returned."""
-    fact = location_history_catch_up(tb.read_table(spark, base, tb.LOCATION_HISTORY),
-                                     tb.read_table(spark, base, tb.LOCATION_EXTRACT), now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'location-history')}/fact", sort_by=LOCATION_SORT)
+def load_location_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW,
+                          root: str | None = None) -> DataFrame:
+    """Apply every location-history file not applied yet to the loaded fact; the new fact is stored and returned.
+
+    A file that holds a key twice which the fact already has stops the load with an error. ``root``
+    then keeps the fact with all files before that one, and the next call goes on from there.
+    """
+    store = VersionedFact(spark, root or new_work_dir(spark, "location-history"))
+    extract = tb.read_table(spark, base, tb.LOCATION_EXTRACT)
+    applied = store.applied()
+    if applied:
+        fact = store.current()
+        extract = extract.filter(F.col("dl_file_name") > applied[-1][1])
+    else:
+        fact = tb.read_table(spark, base, tb.LOCATION_HISTORY)
+    stop = first_ambiguous_file(fact, extract)
+    ready = extract if stop is None else extract.filter(F.col("dl_file_name") < stop)
+    last = ready.agg(F.max("dl_file_name")).first()[0]
+    if last is not None or not applied:
+        store.commit(location_history_catch_up(fact, ready, now), last or "")
+    if stop is not None:
+        raise ValueError(f"{AMBIGUOUS}: {stop}")
+    return store.current()
 
 
 # Columns shown by the location calls' summaries of the new fact.

@@ -51,6 +51,34 @@ def test_location_catch_up_equals_replay(spark, scale):
     assert got_rows == exp_rows
 
 
+def test_location_load_keeps_files_before_an_ambiguous_one_and_resumes(spark, tmp_path):
+    base = data_dir("odd")
+    fact, extract = tb.read_table(spark, base, tb.LOCATION_HISTORY), tb.read_table(spark, base, tb.LOCATION_EXTRACT)
+    records, before = _records(extract), None
+    files = sorted({r["dl_file_name"] for r in records})
+    for k in range(len(files) + 1):
+        try:
+            brute_force.replay_location_history(_records(fact), [r for r in records if r["dl_file_name"] in files[:k]], NOW)
+        except ValueError:
+            before = files[:k - 1]
+            break
+    assert before is not None
+    with pytest.raises(ValueError, match=files[len(before)]):
+        loads.load_location_history(spark, base, NOW, root=f"{tmp_path}/store")
+    expected = loads.location_history_catch_up(fact, extract.filter(F.col("dl_file_name").isin(before)), NOW)
+    kept = loads.VersionedFact(spark, f"{tmp_path}/store").current()
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, expected.collect()))
+
+    # the same tables with each key once per file, as a corrected extract would have it
+    right = extract.dropDuplicates(["dl_file_name", "hlpnt", "hlcus", "hllot", "hlltx", "hlloc", "hllic"])
+    right.write.parquet(f"{tmp_path}/tables/{tb.LOCATION_EXTRACT}.parquet")
+    right = tb.read_table(spark, f"{tmp_path}/tables", tb.LOCATION_EXTRACT)
+    done = loads.load_location_history(spark, f"{tmp_path}/tables", NOW, root=f"{tmp_path}/store")
+    rest = right.filter(~F.col("dl_file_name").isin(before))
+    assert Counter(map(tuple, done.collect())) == Counter(
+        map(tuple, loads.location_history_catch_up(kept, rest, NOW).collect()))
+
+
 def test_single_file_call_matches_catch_up_of_that_file(spark):
     base = data_dir("sf0.001")
     fact, extract = tb.read_table(spark, base, tb.LOCATION_HISTORY), tb.read_table(spark, base, tb.LOCATION_EXTRACT)
