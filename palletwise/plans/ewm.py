@@ -155,16 +155,18 @@ def ewm_double_stack_tasks(t: EwmTables, year: int, month: int) -> DataFrame:
     pallets = t.inventory_pallet.select(F.col("inventory_pallet_detail_sysid").alias("inventary_pallet_detail_sysid"),
                                         "warehouse_sysid", "customer_sysid")
     customers = t.accounts.select(F.col("account_sysid").alias("customer_sysid"), F.col("account_number").alias("customer_id"))
-    products = t.products.select("warehouse_sysid", "product_sysid", F.col("pallet_factor").alias("picked_quantity"))
+    products = (t.products.select("warehouse_sysid", "product_sysid", F.col("pallet_factor").alias("picked_quantity"))
+                .distinct().groupBy("warehouse_sysid", "picked_quantity").agg(F.count(F.lit(1)).alias("_products")))
     rows = (h.join(picks, ["task_number_sysid", "warehouse_sysid"], "inner")
             .join(pallets, ["inventary_pallet_detail_sysid", "warehouse_sysid"], "left")
-            .join(customers, "customer_sysid", "left")
-            .join(products, ["warehouse_sysid", "picked_quantity"], "inner"))
-    distinct_rows = rows.select("plant_id", "customer_id", "userid", "user", "task_number_sysid", "task_number",
-                                "product_sysid", "detail_code", "master_code_sysid", "picked_quantity",
-                                "task_lock_timestamp", "month", "year").distinct()
-    groups = distinct_rows.groupBy("plant_id", "customer_id", "user", "task_number", "task_lock_timestamp", "month",
-                                   "year").agg(F.count(F.lit(1)).alias("_n"))
+            .join(customers, "customer_sysid", "left"))
+    lines = rows.select("plant_id", "warehouse_sysid", "customer_id", "userid", "user", "task_number_sysid",
+                        "task_number", "detail_code", "master_code_sysid", "picked_quantity", "task_lock_timestamp",
+                        "month", "year").distinct()
+    # A line joins the number of its matching products, so the join does not grow with the catalogue.
+    matched = lines.join(products, ["warehouse_sysid", "picked_quantity"], "inner")
+    groups = matched.groupBy("plant_id", "customer_id", "user", "task_number", "task_lock_timestamp", "month",
+                             "year").agg(F.sum("_products").alias("_n"))
     return groups.filter(F.col("_n") == 2).drop("_n")
 
 
