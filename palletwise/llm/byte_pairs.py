@@ -5,15 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletwise.llm import storage, tokens
+from palletwise.llm import storage, tokens, words
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
+
+
 def encoded(docs: DataFrame, ranks: str, identifier: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode texts by the rank file ``ranks``.
 
@@ -24,15 +30,14 @@ def encoded(docs: DataFrame, ranks: str, identifier: str = "doc_id", text: str =
         lines = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = tokens.ByteCodec(lines.value)
+        codec = tokens.byte_codec(lines.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [codec.encode(t.as_py() or "") for t in part.column(1)]
-                yield pa.record_batch([
-                    part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
-                    pa.array(map(codec.decode, ids), pa.binary()),
-                ], names=["doc_id", "n_tokens", "ids", "decoded"])
+            for a, b, data, offsets in words.text_slices(batch.column(1), tokens.SLICE_BYTES):
+                ids, bounds = codec.encode(data, offsets)
+                decoded, ends = codec.decode(ids)
+                yield pa.record_batch([batch.column(0)[a:b], pa.array(np.diff(bounds)),
+                                       _binary(ids, bounds * ids.itemsize), _binary(decoded, ends[bounds])],
+                                      names=["doc_id", "n_tokens", "ids", "decoded"])
 
     plain = docs.select(F.col(identifier).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return plain.mapInArrow(code, "doc_id long, n_tokens long, ids binary, decoded binary")

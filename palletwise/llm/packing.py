@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palletwise.llm import storage, tokens
+from palletwise.llm import storage, tokens, words
 
 VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -70,14 +70,15 @@ def pieces(docs: DataFrame, vocabulary: str, identifier: str = "doc_id", text: s
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.word_encoder(definition.value)
+        codec = tokens.word_codec(definition.value)
         for batch in batches:
-            rows = []
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(body.as_py() or ""), np.array([END], tokens.IDS))
-                rows += [(doc, k, start, len(part := ids[start:start + capacity]), zlib.crc32(part.tobytes()))
-                         for k, start in enumerate(range(0, len(ids), capacity))]
-            if rows:
+            for a, b, data, offsets in words.text_slices(batch.column(1), tokens.SLICE_BYTES):
+                every, bounds = codec.encode(data, offsets)
+                rows = []
+                for doc, first, last in zip(batch.column(0)[a:b].to_pylist(), bounds[:-1], bounds[1:]):
+                    ids = np.append(every[first:last], tokens.IDS.type(END))
+                    rows += [(doc, k, start, len(part := ids[start:start + capacity]), zlib.crc32(part))
+                             for k, start in enumerate(range(0, len(ids), capacity))]
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                       names=["doc_id", "piece", "start", "length", "ids_crc32"])

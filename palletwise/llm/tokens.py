@@ -1,20 +1,25 @@
 """Token ids of whole texts, with the ids of each distinct chunk between spaces kept in a cache.
 
 Neither tokenizer merges anything across a single space, so a text's ids are its chunks' ids in a
-row. Frequent chunks are looked up; only new ones reach the tokenizer, many at a time.
+row. Arrow finds the distinct chunks of many texts at once; only new ones reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
 
-#: Chunks kept by a worker; beyond that the cache starts afresh.
+#: Chunks kept by a worker, and the length up to which they are; beyond the number the cache starts afresh.
 CACHED = 1_000_000
+SHORT = 60
+#: Bytes of text whose chunks are looked up together.
+SLICE_BYTES = 8 << 20
 IDS = np.dtype("<u4")
 
 
@@ -24,33 +29,81 @@ class ChunkCache(dict):
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
 
-    def joined(self, chunks: list[str]) -> bytes:
-        new = [c for c in dict.fromkeys(chunks) if c not in self]
-        if new:
-            if len(self) + len(new) > CACHED:
-                self.clear()
-                new = list(dict.fromkeys(chunks))
-            self.update(zip(new, self.encode(new)))
-        return b"".join(map(self.__getitem__, chunks))
-
-
-def word_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """Ids by a ``tokenizers`` definition whose normaliser treats all white space alike and drops it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    cache = ChunkCache(lambda new: [np.array(e.ids, IDS).tobytes()
-                                    for e in tokenizer.encode_batch(new, add_special_tokens=False)])
-    # a full stop or comma after a word is a token of its own, so the word is looked up without it
-    mark = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
-
-    def encode(text: str) -> np.ndarray:
-        if "\u03a3" not in text:  # Python alone lowers a final sigma differently
-            text = text.lower()
-        return np.frombuffer(cache.joined(mark.sub(r" \1", text).replace("\n", " ").split(" ")), IDS)
-
-    return encode
+    def ids(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts in a row, cut before the bytes where ``cuts`` holds; and each text's bounds in them."""
+        cuts[offsets[:-1][offsets[:-1] < len(data)]] = True
+        edges = np.append(np.flatnonzero(cuts), len(data))
+        coded = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
+        chunks = coded.dictionary.to_pylist()
+        known = list(map(self.get, chunks))
+        new = [k for k, ids in enumerate(known) if ids is None]
+        for k, ids in zip(new, self.encode([chunks[k] for k in new])):
+            known[k] = ids
+            if len(chunks[k]) <= SHORT:
+                self[chunks[k]] = ids
+        if len(self) > CACHED:
+            self.clear()
+        joined, ends = taken(pa.array(known, pa.large_binary()), coded.indices)
+        return joined.view(IDS), ends[np.searchsorted(edges, offsets)] // IDS.itemsize
+
+
+def taken(values: pa.LargeBinaryArray, places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values at ``places`` in a row, and their bounds."""
+    if not len(places):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, ends, joined = values.take(places).buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(places) + 1]
+    return np.frombuffer(joined, np.uint8)[:ends[-1]] if ends[-1] else np.zeros(0, np.uint8), ends
+
+
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[ord("\n")] = ord(" ")
+_LOWER = _PLAIN.copy()
+_LOWER[ord("A"):ord("Z") + 1] += 32
+
+
+class WordCodec:
+    """Ids by a ``tokenizers`` definition whose normaliser lowers letters and drops white space."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
+        self.cache = ChunkCache(self._encode)
+
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        # a full stop or comma after a word is a token of its own, so the word is looked up without it
+        stems = [c[:-1] if c[-1:] in (".", ",") and c[-2:-1].isalnum() else c for c in chunks]
+        marks = [c[len(s):] for c, s in zip(chunks, stems)]
+        known = {s: self.cache.get(s) for s in [*stems, *marks]}
+        mixed = []
+        for stem, ids in known.items():
+            if ids is None:
+                word = stem.removeprefix(" ")
+                if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                    # nothing to normalise or to cut: the merges alone decide
+                    name = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                    known[stem] = np.array([t.id for t in self.merges.tokenize(name)], IDS).tobytes()
+                else:
+                    mixed.append(stem)
+        coded = self.tokenizer.encode_batch(mixed, add_special_tokens=False)
+        known.update((s, np.array(e.ids, IDS).tobytes()) for s, e in zip(mixed, coded))
+        return [known[s] + known[m] for s, m in zip(stems, marks)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts, given as UTF-8 in a row, and each text's bounds in them."""
+        # names of special tokens are told by their case
+        data = (_PLAIN if b"<|" in data.tobytes() else _LOWER)[data]
+        return self.cache.ids(data, offsets, data == ord(" "))
+
+
+@lru_cache(maxsize=1)
+def word_codec(definition: str) -> WordCodec:
+    """The codec that all tasks of a worker share."""
+    return WordCodec(definition)
 
 
 #: How the rank files' texts are cut into pre-tokens.
@@ -102,6 +155,11 @@ def read_ranks(lines: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
 
 
+#: Bytes that surely do not begin a white-space character.
+_VISIBLE = np.arange(256) > 0x20
+_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
 class ByteCodec:
     """Byte-level BPE ids of texts, and the bytes of ids."""
 
@@ -114,9 +172,9 @@ class ByteCodec:
         self.model = SentencePieceProcessor(model_proto=piece_model(self.ranks))
         self.letters = dict(enumerate(byte_letters()))
         back = {letter: byte for byte, letter in self.letters.items()}
-        self.bytes_of = [bytes(back[c] for c in self.model.id_to_piece(i)) for i in range(len(self.ranks))]
-        self.cache = ChunkCache(lambda new: self._encode([f" {c}" for c in new]))
-        self.gaps = re.compile(r"\s\s")
+        self.bytes_of = pa.array([bytes(back[c] for c in self.model.id_to_piece(i)) for i in range(len(self.ranks))],
+                                 pa.large_binary())
+        self.cache = ChunkCache(self._encode)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         """Ids of texts that are cut into pre-tokens each for itself."""
@@ -128,12 +186,20 @@ class ByteCodec:
         known.update((p, np.array(ids, IDS).tobytes()) for p, ids in zip(new, coded))
         return [b"".join(map(known.__getitem__, row)) for row in cut]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit integers."""
-        if self.gaps.search(text):  # runs of white space are cut by what follows them
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        return self._encode([first])[0] + self.cache.joined(rest)
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts, given as UTF-8 in a row, and each text's bounds in them."""
+        # a space belongs to what follows it, unless that is white space or the text's end
+        cuts = data == ord(" ")
+        cuts[:-1] &= _VISIBLE[data[1:]]
+        cuts[offsets[1:][offsets[1:] > 0] - 1] = False
+        return self.cache.ids(data, offsets, cuts)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in a row, and each id's bounds in them."""
+        return taken(self.bytes_of, pa.array(ids))
+
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, IDS).tolist()))
+@lru_cache(maxsize=1)
+def byte_codec(lines: str) -> ByteCodec:
+    """The codec that all tasks of a worker share."""
+    return ByteCodec(lines)
