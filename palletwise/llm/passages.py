@@ -1,13 +1,14 @@
-"""Passages that many documents share, found as content-defined chunks of lines.
+"""Passages that many documents share, found by their lines.
 
-A rolling hash over the last lines decides where a chunk ends. So a passage is cut in the same places
-wherever it stands, apart from its edges. Chunks of several lines, or of a long one, that occur before in the corpus
-are compared byte by byte with their first occurrence and removed.
+A passage is a run of several lines, or one long line. Each pair of neighbouring lines and each long line gets a digest of
+its exact bytes, with the blank lines inside it. Any run of lines that two places share consists of pairs that they share,
+so it is found from its first line to its last, whatever stands around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,38 +17,37 @@ from pyspark.sql import functions as F
 
 from palletwise.llm import storage, words
 
-#: A chunk ends where the hash of this many lines is divisible by ``SPACING``.
-ROLLING = 2
-SPACING = 4
-#: A single line counts as a passage from this many bytes on.
+#: A single line counts as a passage from this many words on, or from this many bytes on.
+LONG_WORDS = 50
 LONG_LINE = 300
 _LINE_END = np.zeros(256, bool)
 _LINE_END[ord("\n")] = True
-_CHUNKS = "key long, doc_id long, chunks array<struct<hash: long, first: int, lines: int>>"
+_PARTS = "key long, doc_id long, digest_a long, digest_b long, first int, last int"
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number lines as ``split(text, '\\n')`` does and chunk the runs of lines that have any text."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbouring lines with any text, and long lines. Lines are numbered as ``split(text, '\\n')`` does."""
     for batch in batches:
-        rows = []
-        for _, _, data, offsets in words.text_slices(batch.column(2)):
-            found = words.split_words(data, offsets, _LINE_END)
-            hashes = words.word_hashes(found)
+        for row, _, data, offsets in words.text_slices(batch.column(2)):
+            lines = words.split_words(data, offsets, _LINE_END)
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(lines.bounds))
             breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
-            number = breaks[found.starts] - breaks[np.repeat(offsets[:-1], np.diff(found.bounds))]
-            sizes = found.ends - found.starts
-            rolled = sum((np.roll(hashes, k) * np.uint64(2 * k + 3) for k in range(ROLLING)), np.zeros(len(hashes), np.uint64))
-            ends = words.mixed(rolled) % np.uint64(SPACING) == 0
-            for a, b in zip(found.bounds[:-1], found.bounds[1:]):
-                stops = np.flatnonzero(ends[a:b - 1]) + a + 1 if b > a else []
-                edges = [a, *stops, b] if b > a else [a]
-                rows.append([
-                    {"hash": int(words.mixed(hashes[s:e] * np.arange(1, 2 * (e - s), 2, dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64)),
-                     "first": int(number[s]), "lines": int(number[e - 1] - number[s] + 1)}
-                    for s, e in zip(edges[:-1], edges[1:]) if e - s > 1 or sizes[s] >= LONG_LINE])
-        if rows:
-            kind = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("lines", pa.int32())]))
-            yield pa.record_batch([*batch.columns[:2], pa.array(rows, kind)], names=["key", "doc_id", "chunks"])
+            number = (breaks[lines.starts] - breaks[offsets[text]]).astype(np.int32)
+            starts = words.split_words(data, offsets).starts
+            n_words = np.searchsorted(starts, lines.ends) - np.searchsorted(starts, lines.starts)
+            long = np.flatnonzero((n_words >= LONG_WORDS) | (lines.ends - lines.starts >= LONG_LINE))
+            pairs = np.flatnonzero(text[:-1] == text[1:])
+            first, last = np.concatenate([pairs, long]), np.concatenate([pairs + 1, long])
+            if not len(first):
+                continue
+            view = memoryview(data)
+            digests = np.frombuffer(b"".join(
+                blake2b(view[s:e], digest_size=16).digest()
+                for s, e in zip(lines.starts[first].tolist(), lines.ends[last].tolist())), np.int64).reshape(-1, 2)
+            of = pa.array(row + text[first])
+            yield pa.record_batch([
+                batch.column(0).take(of), batch.column(1).take(of), pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy()),
+                pa.array(number[first]), pa.array(number[last])], names=["key", "doc_id", "digest_a", "digest_b", "first", "last"])
 
 
 def without_repeats(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,31 +59,23 @@ def without_repeats(docs: DataFrame, identifier: str = "doc_id", text: str = "te
     """
     plain = docs.select(F.col(identifier).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     keyed = plain.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    chunks = storage.stored(keyed.mapInArrow(_cut, _CHUNKS), "chunks")
-    every = chunks.dropDuplicates(["key"]).select("key", "doc_id", F.inline("chunks"))
-    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("of"), "key", "first")
-    repeated = every.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1")
-    again = storage.stored(every.join(repeated, "hash").select("key", "hash", "first", "lines", "origin"), "repeats")
-
-    # the lists of repeats grow with the corpus, so they are never broadcast
-    per_text = again.groupBy("key").agg(F.collect_list(F.struct("hash", "first", "lines", "origin")).alias("parts"))
-    bodies = keyed.join(per_text.hint("merge"), "key").dropDuplicates(["key"]).select("key", F.split("text", "\n").alias("all"), F.explode("parts").alias("p"))
-    cut = storage.stored(bodies.select("key", "p.hash", "p.first", "p.lines", "p.origin", F.array_join(
-        F.slice("all", F.col("p.first") + 1, F.col("p.lines")), "\n").alias("body")), "repeated-passages")
-    is_origin = (F.col("key") == F.col("origin.key")) & (F.col("first") == F.col("origin.first"))
-    origins = cut.where(is_origin).select("hash", F.col("body").alias("original"))
-    same = cut.where(~is_origin).join(origins, "hash").where("body = original")
-    gone = same.groupBy("key").agg(F.flatten(F.collect_list(F.sequence("first", F.col("first") + F.col("lines") - 1))).alias("gone"))
+    parts = storage.stored(keyed.mapInArrow(_parts, _PARTS), "passages")
+    digest = ["digest_a", "digest_b"]
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("of"), "key", "first", "last")
+    repeated = parts.groupBy(*digest).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1")
+    # a place that overlaps the first one is no second occurrence
+    again = parts.join(repeated, digest).where("key <> origin.key or first > origin.last")
+    # the list of repeats grows with the corpus, so it is never broadcast
+    gone = again.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("gone"))
 
     lines = F.split("text", "\n")
-    drop = F.map_from_arrays("gone", F.transform("gone", lambda x: F.lit(True)))
-    left = F.filter(lines, lambda x, k: F.get("flags", k).isNull())
-    flags = F.transform(F.sequence(F.lit(0), F.array_max("gone")), lambda k: F.try_element_at(drop, k))
+    # the outer transform splits a text once for all its lines
+    left = F.transform(F.array(lines), lambda own: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "gone"), lambda k: F.get(own, k)), "\n"))[0]
     return (keyed.join(gone.hint("merge"), "key", "left")
-            .withColumn("flags", F.when(F.col("gone").isNotNull(), flags))
             .select("doc_id", F.coalesce(F.size(F.when(F.col("text").isNotNull(), lines)), F.lit(0)).alias("n_lines"),
                     F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"),
-                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")))
+                    F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

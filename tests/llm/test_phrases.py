@@ -56,3 +56,16 @@ def test_shared_passages_leave_one_copy(spark):
         assert i % 3 or i == 0 or sum(x in shared for x in left) < 12
     assert by_id[0].n_removed == 0
     assert passages.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def left_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return [r.text for r in passages.without_repeats(rows).orderBy("doc_id").collect()]
+
+
+def test_short_passages_and_long_lines_are_found_between_any_neighbours(spark):
+    long, pair = " ".join("ab" for _ in range(50)), "one line\nand its neighbour"
+    texts = [f"before {i}\n{part}\nafter {i}" for part in (long, pair) for i in range(40)]
+    left = left_of(spark, texts)
+    assert left == [t if i % 40 == 0 else f"before {i % 40}\nafter {i % 40}" for i, t in enumerate(texts)]
+    assert left_of(spark, ["la\nla\nla", "la", "x\nla\ny"]) == ["la\nla\nla", "la", "x\nla\ny"]
