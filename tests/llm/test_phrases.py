@@ -69,3 +69,9 @@ def test_short_passages_and_long_lines_are_found_between_any_neighbours(spark):
     left = left_of(spark, texts)
     assert left == [t if i % 40 == 0 else f"before {i % 40}\nafter {i % 40}" for i, t in enumerate(texts)]
     assert left_of(spark, ["la\nla\nla", "la", "x\nla\ny"]) == ["la\nla\nla", "la", "x\nla\ny"]
+
+
+def test_equal_texts_are_treated_alike_whatever_text_is_read_before_them(spark):
+    shared = "\n".join(f"line {k} of a text that is repeated" for k in range(6))
+    texts = [t for i in range(30) for t in (f"another text, number {i}", shared)]
+    assert left_of(spark, texts)[1::2] == [shared] + [""] * 29
