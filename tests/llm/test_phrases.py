@@ -75,3 +75,9 @@ def test_equal_texts_are_treated_alike_whatever_text_is_read_before_them(spark):
     shared = "\n".join(f"line {k} of a text that is repeated" for k in range(6))
     texts = [t for i in range(30) for t in (f"another text, number {i}", shared)]
     assert left_of(spark, texts)[1::2] == [shared] + [""] * 29
+
+
+def test_variants_in_case_and_blank_lines_have_first_occurrences_of_their_own(spark):
+    lines = [f"Line {k} of a text with variants" for k in range(6)]
+    variants = ["\n".join(lines), "\n".join(lines).lower(), "\n\n".join(lines)]
+    assert left_of(spark, variants * 3) == variants + [""] * 6
