@@ -1,8 +1,8 @@
 """Near-duplicate documents: minima of many universal hashes over word shingles, banded.
 
-1. Each distinct set of five-word shingles becomes one node; a node keeps ``BANDS * ROWS`` minima.
-2. Nodes that agree on all minima of a band meet in a bucket. At the true threshold of 0.85 a pair
-   misses every bucket with a probability below 1e-5.
+1. Each distinct set of five-word shingles becomes one node; a node keeps ``ROWS`` minima for each band.
+2. Nodes that agree on all minima of a band meet in a bucket. There are so many bands that a pair at the
+   wanted similarity misses every bucket with a probability of at most ``MISSED``.
 3. Each bucket has a hub: the node that meets most others. Every member is compared with its hubs,
    which links most copies at once and gives each member's residue: its shingles that the hub lacks.
 4. Two members of a bucket that are not both linked to the hub can only be similar if they share
@@ -13,7 +13,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,31 @@ from pyspark.sql import functions as F
 from palletwise.llm import components, copies, storage, words
 
 SHINGLE = 5
-BANDS, ROWS = 20, 5
+ROWS = 5
+MISSED = 1e-5
 #: Signatures further below the threshold than this many standard errors rule a pair out.
 ERRORS = 5
 
 _random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 _PLACES = _random.integers(0, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 _STAR = "a long, b long, linked boolean, common long, size long, residue array<long>"
 
 
+def _bands(percent: int) -> int:
+    """How many bands a pair of this similarity needs."""
+    agree = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
+@cache
+def _hashes(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` hash functions."""
+    random = np.random.default_rng(11)
+    factors = random.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors[:, None], random.integers(0, 2**63, n, dtype=np.uint64)[:, None]
+
+
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, _, data, offsets in words.text_slices(column):
@@ -52,43 +67,51 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(BANDS * ROWS, 2**64 - 1, np.uint64)
+def _minima(shingles: np.ndarray, bands: int) -> np.ndarray:
+    factors, shifts = _hashes(bands * ROWS)
+    low = np.full(bands * ROWS, 2**64 - 1, np.uint64)
     for k in range(0, len(shingles), 1024):
-        low = np.minimum(low, (_FACTORS[:, None] * shingles[k:k + 1024] + _SHIFTS[:, None]).min(axis=1))
+        low = np.minimum(low, (factors * shingles[k:k + 1024] + shifts).min(axis=1))
     return low
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    order = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
-        sizes, sums, bands = [], [], []
-        for shingles in _shingle_sets(batch.column(1)):
-            low = _minima(shingles)
-            sizes.append(len(shingles))
-            spread = words.mixed(shingles)
-            sums.append((shingles.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
-            bands.append(words.mixed((low.reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
-                                     + order))
-        if not sizes:
-            continue
-        sums = np.array(sums, np.uint64).view(np.int64)
-        keys = np.concatenate(bands).view(np.int64)
-        yield pa.record_batch([
-            batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums[:, 0].copy()),
-            pa.array(sums[:, 1].copy()),
-            pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), pa.array(keys)),
-        ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            found = list(_shingle_sets(batch.column(1)))
-            signatures = [(_minima(s) >> np.uint64(32)).astype(np.uint32).tobytes() for s in found]
-            yield pa.record_batch([batch.column(0), pa.array(signatures, pa.binary()),
-                                   pa.array([s.tobytes() for s in found], pa.binary())],
-                                  names=["node", "signature", "shingles"])
+def _sketched(bands: int):
+    """Describe each text by its number of shingles, two sums over them, and its buckets."""
+    order = np.arange(bands, dtype=np.uint64)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sums, buckets = [], [], []
+            for shingles in _shingle_sets(batch.column(1)):
+                low = _minima(shingles, bands)
+                sizes.append(len(shingles))
+                spread = words.mixed(shingles)
+                sums.append((shingles.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)))
+                buckets.append(words.mixed((low.reshape(bands, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
+                                           + order))
+            if not sizes:
+                continue
+            sums = np.array(sums, np.uint64).view(np.int64)
+            keys = np.concatenate(buckets).view(np.int64)
+            yield pa.record_batch([
+                batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(sums[:, 0].copy()),
+                pa.array(sums[:, 1].copy()),
+                pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, bands, dtype=np.int32), pa.array(keys)),
+            ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+    return sketch
+
+
+def _signed(bands: int):
+    """Each text's signature and full shingle set."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = list(_shingle_sets(batch.column(1)))
+                signatures = [(_minima(s, bands) >> np.uint64(32)).astype(np.uint32).tobytes() for s in found]
+                yield pa.record_batch([batch.column(0), pa.array(signatures, pa.binary()),
+                                       pa.array([s.tobytes() for s in found], pa.binary())],
+                                      names=["node", "signature", "shingles"])
+    return sets
 
 
 def _numbers(column: pa.Array, kind: type) -> list[np.ndarray]:
@@ -115,8 +138,8 @@ def _compared(percent: int):
 
 def _similar(percent: int):
     """Keep the pairs whose signatures allow the wanted similarity and whose full sets have it."""
-    part = percent / 100
-    least = BANDS * ROWS * part - ERRORS * (BANDS * ROWS * part * (1 - part)) ** 0.5
+    part, n = percent / 100, _bands(percent) * ROWS
+    least = n * part - ERRORS * (n * part * (1 - part)) ** 0.5
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +165,7 @@ def _open_pairs(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     parts = stars.select("a", "b", F.explode("residue").alias("shingle"))
     held = parts.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shares = storage.stored(parts.join(held, ["a", "shingle"]).join(known, ["a", "b"]), "residues")
-    # A partner has so much in common with an open member that it holds one of any size - 85 % + 1 shingles
+    # A partner has so much in common with an open member that it holds one of any size - ``percent`` % + 1 shingles
     # of the residue. Taking the rarest first, those that nobody else holds come free.
     own = Window.partitionBy("a", "b")
     alone = F.col("size") - F.col("common") - F.count(F.lit(1)).over(own)
@@ -161,7 +184,7 @@ def _open_pairs(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     return found.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
 
 
-def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Words are runs of non-white-space with A-Z lowered; a text of fewer than five words is one
@@ -171,7 +194,7 @@ def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text",
     returned unlinked, with a null component, and stay.
     """
     plain = docs.select(F.col(identifier).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sketches = storage.stored(plain.mapInArrow(_sketch, _SKETCH), "sketches")
+    sketches = storage.stored(plain.mapInArrow(_sketched(_bands(percent)), _SKETCH), "sketches")
     usable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     key = ["n_shingles", "set_a", "set_b"]
     same = storage.stored(copies.elect(sketches.where(usable).select("doc_id", *key), key, "doc_id")
@@ -191,7 +214,7 @@ def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text",
     near = members.select(F.col("node").alias("doc_id")).distinct()
     # the list of members grows with the table, so it is never broadcast
     sets = storage.stored(plain.join(near.hint("merge"), "doc_id", "left_semi")
-                          .mapInArrow(_sets, "node long, signature binary, shingles binary"), "shingles")
+                          .mapInArrow(_signed(_bands(percent)), "node long, signature binary, shingles binary"), "shingles")
 
     pairs = members.join(hubs, "bucket").select("a", F.col("node").alias("b")).where("a <> b").distinct()
     stars = storage.stored(_with_sets(pairs, sets).mapInArrow(_compared(percent), _STAR), "stars")
@@ -214,5 +237,5 @@ def near_copies(docs: DataFrame, identifier: str = "doc_id", text: str = "text",
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups over all documents."""
-    return near_copies(storage.read(spark, folder))
+    """Near-duplicate groups over all documents, linked from a similarity of 85 percent on."""
+    return near_copies(storage.read(spark, folder), percent=85)

@@ -34,7 +34,7 @@ def shingles(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def brute_components(rows):
+def brute_components(rows, percent):
     sets = {}
     for i, t in rows:
         sets.setdefault(i, []).append(shingles(t))
@@ -42,17 +42,18 @@ def brute_components(rows):
     find = lambda i: i if root[i] == i else find(root[i])
     for a in root:
         for b in root:
-            if a < b and any(100 * len(x & y) >= 85 * len(x | y) and x and y for x in sets[a] for y in sets[b]):
+            if a < b and any(100 * len(x & y) >= percent * len(x | y) and x and y for x in sets[a] for y in sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return {i: find(i) for i in root}
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_all_pairs(spark, percent):
     rows = made_up_documents()
-    got = near_copies.near_copies(frame(spark, rows)).collect()
+    got = near_copies.near_copies(frame(spark, rows), percent=percent).collect()
     assert len(got) == len(rows)
-    want = brute_components(rows)
+    want = brute_components(rows, percent)
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
     sizes = Counter((i, len(shingles(t))) for i, t in rows)
@@ -73,12 +74,22 @@ def test_chains_of_edits_around_a_hub_lose_no_link(spark):
                 text[at:at + rng.choice([0, 1, 2])] = [word()]
             versions.append(text)
         rows += [(family * 100 + i, " ".join(v)) for i, v in enumerate(versions)]
-    got = near_copies.near_copies(frame(spark, rows)).collect()
-    want = brute_components(rows)
+    got = near_copies.near_copies(frame(spark, rows), percent=85).collect()
+    want = brute_components(rows, 85)
     assert {r.doc_id: r.component_id for r in got} == want
     assert 4 < len(set(want.values())) < len(rows)
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    import corpus_pipeline
+
+    text = [f"w{k}" for k in range(104)]  # 100 shingles; a changed word in the middle replaces 5 of them
+    near, far = (" ".join("changed" if k in at else w for k, w in enumerate(text)) for at in ([30, 60], [20, 40, 60]))
+    left = corpus_pipeline.drop_near_copies(spark, frame(spark, [(1, " ".join(text)), (2, near), (3, far)]), "").collect()
+    assert sorted(r.doc_id for r in left) == [1, 3]  # similarities 90 / 110 and 85 / 115
+    assert all((1 - (p / 100) ** near_copies.ROWS) ** near_copies._bands(p) <= near_copies.MISSED for p in (80, 85, 95))
+
+
 @pytest.mark.parametrize("keep", ["largest", "smallest"])
 def test_exact_copies(spark, keep):
     rows = made_up_documents()
