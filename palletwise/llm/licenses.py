@@ -1,9 +1,9 @@
 """License statements in text, by ordered signature rules.
 
-Rules are built from a list of licenses and a few ways to phrase a statement. Text around words that
-announce a license is cut into snippets. A snippet is tried against a rule only if it holds the rule's
-keyword. Of overlapping detections the one of higher priority stays, and of equal ones the longer. All
-of it is native column code over normalised words.
+Rules are built from a list of licenses and a few ways to phrase a statement. Each rule whose keyword
+stands in a text is tried on the whole text, strongest first. What a rule finds is blotted out for the
+weaker ones, so of overlapping detections the one of higher priority stays. All of it is native column
+code over normalised words.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Keyword, name as a pattern over lower-case words, and label. %v stands for a version, "" for none.
 LICENSES = [
-    ("mit", "mit|expat", "mit", []),
+    ("mit", "mit", "mit", []),
+    ("expat", "expat", "mit", []),
     ("apache", "apache(?: software)?", "apache", ["1 0", "1 1", "2 0", "2"]),
     ("affero", "(?:gnu )?affero general public", "agpl", ["1", "3"]),
     ("lesser", "(?:gnu )?lesser general public", "lgpl", ["2", "2 1", "3"]),
@@ -51,9 +52,6 @@ COMMONS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "a
            "by nc": "attribution non ?commercial", "by nc sa": "attribution non ?commercial share ?alike",
            "by nc nd": "attribution non ?commercial no ?deriv(?:ative)?s"}
 
-_ANNOUNCED = "licen[sc]e[sd]?|unlicense|copyright|spdx|creative commons|cc by|cc0|public domain|rights reserved"
-_AROUND = 12
-
 
 def rules() -> list[dict]:
     """All rules, strongest first: keyword, pattern, label and confidence."""
@@ -97,20 +95,17 @@ def _bound(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _detections(snippet: Column, table: Column) -> Column:
-    """What the rules find in a snippet, without what a stronger detection contains."""
-    def tried(rule: Column, order: Column) -> Column:
-        # a rule runs only where its keyword stands
-        found = F.when(F.instr(snippet, rule["keyword"]) > 0, F.regexp_substr(snippet, rule["pattern"]))
-        return _bound(found, lambda m: F.struct(
-            order.alias("order"), rule["label"].alias("label"), rule["score"].alias("score"),
-            F.instr(snippet, m).alias("start"), (F.instr(snippet, m) + F.length(m)).alias("end")))
-
-    def strongest(hits: Column) -> Column:
-        beaten = lambda x: F.exists(hits, lambda y: (y["order"] < x["order"]) & (y["start"] < x["end"]) & (y["end"] > x["start"]))
-        return F.filter(hits, lambda x: ~beaten(x))
+def _detections(words: Column, table: Column) -> Column:
+    """Labels of the statements that the rules of ``table`` find in a text, and the highest confidence."""
+    def tried(state: Column, rule: Column) -> Column:
+        # normalised words never hold the mark that takes a statement's place
+        hit = F.struct(F.regexp_replace(state["words"], rule["pattern"], F.lit(" |")).alias("words"),
+                       F.array_append(state["labels"], rule["label"]).alias("labels"),
+                       F.greatest(state["score"], rule["score"]).alias("score"))
+        return F.when(F.rlike(state["words"], rule["pattern"]), hit).otherwise(state)
 
-    return _bound(F.filter(F.transform(table, tried), lambda x: x["start"].isNotNull()), strongest)
+    start = F.struct(words.alias("words"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+    return F.aggregate(table, start, tried, lambda state: F.struct(state["labels"], state["score"]))
 
 
 def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,8 +121,10 @@ def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> Da
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     count = F.greatest(_blanks(F.col("words")) - 1, F.lit(0)).cast("long")
     count = F.when(F.length("words") > 2, count).otherwise(0)
-    announced = F.col("words").rlike(f"(?i) (?:{_ANNOUNCED}) ")
-    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<pattern:string,keyword:string,label:string,score:double>>")
+    every = rules()
+    keywords = sorted({rule["keyword"] for rule in every})
+    named = F.col("words").rlike(f"(?i) (?:{'|'.join(k.strip() for k in keywords)}) ")
+    table = F.from_json(F.lit(json.dumps(every)), "array<struct<pattern:string,keyword:string,label:string,score:double>>")
 
     def places(words: Column, phrase: str, label: str) -> Column:
         size = phrase.count(" ") + 1
@@ -138,12 +135,11 @@ def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> Da
 
     def read(words: Column) -> Column:
         base = F.array(*[places(words, phrase, label) for phrase, label in PHRASES.items()])
-        snippet = rf"(?: \S+){{0,{_AROUND}}} (?:{_ANNOUNCED})(?: \S+){{0,{_AROUND}}}"
-        cut = F.regexp_extract_all(words, F.lit(snippet), F.lit(0))
-        hits = F.flatten(F.transform(cut, lambda s: _bound(F.concat(s, F.lit(" ")), lambda t: _detections(t, table))))
-        return F.struct(F.filter(base, lambda x: x.isNotNull()).alias("base"), hits.alias("hits"))
+        here = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.instr(words, k) > 0)
+        usable = _bound(here, lambda own: F.filter(table, lambda rule: F.array_contains(own, rule["keyword"])))
+        return F.struct(F.filter(base, lambda x: x.isNotNull()).alias("base"), _detections(words, usable).alias("hits"))
 
-    told = F.when(announced, _bound(F.translate("words", upper, upper.lower()), read))
+    told = F.when(named, _bound(F.translate("words", upper, upper.lower()), read))
     rows = normed.select("doc_id", count.alias("n_words"), told.alias("told"))
     joined = lambda labels: F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
     base, hits = F.col("told.base"), F.col("told.hits")
@@ -151,8 +147,8 @@ def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> Da
     return rows.select(
         "doc_id", "n_words", F.coalesce(total, F.lit(0)).alias("n_base"), F.array_min(base["first"]).alias("first_word"),
         F.array_max(base["last"]).alias("last_word"), joined(base["label"]).alias("base_labels"),
-        joined(F.concat(base["label"], hits["label"])).alias("labels"),
-        F.when(total > 0, 1.0).otherwise(F.coalesce(F.array_max(hits["score"]), F.lit(0.0))).alias("score"))
+        joined(F.concat(base["label"], hits["labels"])).alias("labels"),
+        F.when(total > 0, 1.0).otherwise(F.coalesce(hits["score"], F.lit(0.0))).alias("score"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

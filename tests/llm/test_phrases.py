@@ -58,6 +58,14 @@ def test_shared_passages_leave_one_copy(spark):
     assert passages.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_licenses_are_found_anywhere_in_a_text(spark):
+    many = "This file is licensed under the MIT license and the documentation that comes with it is under the GNU Free Documentation license."
+    cases = {"Released under the GPL version 3.": "gpl-3", many: "gfdl,mit", "The Expat License": "mit",
+             "Zlib license, ISC license, " * 40 + "Boost Software License 1.0": "bsl-1,isc,zlib"}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.labels for r in licenses.found(docs).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def left_of(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     return [r.text for r in passages.without_repeats(rows).orderBy("doc_id").collect()]
