@@ -9,33 +9,22 @@ update pair and keeps the insert pair.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palletwise.functions.timecalc import ntz_literal
+AMBIGUOUS = "ambiguous merge"
 
-INSERT_STAMP = ("cdw_ins_dt", "cdw_ins_usr")
-UPDATE_STAMP = ("cdw_upd_dt", "cdw_upd_usr")
+#: What a fact row remembers of the extract files that made it.
+HISTORY = {"first_file": "string", "first_file_rows": "bigint", "last_file": "string"}
 
 
 def keys_present(keys: Sequence[str], prefix: str = "") -> Column:
     return reduce(lambda a, b: a & b, [F.col(prefix + k).isNotNull() for k in keys])
 
 
-def _key_match(keys: Sequence[str], left_prefix: str, right_prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(left_prefix + k) == F.col(right_prefix + k) for k in keys])
-
-
-def stamp_insert(df: DataFrame, now: dt.datetime, actor: str) -> DataFrame:
-    """Audit columns of freshly inserted rows."""
-    return (df.withColumn("cdw_ins_dt", ntz_literal(now)).withColumn("cdw_ins_usr", F.lit(actor))
-            .withColumn("cdw_upd_dt", F.lit(None).cast("timestamp_ntz"))
-            .withColumn("cdw_upd_usr", F.lit(None).cast("string")))
-
-
 def fail_if(df: DataFrame, condition: Column, message: str) -> DataFrame:
     """Stops the job with ``message`` when any row meets ``condition``; otherwise passes rows through.
 
@@ -44,45 +33,84 @@ def fail_if(df: DataFrame, condition: Column, message: str) -> DataFrame:
     return df.filter(F.when(condition, F.raise_error(F.lit(message))).isNull())
 
 
+def _joined(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both tables side by side: ``held`` is the target's row and ``sent`` the source's, NULL where a side has none."""
+    held = target.selectExpr(f"struct({', '.join(target.columns)}) AS held")
+    sent = source.selectExpr(f"struct({', '.join(source.columns)}) AS sent")
+    return held.join(sent, F.expr(" AND ".join(f"held.{k} = sent.{k}" for k in keys)), "full_outer")
+
+
+def _merged(joined: DataFrame, columns: Sequence[str], taken: str, special: dict[str, str]) -> DataFrame:
+    """The new rows: source values where ``taken``, target values elsewhere, ``special`` expressions for some columns."""
+    value = lambda c: special.get(c, f"IF({taken}, sent.{c}, held.{c})")
+    return joined.selectExpr(*[f"{value(c)} AS {c}" for c in columns])
+
+
+def _timestamp(now: dt.datetime) -> str:
+    return f"TIMESTAMP_NTZ'{now}'"
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], now: dt.datetime, actor: str,
-                 condition: Callable[[str, str], Column] | None = None) -> DataFrame:
+                 condition: str = "true") -> DataFrame:
     """Upsert ``source`` into ``target`` (both in the target's columns).
 
     Matched target rows take the source values and the update stamp, keeping their insert
-    stamp; with ``condition(target_prefix, source_prefix)`` only where it is true (NULL keeps
+    stamp; with a ``condition`` on the rows ``held`` and ``sent`` only where it is true (NULL keeps
     the old row). Unmatched source rows are inserted, repeats included. Two source rows
-    matching one target row stop the job, as an ambiguous MERGE would.
+    matching one target row stop the job, as an ambiguous MERGE would. Each table is read once.
+    """
+    counted = source.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))  # partitioned as the join is
+    joined = fail_if(_joined(target, counted, keys), F.expr("held IS NOT NULL AND sent._rows > 1"),
+                     f"{AMBIGUOUS}: several source rows match one target row")
+    update = f"(held IS NOT NULL AND sent IS NOT NULL AND coalesce({condition}, false))"
+    return _merged(joined, target.columns, f"held IS NULL OR {update}", {
+        "cdw_ins_dt": f"IF(held IS NULL, {_timestamp(now)}, held.cdw_ins_dt)",
+        "cdw_ins_usr": f"IF(held IS NULL, '{actor}', held.cdw_ins_usr)",
+        "cdw_upd_dt": f"IF({update}, {_timestamp(now)}, held.cdw_upd_dt)",
+        "cdw_upd_usr": f"IF({update}, '{actor}', held.cdw_upd_usr)"})
+
 
-    The target is joined once with the source (broadcast when the source is small, as an hourly
-    file is); the source keys that matched are then removed from the inserts with a join
-    between small relations, so the target is never shuffled for the anti join. A matched key
-    always has its source rows counted (NULL keys never match), so the count window only ever
-    decides for keys present in the target.
+def changes_by_key(rows: DataFrame, keys: Sequence[str], file: str) -> DataFrame:
+    """What a set of extract files, applied in name order, makes of each key, as rows to be merged.
+
+    A key that several files carry ends with the values of the last one, in as many rows as the first
+    one inserts. ``first_file``, ``first_file_rows`` and ``last_file`` keep that history. Rows with a NULL in the
+    key stay as they are. A file after the key's first one that holds the key twice stops the job.
+
+    All windows share the partitioning of the keys, which the merge needs anyway.
+    """
+    values = [c for c in rows.columns if c not in (*keys, file)]
+    of_key, keyed = f"OVER (PARTITION BY {', '.join(keys)})", " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    seen = rows.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(keys)}, {file}) AS first_file_rows",
+                           f"IF({keyed}, min({file}) {of_key}, {file}) AS first_file",
+                           f"max(struct({file}, {', '.join(values)})) {of_key} AS _last")
+    seen = fail_if(seen, F.expr(f"{file} > first_file AND first_file_rows > 1"), AMBIGUOUS).filter(f"{file} = first_file")
+    later = f"({keyed} AND _last.{file} > {file})"
+    return seen.selectExpr(*keys, *[f"IF({later}, _last.{c}, {c}) AS {c}" for c in values], "first_file", "first_file_rows",
+                           f"IF({later}, _last.{file}, {file}) AS last_file")
+
+
+def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], now: dt.datetime, actor: str) -> DataFrame:
+    """Upsert the result of :func:`changes_by_key`, so that files may arrive in any order.
+
+    ``target`` has the same three history columns, NULL in rows that no file inserted. The outcome is always that
+    of applying all files in name order: a late file does not overwrite values of a later one, and if
+    it is the first to know a key, it decides how many rows the key has.
     """
-    cols = target.columns
-    # The source is one file's changes: counting its rows per key with a window costs one shuffle
-    # of that small side and no join back.
-    src = source.select(*[F.col(c).alias("_s_" + c) for c in cols]).withColumn(
-        "_s_rows", F.count(F.lit(1)).over(Window.partitionBy(*["_s_" + k for k in keys])))
-    joined = target.join(src, _key_match(keys, "", "_s_"), "left")
-    matched = F.col("_s_rows").isNotNull()
-    joined = fail_if(joined, matched & (F.col("_s_rows") > 1),
-                     "ambiguous merge: several source rows match one target row")
-    update = matched if condition is None else matched & F.coalesce(condition("", "_s_"), F.lit(False))
-    out = []
-    for c in cols:
-        if c in INSERT_STAMP:
-            out.append(F.col(c))
-        elif c == UPDATE_STAMP[0]:
-            out.append(F.when(update, ntz_literal(now)).otherwise(F.col(c)).alias(c))
-        elif c == UPDATE_STAMP[1]:
-            out.append(F.when(update, F.lit(actor)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(update, F.col("_s_" + c)).otherwise(F.col(c)).alias(c))
-    updated = joined.select(*out)
-    matched_keys = joined.filter(matched).select(*[F.col("_s_" + k).alias(k) for k in keys])
-    inserts = stamp_insert(source.join(matched_keys, list(keys), "left_anti"), now, actor).select(*cols)
-    return updated.unionByName(inserts)
+    both = "held IS NOT NULL AND sent IS NOT NULL"
+    older = "(held.first_file IS NULL OR held.first_file < sent.first_file)"  # the target knew the key first
+    later = "(held.last_file IS NULL OR held.last_file < sent.last_file)"  # the files bring newer values
+    joined = fail_if(_joined(target, changes, keys), F.expr(
+        f"{both} AND IF({older}, sent.first_file_rows, held.first_file_rows) > 1"), AMBIGUOUS)
+    changed = f"(({both}) OR (held IS NULL AND sent.first_file < sent.last_file))"
+    updated = lambda c, stamp: f"IF({changed} AND ({later} OR held.{c} IS NULL), {stamp}, held.{c})"
+    first = lambda c: f"IF(sent IS NULL OR (held IS NOT NULL AND {older}), held.{c}, sent.{c})"
+    return _merged(joined, target.columns, f"sent IS NOT NULL AND {later}", {
+        "cdw_ins_dt": f"IF(held IS NULL, {_timestamp(now)}, held.cdw_ins_dt)",
+        "cdw_ins_usr": f"IF(held IS NULL, '{actor}', held.cdw_ins_usr)",
+        "cdw_upd_dt": updated("cdw_upd_dt", _timestamp(now)), "cdw_upd_usr": updated("cdw_upd_usr", f"'{actor}'"),
+        "first_file": first("first_file"), "first_file_rows": first("first_file_rows"),
+        "last_file": "greatest(held.last_file, sent.last_file)"})
 
 
 def merge_update_only(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

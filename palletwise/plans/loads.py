@@ -1,41 +1,33 @@
 """Hourly extract loads into the order-history and location-history facts.
 
-Two ways to run a load:
-
-* one call per file (``apply_order_file`` / ``apply_location_file``): stage the named file,
-  upsert it, write the new fact. :class:`VersionedFact` keeps each result as a new version
-  and records which files were applied, so a stopped run resumes at the first file not
-  applied and no file is applied twice.
-* a catch-up over many files at once (``order_history_catch_up`` /
-  ``location_history_catch_up``): the same final table as applying the files one by one in
-  name order, computed with one aggregation keyed on the merge key instead of one full table
-  rewrite per file.
+:func:`load_files` is the load itself: it stages the named extract files, merges them into a
+:class:`FactStore` and logs them. Called every hour it gets one new file; after a stop it catches up with
+all that are missing. Files may arrive in any order, and none is applied twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from palletwise import config
-from palletwise.functions.timecalc import ntz_literal
 from palletwise.operators.aggregates import key_counts, keep_unique_keys
-from palletwise.operators.merge import (fail_if, keys_present, latest_per_key, merge_insert_only, merge_upsert,
-                                        stamp_insert)
+from palletwise.operators.merge import (AMBIGUOUS, HISTORY, changes_by_key, keys_present, latest_per_key, merge_changes,
+                                        merge_insert_only, merge_upsert)
 from palletwise.session import new_work_dir
 from palletwise.sources import tables as tb
-from palletwise.sources.extracts import (LOCATION_FACT_COLUMNS, LOCATION_KEY, ORDER_FACT_COLUMNS, ORDER_FILE_KEY,
-                                         ORDER_KEY, location_rows_to_fact, order_rows_to_fact,
-                                         packed_date_decode_failures, stage_location_extract, stage_order_extract)
+from palletwise.sources.extracts import (LOCATION_FACT_COLUMNS, LOCATION_FIELDS, LOCATION_KEY, ORDER_FACT_COLUMNS,
+                                         ORDER_FIELDS, ORDER_FILE_KEY, ORDER_KEY, location_rows_to_fact, order_rows_to_fact,
+                                         packed_date_decode_failures, read_extract, stage_location_extract,
+                                         stage_order_extract, staged_files)
 from palletwise.sources.sinks import truncate_and_load
-
-AMBIGUOUS = "ambiguous merge: several rows of one extract file match one fact row"
-
-# Write order of the order fact within each file: the leading merge-key columns.
-ORDER_SORT = ["plant_id", "customer_id", "ticket_id"]
+from palletwise.sources.store import FactStore
 
 
 # Order history ----------------------------------------------------------------------------
@@ -57,34 +49,6 @@ def rejected_order_extract_rows(extract: DataFrame) -> DataFrame:
         F.col("occurrences").cast("long").alias("occurrences"))
 
 
-def apply_order_file(fact: DataFrame, extract: DataFrame, file: str, now: dt.datetime,
-                     actor: str = config.LOAD_ACTOR) -> DataFrame:
-    """One hourly call: the fact after upserting the cleaned rows of ``file``."""
-    rows = clean_order_rows(extract.filter(F.col("dl_file_name") == file))
-    return merge_upsert(fact.select(*ORDER_FACT_COLUMNS), order_rows_to_fact(rows), ORDER_KEY, now, actor)
-
-
-def order_history_catch_up(extract: DataFrame, now: dt.datetime, actor: str = config.LOAD_ACTOR) -> DataFrame:
-    """The fact obtained by applying every file of ``extract`` in name order to an empty fact.
-
-    Within a cleaned file merge keys are unique, and a key already in the fact is updated rather
-    than inserted again, so each non-NULL key ends as one row holding its last file's values;
-    it carries the update stamp when it came in more than one file. A row with a NULL key part
-    (an undecodable ship date) never matches and is inserted once per file.
-    """
-    rows = order_rows_to_fact(clean_order_rows(extract), keep_file=True)
-    keyed = rows.filter(keys_present(ORDER_KEY))
-    last = latest_per_key(keyed, ORDER_KEY, ["dl_file_name"])
-    files = keyed.groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("_files"))
-    last = last.join(files, ORDER_KEY, "inner")
-    updated = F.col("_files") > 1
-    keyed_out = (stamp_insert(last, now, actor)
-                 .withColumn("cdw_upd_dt", F.when(updated, ntz_literal(now)).cast("timestamp_ntz"))
-                 .withColumn("cdw_upd_usr", F.when(updated, F.lit(actor)).cast("string")))
-    loose = stamp_insert(rows.filter(~keys_present(ORDER_KEY)), now, actor)
-    return keyed_out.select(*ORDER_FACT_COLUMNS).unionByName(loose.select(*ORDER_FACT_COLUMNS))
-
-
 def order_history_load_counts(extract: DataFrame) -> DataFrame:
     """Per file: rows staged, rejected, updated (key seen in an earlier file) and inserted."""
     staged = extract.groupBy("dl_file_name").agg(F.count(F.lit(1)).alias("staged"))
@@ -112,70 +76,6 @@ def apply_location_file(fact: DataFrame, extract: DataFrame, file: str, now: dt.
     return merge_upsert(fact.select(*LOCATION_FACT_COLUMNS), rows, LOCATION_KEY, now, actor)
 
 
-def location_history_catch_up(fact: DataFrame, extract: DataFrame, now: dt.datetime,
-                              actor: str = config.LOAD_ACTOR) -> DataFrame:
-    """The fact after applying every file of ``extract`` in name order, as one plan.
-
-    Per key: fact rows are updated by the key's last file (keeping their insert stamps). A key
-    new to the fact is inserted by its first file, as often as it occurs there; any later file
-    updates all those copies. Records with a NULL key part are inserted, fact rows with one are
-    never touched. A file holding a key twice while that key already exists fails the job.
-    """
-    fact = fact.select(*LOCATION_FACT_COLUMNS)
-    rows = location_rows_to_fact(extract, keep_file=True)
-    keyed = rows.filter(keys_present(LOCATION_KEY))
-    per_file = keyed.groupBy(*LOCATION_KEY, "dl_file_name").agg(F.count(F.lit(1)).alias("_c"))
-    info = per_file.groupBy(*LOCATION_KEY).agg(
-        F.min("dl_file_name").alias("_first"), F.max("dl_file_name").alias("_last"),
-        F.count(F.lit(1)).alias("_files"), F.max("_c").alias("_c_max"),
-        F.min_by("_c", "dl_file_name").alias("_c_first"),
-        F.sum((F.col("_c") > 1).cast("int")).alias("_files_repeating"))
-    in_fact = fact.filter(keys_present(LOCATION_KEY)).groupBy(*LOCATION_KEY).agg(F.count(F.lit(1)).alias("_f0"))
-    info = info.join(in_fact, LOCATION_KEY, "left").withColumn("_f0", F.coalesce("_f0", F.lit(0)))
-    later_repeat = F.col("_files_repeating") - (F.col("_c_first") > 1).cast("int") > 0
-    info = fail_if(info, ((F.col("_f0") > 0) & (F.col("_c_max") > 1)) | ((F.col("_f0") == 0) & later_repeat), AMBIGUOUS)
-
-    last_rows = latest_per_key(keyed.join(info.select(*LOCATION_KEY, "_last"), LOCATION_KEY)
-                               .filter(F.col("dl_file_name") == F.col("_last")).drop("_last"),
-                               LOCATION_KEY, ["dl_file_name"])
-    value_cols = [c for c in LOCATION_FACT_COLUMNS if c not in LOCATION_KEY and not c.startswith("cdw_")]
-    last_vals = last_rows.select(*LOCATION_KEY, *[F.col(c).alias("_n_" + c) for c in value_cols])
-
-    # One pass over the fact: rows whose key the files carry take the last file's values.
-    hit = last_vals.withColumn("_hit", F.lit(True))
-    joined = fact.join(hit, LOCATION_KEY, "left")
-    matched = F.coalesce(F.col("_hit"), F.lit(False))
-    kept = joined.select(
-        *[F.when(matched, F.col("_n_" + c)).otherwise(F.col(c)).alias(c) if c in value_cols
-          else F.when(matched, ntz_literal(now)).otherwise(F.col(c)).alias(c) if c == "cdw_upd_dt"
-          else F.when(matched, F.lit(actor)).otherwise(F.col(c)).alias(c) if c == "cdw_upd_usr"
-          else F.col(c) for c in LOCATION_FACT_COLUMNS])
-
-    new_keys = info.filter(F.col("_f0") == 0).select(*LOCATION_KEY, "_first", "_files")
-    first_rows = keyed.join(new_keys, LOCATION_KEY).filter(F.col("dl_file_name") == F.col("_first"))
-    once = stamp_insert(first_rows.filter(F.col("_files") == 1), now, actor).select(*LOCATION_FACT_COLUMNS)
-    again = first_rows.filter(F.col("_files") > 1).select(*LOCATION_KEY).join(last_vals, LOCATION_KEY)
-    again = stamp_insert(again.select(*LOCATION_KEY, *[F.col("_n_" + c).alias(c) for c in value_cols]), now, actor)
-    again = again.withColumn("cdw_upd_dt", ntz_literal(now)).withColumn("cdw_upd_usr", F.lit(actor))
-    loose = stamp_insert(rows.filter(~keys_present(LOCATION_KEY)), now, actor).select(*LOCATION_FACT_COLUMNS)
-    return (kept.unionByName(once).unionByName(again.select(*LOCATION_FACT_COLUMNS)).unionByName(loose))
-
-
-def first_ambiguous_file(fact: DataFrame, extract: DataFrame) -> str | None:
-    """The first file, in name order, with a repeated key that the fact or an earlier file has too."""
-    keyed = location_rows_to_fact(extract, keep_file=True).filter(keys_present(LOCATION_KEY))
-    per_file = keyed.groupBy(*LOCATION_KEY, "dl_file_name").agg(F.count(F.lit(1)).alias("_c"))
-    repeats = F.when(F.col("_c") > 1, F.col("dl_file_name"))
-    # The key's first file only repeats it against the fact; the next one that repeats it comes after a file.
-    keys = per_file.groupBy(*LOCATION_KEY).agg(F.min("dl_file_name").alias("_first"), F.min(repeats).alias("_repeat"),
-                                               F.sort_array(F.collect_set(repeats)).alias("_repeats"))
-    keys = keys.filter(F.col("_repeat").isNotNull())
-    later = keys.select(F.when(F.col("_repeat") > F.col("_first"), F.col("_repeat"))
-                        .otherwise(F.get("_repeats", F.lit(1))).alias("file"))
-    held = keys.join(fact.select(*LOCATION_KEY), LOCATION_KEY, "left_semi").select(F.col("_repeat").alias("file"))
-    return later.unionByName(held).agg(F.min("file")).first()[0]
-
-
 def apply_newer_location_changes(fact: DataFrame, extract: DataFrame, now: dt.datetime,
                                  actor: str = config.LOAD_ACTOR) -> DataFrame:
     """Upsert the newest change per key from all files; a fact row changes only for a strictly later time."""
@@ -184,10 +84,8 @@ def apply_newer_location_changes(fact: DataFrame, extract: DataFrame, now: dt.da
                             ["last_maintenance_datetime", "dl_file_name", "dl_ins_dt"])
     source = newest.unionByName(rows.filter(~keys_present(LOCATION_KEY))).select(*LOCATION_FACT_COLUMNS)
 
-    def newer(t: str, s: str):
-        return F.col(s + "last_maintenance_datetime") > F.col(t + "last_maintenance_datetime")
-
-    return merge_upsert(fact.select(*LOCATION_FACT_COLUMNS), source, LOCATION_KEY, now, actor, condition=newer)
+    return merge_upsert(fact.select(*LOCATION_FACT_COLUMNS), source, LOCATION_KEY, now, actor,
+                        condition="sent.last_maintenance_datetime > held.last_maintenance_datetime")
 
 
 def insert_new_locations(fact: DataFrame, extract: DataFrame) -> DataFrame:
@@ -211,85 +109,82 @@ def current_pallet_location(history: DataFrame) -> DataFrame:
     return latest_per_key(history.select(*cols), PALLET_KEY, ["last_matinenance_date", "last_maintenance_time", "rrn"])
 
 
-# Versioned fact tables --------------------------------------------------------------------
-
-class VersionedFact:
-    """A fact table stored as numbered versions plus a log of the files applied.
-
-    Each call writes the new fact to a new version folder before logging the file, so the fact
-    being read is never overwritten, a failed call leaves the previous version current, and a
-    rerun skips files already logged.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":  # any other error must not look like an empty store
-                return None
-            raise
+# Stored facts -----------------------------------------------------------------------------
 
-    def applied(self) -> list[tuple[int, str]]:
-        """(version, file) pairs applied so far, a small list of metadata."""
-        log = self._log()
-        return [] if log is None else sorted((r["version"], r["file"]) for r in log.collect())
+class HourlyLoad(NamedTuple):
+    """What tells one hourly load from the other."""
 
-    def version(self) -> int:
-        done = self.applied()
-        return done[-1][0] if done else 0
+    fields: dict[str, str]
+    clean: Callable[[DataFrame], DataFrame]
+    to_fact: Callable[[DataFrame, bool], DataFrame]
+    columns: list[str]
+    key: list[str]
 
-    def current(self) -> DataFrame:
-        return self.read(self.version())
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{version:06d}")
+ORDERS = HourlyLoad(ORDER_FIELDS, clean_order_rows, order_rows_to_fact, ORDER_FACT_COLUMNS, ORDER_KEY)
+LOCATIONS = HourlyLoad(LOCATION_FIELDS, lambda rows: rows, location_rows_to_fact, LOCATION_FACT_COLUMNS, LOCATION_KEY)
 
-    def initialise(self, fact: DataFrame) -> None:
-        if not self.applied():
-            fact.write.mode("overwrite").parquet(f"{self.root}/v000000")
-            self._record(0, "")
 
-    def _record(self, version: int, file: str) -> None:
-        entry = self.spark.createDataFrame([(version, file)], "version int, file string")
-        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log/entry={version:06d}")
+def open_store(spark: SparkSession, load: HourlyLoad, root: str, start: DataFrame | None = None, parts: int = 32) -> FactStore:
+    """The stored fact under ``root``; a new one takes the rows of ``start``, or none."""
+    nothing = spark.createDataFrame([], ", ".join(f"{field} {kind}" for field, kind in (
+        load.fields | {"sourcedbms": "string", "rrn": "bigint", "dl_ins_dt": "timestamp_ntz", "dl_ins_usr": "string"}).items()))
+    shape = load.to_fact(nothing, False).select(*load.columns, *[F.lit(None).cast(t).alias(c) for c, t in HISTORY.items()])
+    store = FactStore(spark, root, StructType([field for field in shape.schema]), load.key, parts)
+    if start is not None and not store.exists():
+        store.replace(start.select(*load.columns, *[F.lit(None).cast(t).alias(c) for c, t in HISTORY.items()]))
+    return store
 
-    def commit(self, new_fact: DataFrame, file: str, version: int | None = None) -> int:
-        """Write ``new_fact`` as the next version (or the given one) and log ``file`` as applied."""
-        version = self.version() + 1 if version is None else version
-        if "plant_id" in new_fact.columns and "customer_id" in new_fact.columns:
-            new_fact = new_fact.sortWithinPartitions("plant_id", "customer_id")
-        new_fact.write.mode("overwrite").parquet(f"{self.root}/v{version:06d}")
-        self._record(version, file)
-        return version
 
+def load_files(load: HourlyLoad, store: FactStore, extract: DataFrame, now: dt.datetime, files: Sequence[str] | None = None,
+               actor: str = config.LOAD_ACTOR) -> DataFrame:
+    """Apply the named files (or all of ``extract``) that the stored fact has not seen yet, and return the fact.
 
-def run_file_loads(store: VersionedFact, files: list[str], apply_one) -> DataFrame:
-    """Apply ``files`` in name order through ``apply_one(fact, file)``, skipping files already applied."""
-    done = {f for _, f in store.applied()}
-    for file in sorted(files):
-        if file in done:
-            continue
-        store.commit(apply_one(store.current(), file), file)
-    return store.current()
+    The outcome is that of applying every file in name order, whatever order they arrive in. A
+    file with two rows for one fact row stops the load with an error that names it; the files before it are
+    applied, and the next call goes on there.
+    """
+    if files is None:
+        files = [r[0] for r in extract.select("dl_file_name").distinct().collect()]  # one short name per hour
+    pending = sorted(set(files) - set(store.applied()))
+    if pending:
+        _apply(load, store, extract, now, pending, actor)
+    return store.read().select(*load.columns)
+
+
+def _apply(load: HourlyLoad, store: FactStore, extract: DataFrame, now: dt.datetime, files: list[str], actor: str) -> None:
+    staged = truncate_and_load(staged_files(extract, load.fields, files), f"{store.root}/staging")
+    rows = load.to_fact(load.clean(staged), True)
+    parts = store.touched(rows)
+    changes = changes_by_key(rows, load.key, "dl_file_name")
+    try:
+        store.replace(merge_changes(store.read(parts), changes, load.key, now, actor), parts, files)
+    except PySparkException as error:
+        if AMBIGUOUS not in str(error):
+            raise
+        if len(files) == 1:
+            raise ValueError(f"{AMBIGUOUS}: {files[0]}") from error
+        half = len(files) // 2  # find the file by halves, keeping all before it
+        _apply(load, store, extract, now, files[:half], actor)
+        _apply(load, store, extract, now, files[half:], actor)
 
 
 # Table-level entry points -----------------------------------------------------------------
 
 def stage_order_extract_from_tables(spark: SparkSession, base: str, file: str = config.DEFAULT_ORDER_FILE,
-                                    now_pacific: dt.datetime = config.DEFAULT_NOW_PACIFIC) -> DataFrame:
-    """Stage one order-history file into a staging table (replaced on each call) and return it."""
-    staged = stage_order_extract(tb.read_table(spark, base, tb.ORDER_EXTRACT), file, now_pacific)
-    return truncate_and_load(staged, f"{new_work_dir(spark, 'order-staging')}/stage")
+                                    now_pacific: dt.datetime = config.DEFAULT_NOW_PACIFIC,
+                                    target: str | None = None) -> DataFrame:
+    """Stage one order-history file, replacing the rows of the staging table at ``target`` (a new one by default)."""
+    staged = stage_order_extract(read_extract(spark, base, tb.ORDER_EXTRACT, ORDER_FIELDS), file, now_pacific)
+    return truncate_and_load(staged, target or new_work_dir(spark, "order-staging"))
 
 
 def stage_location_extract_from_tables(spark: SparkSession, base: str, file: str = config.DEFAULT_LOCATION_FILE,
-                                       now_pacific: dt.datetime = config.DEFAULT_NOW_PACIFIC) -> DataFrame:
-    staged = stage_location_extract(tb.read_table(spark, base, tb.LOCATION_EXTRACT), file, now_pacific)
-    return truncate_and_load(staged, f"{new_work_dir(spark, 'location-staging')}/stage")
+                                       now_pacific: dt.datetime = config.DEFAULT_NOW_PACIFIC,
+                                       target: str | None = None) -> DataFrame:
+    """Stage one location-history file, replacing the rows of the staging table at ``target`` (a new one by default)."""
+    staged = stage_location_extract(read_extract(spark, base, tb.LOCATION_EXTRACT, LOCATION_FIELDS), file, now_pacific)
+    return truncate_and_load(staged, target or new_work_dir(spark, "location-staging"))
 
 
 def rejected_order_extract_rows_from_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -301,39 +196,26 @@ def packed_date_decode_failures_from_tables(spark: SparkSession, base: str) -> D
                                        tb.read_table(spark, base, tb.LOCATION_EXTRACT))
 
 
-def load_order_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
-    """Load every order-history file from an empty fact; the fact is written and returned."""
-    fact = order_history_catch_up(tb.read_table(spark, base, tb.ORDER_EXTRACT), now)
-    return truncate_and_load(fact, f"{new_work_dir(spark, 'order-history')}/fact", sort_by=ORDER_SORT)
+def load_order_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW, file: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """The hourly order-history call: apply ``file`` to the fact stored under ``root`` and return the fact.
+
+    Without ``file``, all files not applied yet are; without ``root``, a new empty fact is started.
+    """
+    store = open_store(spark, ORDERS, root or new_work_dir(spark, "order-history"))
+    return load_files(ORDERS, store, read_extract(spark, base, tb.ORDER_EXTRACT, ORDER_FIELDS), now, file and [file])
 
 
 def order_history_load_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return order_history_load_counts(tb.read_table(spark, base, tb.ORDER_EXTRACT))
 
 
-def load_location_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW,
+def load_location_history(spark: SparkSession, base: str, now: dt.datetime = config.DEFAULT_NOW, file: str | None = None,
                           root: str | None = None) -> DataFrame:
-    """Apply every location-history file not applied yet to the loaded fact; the new fact is stored and returned.
-
-    A file that holds a key twice which the fact already has stops the load with an error. ``root``
-    then keeps the fact with all files before that one, and the next call goes on from there.
-    """
-    store = VersionedFact(spark, root or new_work_dir(spark, "location-history"))
-    extract = tb.read_table(spark, base, tb.LOCATION_EXTRACT)
-    applied = store.applied()
-    if applied:
-        fact = store.current()
-        extract = extract.filter(F.col("dl_file_name") > applied[-1][1])
-    else:
-        fact = tb.read_table(spark, base, tb.LOCATION_HISTORY)
-    stop = first_ambiguous_file(fact, extract)
-    ready = extract if stop is None else extract.filter(F.col("dl_file_name") < stop)
-    last = ready.agg(F.max("dl_file_name")).first()[0]
-    if last is not None or not applied:
-        store.commit(location_history_catch_up(fact, ready, now), last or "")
-    if stop is not None:
-        raise ValueError(f"{AMBIGUOUS}: {stop}")
-    return store.current()
+    """The hourly location-history call, like :func:`load_order_history`; a new store starts from the loaded fact."""
+    store = open_store(spark, LOCATIONS, root or new_work_dir(spark, "location-history"),
+                       start=tb.read_table(spark, base, tb.LOCATION_HISTORY))
+    return load_files(LOCATIONS, store, read_extract(spark, base, tb.LOCATION_EXTRACT, LOCATION_FIELDS), now, file and [file])
 
 
 # Columns shown by the location calls' summaries of the new fact.

@@ -2,6 +2,7 @@
 
 from palletwise.plans import costing_sql as C
 from palletwise.plans import loads_sql as L
+from palletwise.plans import repairs_sql as P
 from palletwise.plans import reports_sql as R
 
 
@@ -43,7 +44,7 @@ def statements() -> dict[str, str]:
         "ledger_long": R.LEDGER_LONG_SQL,
         "expense_by_month": R.EXPENSE_BY_MONTH_SQL,
         "ledger_unpaired_months": R.LEDGER_UNPAIRED_MONTHS_SQL,
-                    "stage_order_extract": L.STAGE_ORDER_EXTRACT_SQL,
+        "stage_order_extract": L.STAGE_ORDER_EXTRACT_SQL,
         "stage_location_extract": L.STAGE_LOCATION_EXTRACT_SQL,
         "rejected_order_extract_rows": L.REJECTED_ORDER_EXTRACT_ROWS_SQL,
         "packed_date_decode_failures": L.PACKED_DATE_DECODE_FAILURES_SQL,
@@ -55,5 +56,7 @@ def statements() -> dict[str, str]:
         "apply_newer_location_changes": L.APPLY_NEWER_LOCATION_CHANGES_SQL,
         "insert_new_locations": L.INSERT_NEW_LOCATIONS_SQL,
         "current_pallet_location": L.CURRENT_PALLET_LOCATION_SQL,
+        "nightly_stock_repair": P.NIGHTLY_STOCK_REPAIR_SQL,
+        "expiring_pallets": P.EXPIRING_PALLETS_SQL,
         "quarantine_missing_location_history": L.QUARANTINE_MISSING_LOCATION_HISTORY_SQL,
     }

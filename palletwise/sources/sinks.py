@@ -7,6 +7,9 @@ the files its own plan reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from palletwise.session import new_work_dir
 
 
 def truncate_and_load(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
@@ -22,13 +25,17 @@ def truncate_and_load(df: DataFrame, path: str, sort_by: list[str] | None = None
 
 
 def replace_period(df: DataFrame, path: str, year: int, month: int) -> None:
-    """Replace one ``year``/``month`` partition of the table at ``path`` with ``df``.
+    """Replace one ``year``/``month`` partition of the table at ``path`` with ``df``; other months stay as they are.
 
-    The partition directory itself is overwritten, so an empty result clears the month and the
-    other months stay as they are.
+    ``df`` is computed and written aside first. The month is then swapped in by moving finished files, so a run that
+    fails leaves the old rows readable. An empty result clears the month.
     """
-    rows = df.drop("year", "month") if "year" in df.columns else df
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}/month={month}")
+    rows = truncate_and_load(df.drop("year", "month"), new_work_dir(df.sparkSession, "period"))
+    if rows.isEmpty():
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={year}/month={month}")
+        return
+    (rows.withColumn("year", F.lit(year)).withColumn("month", F.lit(month)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
 
 
 def store_period(df: DataFrame, path: str, year: int, month: int) -> DataFrame:

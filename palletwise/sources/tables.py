@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Table names of the warehouse data set.
 TASKS = "fact_task_history"
@@ -17,6 +19,10 @@ LOCATION_EXTRACT = "hsloca_extract"
 ORDER_EXTRACT = "hsdetl_extract"
 LEDGER = "lawson_fact_expense"
 IMAGE_ANALYSIS = "sv_fact_image_analysis_task"
+CURRENT_LOCATIONS = "fact_location"
+CURRENT_LOCATION_SNAPSHOT = "locate_extract"
+INVENTORY = "fact_inventory_details"
+INVENTORY_SNAPSHOT = "indetl_extract"
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,6 +34,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # any other error must not look like an empty table
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class Warehouse:
     """The named tables under one base folder, read lazily."""
 

@@ -1,57 +1,32 @@
 """The hourly loads run continuously: each extract file landing in a folder is applied once.
 
-Files are read with Structured Streaming, one file per micro-batch, oldest first. Each batch
-upserts its file into the fact held by a :class:`VersionedFact`: batch ``n`` reads version
-``n`` and writes version ``n + 1``. Spark's checkpoint records which batches committed, so after
-a stop the stream resumes at the first file not applied; a batch replayed after a crash
-rewrites the same version from the same inputs, so no file is applied twice.
+Files are read with Structured Streaming, one per micro-batch, and merged into a :class:`FactStore`. Its log
+names the files applied, so a batch that Spark repeats after a crash changes nothing. The order in
+which files land does not matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from palletwise import config
-from palletwise.plans.loads import VersionedFact, apply_location_file, apply_order_file
+from palletwise.plans.loads import HourlyLoad, load_files
+from palletwise.sources.store import FactStore
 
 
-def _file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
-
-
-def run_file_stream(spark: SparkSession, landing: str, schema: StructType, store: VersionedFact, checkpoint: str,
-                    apply_one: Callable[[DataFrame, DataFrame, str], DataFrame], until_done: bool = True) -> StreamingQuery:
-    """Start (or resume) the stream; with ``until_done`` process what has landed and stop."""
+def load_stream(spark: SparkSession, load: HourlyLoad, landing: str, schema: StructType, store: FactStore, checkpoint: str,
+                now: dt.datetime = config.DEFAULT_NOW, until_done: bool = True) -> StreamingQuery:
+    """Start (or resume) ``load`` over files landing in ``landing``; with ``until_done`` stop after those there.
 
+    A file with two rows for one fact row stops the stream unapplied.
+    """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(r[0] for r in batch.select("dl_file_name").distinct().collect())
-        fact = store.read(batch_id)
-        for file in files:
-            fact = apply_one(fact, batch, file)
-        store.commit(fact, ",".join(files), version=batch_id + 1)
-
-    writer = (_file_stream(spark, landing, schema, 1).writeStream.foreachBatch(apply_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def order_history_stream(spark: SparkSession, landing: str, schema: StructType, store: VersionedFact, checkpoint: str,
-                         now: dt.datetime = config.DEFAULT_NOW, until_done: bool = True) -> StreamingQuery:
-    """The order-history load over files landing in ``landing``; the store must be initialised."""
-    return run_file_stream(spark, landing, schema, store, checkpoint,
-                           lambda fact, rows, file: apply_order_file(fact, rows, file, now), until_done)
-
-
-def location_history_stream(spark: SparkSession, landing: str, schema: StructType, store: VersionedFact,
-                            checkpoint: str, now: dt.datetime = config.DEFAULT_NOW,
-                            until_done: bool = True) -> StreamingQuery:
-    """The location-history load over landing files; an ambiguous file stops the stream unapplied."""
-    return run_file_stream(spark, landing, schema, store, checkpoint,
-                           lambda fact, rows, file: apply_location_file(fact, rows, file, now), until_done)
+        load_files(load, store, batch, now)
+
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("latestFirst", "false").parquet(landing)
+    writer = files.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 minute")).start()

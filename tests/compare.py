@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["fact_task_history", "fact_task_history_details", "dim_location_master", "dim_product_master",
           "dim_customer_profile", "dim_rf_user", "hr_dim_wages", "fact_location_history", "hsloca_extract",
-          "hsdetl_extract", "lawson_fact_expense", "sv_fact_image_analysis_task"]
+          "hsdetl_extract", "lawson_fact_expense", "sv_fact_image_analysis_task", "fact_location", "locate_extract",
+          "fact_inventory_details", "indetl_extract"]
 
 
 def data_dir(scale: str) -> str:

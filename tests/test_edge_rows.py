@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import StructType
 
 from palletwise.operators.joins import contained_pairs
-from palletwise.plans import loads, repairs
+from palletwise.plans import repairs
 from palletwise.plans.ewm import KEY, ewm_hour_shares
 from palletwise.plans.reports import approx_pallet_activity_counts
+from palletwise.sources.store import FactStore
 
 
 def test_both_ends_must_lie_inside(spark):
@@ -20,12 +22,12 @@ def test_both_ends_must_lie_inside(spark):
 
 
 def test_an_unreadable_log_is_not_an_empty_store(spark, tmp_path):
-    store = loads.VersionedFact(spark, str(tmp_path / "fact"))
-    assert store.applied() == []
+    store = lambda: FactStore(spark, str(tmp_path / "fact"), StructType(), ["k"])
+    assert store().applied() == []
     (tmp_path / "fact" / "log").mkdir(parents=True)
     (tmp_path / "fact" / "log" / "part-0.parquet").write_bytes(b"no parquet")
     with pytest.raises(Exception):
-        store.applied()
+        store().applied()
 
 
 def test_small_groups_are_counted_exactly(spark):
@@ -53,5 +55,5 @@ def test_repair_keeps_snapshot_rows_with_a_null_key(spark):
     fact = spark.createDataFrame([row(1, 1, 1)], schema)
     snapshot = spark.createDataFrame([row(1, 1, 2), row(2, None, 3), row(2, None, 4)], schema)
     _, repaired = repairs.reconcile(fact, snapshot, repairs.empty_quarantine(fact), ["a", "b"], "last_matinenance_date", 241231, 241231,
-                                    now.date(), now, "latest", None, order=["last_matinenance_date"])
+                                    now, "latest", None, order=["last_matinenance_date"])
     assert sorted((r.a, r.b or 0, r.last_matinenance_date) for r in repaired.collect()) == [(1, 1, 241202), (2, 0, 241204)]

@@ -1,6 +1,8 @@
-"""The one-pass catch-up loads equal a literal file-by-file replay; the per-file call equals one replay step."""
+"""The hourly loads equal a literal file-by-file replay, in whatever order and grouping files arrive."""
 
 import datetime as dt
+import glob
+import random
 from collections import Counter
 
 import pytest
@@ -9,83 +11,149 @@ from pyspark.sql import functions as F
 import brute_force
 from compare import data_dir
 from palletwise.plans import loads
+from palletwise.plans.loads import LOCATIONS, ORDERS
 from palletwise.sources import tables as tb
+from palletwise.sources.extracts import LOCATION_FIELDS, ORDER_FIELDS, read_extract, staged_files
 
 NOW = dt.datetime(2025, 1, 1, 6, 0, 0)
+STAMPS = ["last_maintenance_datetime", "dl_ins_dt", "cdw_ins_dt", "cdw_upd_dt"]
 
 
 def _records(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_order_catch_up_equals_replay(spark, scale):
-    extract = tb.read_table(spark, data_dir(scale), tb.ORDER_EXTRACT)
-    expected = brute_force.replay_order_history(_records(extract), NOW)
-    got = loads.order_history_catch_up(extract, NOW)
-    cols = ["sourcedbms", "plant_id", "customer_id", "ticket_id", "lot_id", "lot_extended_id", "ship_date", "rrn",
-            "quantity", "last_maintenance_datetime", "dl_ins_dt", "cdw_ins_dt", "cdw_upd_dt"]
-    got_rows = Counter(tuple(r) for r in got.select(*cols).collect())
-    exp_rows = Counter(f["_key"] + (f["quantity"], f["last_maintenance_datetime"], f["dl_ins_dt"], f["cdw_ins_dt"],
-                                    f["cdw_upd_dt"]) for f in expected)
-    assert got_rows == exp_rows
-    assert len(expected) > 0 and any(f["cdw_upd_dt"] for f in expected)
+def _rows(fact, load, values):
+    return Counter(map(tuple, fact.select(*load.key, *values).collect()))
+
+
+def _replayed(fact, values):
+    return Counter(f["_key"] + tuple(f[v] for v in values) for f in fact)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_location_catch_up_equals_replay(spark, scale):
-    base = data_dir(scale)
+def test_order_load_equals_replay(spark, scale):
+    expected = brute_force.replay_order_history(_records(tb.read_table(spark, data_dir(scale), tb.ORDER_EXTRACT)), NOW)
+    assert any(f["cdw_upd_dt"] for f in expected)
+    assert _rows(loads.load_order_history(spark, data_dir(scale), NOW), ORDERS, ["quantity", *STAMPS]) == _replayed(expected, ["quantity", *STAMPS])
+
+
+VALUES = ["location_quantity", "qualifier", "status_flag", *STAMPS]
+
+
+def test_location_load_equals_replay(spark):
+    base = data_dir("sf0.001")
     fact, extract = tb.read_table(spark, base, tb.LOCATION_HISTORY), tb.read_table(spark, base, tb.LOCATION_EXTRACT)
-    try:
-        expected = brute_force.replay_location_history(_records(fact), _records(extract), NOW)
-    except ValueError:
-        with pytest.raises(Exception, match="ambiguous"):
-            loads.location_history_catch_up(fact, extract, NOW).collect()
-        return
-    got = loads.location_history_catch_up(fact, extract, NOW)
-    cols = loads.LOCATION_KEY + ["location_quantity", "qualifier", "status_flag", "last_maintenance_datetime",
-                                 "dl_ins_dt", "cdw_ins_dt", "cdw_upd_dt"]
-    got_rows = Counter(tuple(r) for r in got.select(*cols).collect())
-    exp_rows = Counter(f["_key"] + (f["location_quantity"], f["qualifier"], f["status_flag"], f["last_maintenance_datetime"],
-                                    f["dl_ins_dt"], f["cdw_ins_dt"], f["cdw_upd_dt"]) for f in expected)
-    assert got_rows == exp_rows
+    expected = brute_force.replay_location_history(_records(fact), _records(extract), NOW)
+    assert _rows(loads.load_location_history(spark, base, NOW), LOCATIONS, VALUES) == _replayed(expected, VALUES)
 
 
 def test_location_load_keeps_files_before_an_ambiguous_one_and_resumes(spark, tmp_path):
-    base = data_dir("odd")
+    base, root = data_dir("odd"), f"{tmp_path}/store"
     fact, extract = tb.read_table(spark, base, tb.LOCATION_HISTORY), tb.read_table(spark, base, tb.LOCATION_EXTRACT)
     records, before = _records(extract), None
     files = sorted({r["dl_file_name"] for r in records})
     for k in range(len(files) + 1):
         try:
-            brute_force.replay_location_history(_records(fact), [r for r in records if r["dl_file_name"] in files[:k]], NOW)
+            expected = brute_force.replay_location_history(_records(fact), [r for r in records if r["dl_file_name"] in files[:k]], NOW)
         except ValueError:
             before = files[:k - 1]
             break
     assert before is not None
     with pytest.raises(ValueError, match=files[len(before)]):
-        loads.load_location_history(spark, base, NOW, root=f"{tmp_path}/store")
-    expected = loads.location_history_catch_up(fact, extract.filter(F.col("dl_file_name").isin(before)), NOW)
-    kept = loads.VersionedFact(spark, f"{tmp_path}/store").current()
-    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, expected.collect()))
+        loads.load_location_history(spark, base, NOW, root=root)
+    store = loads.open_store(spark, LOCATIONS, root)
+    assert store.applied() == before and _rows(store.read(), LOCATIONS, VALUES) == _replayed(expected, VALUES)
 
     # the same tables with each key once per file, as a corrected extract would have it
     right = extract.dropDuplicates(["dl_file_name", "hlpnt", "hlcus", "hllot", "hlltx", "hlloc", "hllic"])
     right.write.parquet(f"{tmp_path}/tables/{tb.LOCATION_EXTRACT}.parquet")
-    right = tb.read_table(spark, f"{tmp_path}/tables", tb.LOCATION_EXTRACT)
-    done = loads.load_location_history(spark, f"{tmp_path}/tables", NOW, root=f"{tmp_path}/store")
-    rest = right.filter(~F.col("dl_file_name").isin(before))
-    assert Counter(map(tuple, done.collect())) == Counter(
-        map(tuple, loads.location_history_catch_up(kept, rest, NOW).collect()))
-
-
-def test_single_file_call_matches_catch_up_of_that_file(spark):
+    fact.write.parquet(f"{tmp_path}/tables/{tb.LOCATION_HISTORY}.parquet")
+    done = loads.load_location_history(spark, f"{tmp_path}/tables", NOW, root=root)
+    kept = [r for r in _records(extract) if r["dl_file_name"] in before]
+    rest = [r for r in _records(tb.read_table(spark, f"{tmp_path}/tables", tb.LOCATION_EXTRACT)) if r["dl_file_name"] not in before]
+    assert _rows(done, LOCATIONS, VALUES) == _replayed(brute_force.replay_location_history(_records(fact), kept + rest, NOW), VALUES)
+
+
+# Made-up location records: file, key, quantity. The fact holds "held" twice and an empty customer.
+HELD = ["held", "held", None]
+ARRIVALS = [("f1", "new", 1), ("f1", "twice", 2), ("f1", "twice", 3), ("f2", "held", 4), ("f2", None, 5), ("f3", "new", 6), ("f3", "once", 7),
+            ("f4", "held", 8), ("f4", "twice", 9), ("f5", "new", 10), ("f5", None, 11), ("f6", "alone", 12), ("f6", "alone", 13)]
+
+
+def _location_tables(spark, arrivals=ARRIVALS):
+    fields = {"sourcedbms": "S", "hlpnt": 1, "hllot": "L", "hlltx": "X", "hllic": "P", "rrn": 7, "hlcus": 2}
+    record = lambda file, key, quantity: dict(fields, hlloc=key or "-", hlqty=quantity, dl_file_name=file, hlmdte=241230, hltime=quantity or 0,
+                                              hlcus=2 if key else None)
+    kinds = LOCATION_FIELDS | {"sourcedbms": "string", "rrn": "bigint", "dl_ins_dt": "timestamp_ntz", "dl_ins_usr": "string", "dl_file_name": "string"}
+    frame = lambda records: spark.createDataFrame([tuple(r.get(k) for k in kinds) for r in records], ", ".join(map(" ".join, kinds.items())))
+    fact = loads.location_rows_to_fact(frame([record("", key, 0) for key in HELD])).select(*LOCATIONS.columns)
+    return fact, frame([record(*a) for a in arrivals])
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_late_files_give_the_fact_of_the_name_order(spark, tmp_path, seed):
+    fact, extract = _location_tables(spark)
+    expected = _replayed(brute_force.replay_location_history(_records(fact), _records(extract), NOW), VALUES)
+    order = sorted({a[0] for a in ARRIVALS})
+    random.Random(seed).shuffle(order)
+    store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact, parts=4)
+    for calls in ([order[0]], order[1:3], order[:4], None):  # a single file, several at once, some again, all the rest
+        got = loads.load_files(LOCATIONS, store, extract, NOW, calls)
+    assert _rows(got, LOCATIONS, VALUES) == expected, order
+    assert sorted(store.applied()) == sorted(order)
+
+
+def test_a_late_file_that_makes_a_later_one_ambiguous_is_refused(spark, tmp_path):
+    fact, extract = _location_tables(spark, [("f1", "a", 1), ("f2", "a", 2), ("f2", "a", 3)])
+    store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact)
+    before = _rows(loads.load_files(LOCATIONS, store, extract, NOW, ["f2"]), LOCATIONS, VALUES)
+    with pytest.raises(ValueError, match="ambiguous merge: f1"):
+        loads.load_files(LOCATIONS, store, extract, NOW)
+    assert store.applied() == ["f2"] and _rows(store.read(), LOCATIONS, VALUES) == before
+
+
+def test_a_file_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    extract = tb.read_table(spark, data_dir("sf0.001"), tb.ORDER_EXTRACT)
+    store = loads.open_store(spark, ORDERS, str(tmp_path), parts=64)
+    files = sorted(r[0] for r in extract.select("dl_file_name").distinct().collect())
+    loads.load_files(ORDERS, store, extract, NOW, files[:-1])
+    before = set(store.folders())
+    contents = {path: open(path, "rb").read() for folder in before for path in glob.glob(f"{folder}/*.parquet")}
+    loads.load_files(ORDERS, store, extract, NOW, files[-1:])
+    changed = store.touched(loads.order_rows_to_fact(loads.clean_order_rows(extract.filter(F.col("dl_file_name") == files[-1]))))
+    assert 0 < len(changed) < 64 and len(before - set(store.folders())) <= len(changed)
+    kept = before & set(store.folders())
+    assert kept and all(open(path, "rb").read() == data for path, data in contents.items() if path.rsplit("/", 1)[0] in kept)
+
+
+def test_a_missing_field_reads_as_null(spark, tmp_path):
+    extract = tb.read_table(spark, data_dir("sf0.001"), tb.ORDER_EXTRACT)
+    file = extract.first().dl_file_name
+    extract.drop("hsflg", "hsqty").write.parquet(f"{tmp_path}/{tb.ORDER_EXTRACT}.parquet")
+    staged = loads.stage_order_extract_from_tables(spark, str(tmp_path), file, NOW, target=f"{tmp_path}/staging")
+    assert staged.where("hsflg is null and hsqty is null and hspnt is not null").count() == extract.where(F.col("dl_file_name") == file).count()
+    again = loads.stage_order_extract_from_tables(spark, str(tmp_path), "no such file", NOW, target=f"{tmp_path}/staging")
+    assert again.count() == 0 and spark.read.parquet(f"{tmp_path}/staging").count() == 0
+    assert staged_files(extract.drop("hsflg"), ORDER_FIELDS, [file]).dtypes == staged_files(
+        read_extract(spark, str(tmp_path), tb.ORDER_EXTRACT, ORDER_FIELDS), ORDER_FIELDS, [file]).dtypes
+
+
+def test_single_file_call_matches_the_stored_load_of_that_file(spark, tmp_path):
     base = data_dir("sf0.001")
     fact, extract = tb.read_table(spark, base, tb.LOCATION_HISTORY), tb.read_table(spark, base, tb.LOCATION_EXTRACT)
     file = sorted(r[0] for r in extract.select("dl_file_name").distinct().collect())[5]
     one = loads.apply_location_file(fact, extract, file, NOW)
-    catch_up = loads.location_history_catch_up(fact, extract.filter(F.col("dl_file_name") == file), NOW)
-    assert Counter(map(tuple, one.collect())) == Counter(map(tuple, catch_up.select(*one.columns).collect()))
+    stored = loads.load_location_history(spark, base, NOW, file=file, root=str(tmp_path))
+    assert Counter(map(tuple, one.collect())) == Counter(map(tuple, stored.select(*one.columns).collect()))
+
+
+def test_an_upsert_reads_each_table_once(spark, tmp_path):
+    fact, extract = _location_tables(spark)
+    fact.write.parquet(f"{tmp_path}/fact")
+    merged = loads.apply_location_file(spark.read.parquet(f"{tmp_path}/fact"), extract, "f2", NOW)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and plan.count("Join") == 1
 
 
 def test_ambiguous_file_fails(spark):
@@ -99,18 +167,3 @@ def test_ambiguous_file_fails(spark):
                                       extract.limit(1), "f1", NOW)
     with pytest.raises(Exception, match="ambiguous"):
         loads.apply_location_file(first, extract, "f1", NOW).collect()
-
-
-def test_versioned_fact_resumes(spark, tmp_path):
-    base = data_dir("sf0.001")
-    extract = tb.read_table(spark, base, tb.ORDER_EXTRACT)
-    files = sorted(r[0] for r in extract.select("dl_file_name").distinct().collect())[:3]
-    store = loads.VersionedFact(spark, str(tmp_path / "orders"))
-    empty = loads.order_history_catch_up(extract.limit(0), NOW)
-    store.initialise(empty)
-    loads.run_file_loads(store, files[:2], lambda fact, f: loads.apply_order_file(fact, extract, f, NOW))
-    assert [f for _, f in store.applied()] == ["", *files[:2]]
-    final = loads.run_file_loads(store, files, lambda fact, f: loads.apply_order_file(fact, extract, f, NOW))
-    assert [f for _, f in store.applied()] == ["", *files]
-    expected = loads.order_history_catch_up(extract.filter(F.col("dl_file_name").isin(*files)), NOW)
-    assert Counter(map(tuple, final.collect())) == Counter(map(tuple, expected.select(*final.columns).collect()))

@@ -50,6 +50,8 @@ JOBS = {
     "apply_newer_location_changes": loads.apply_newer_location_changes_from_tables,
     "insert_new_locations": loads.insert_new_locations_from_tables,
     "current_pallet_location": loads.current_pallet_location_from_tables,
+    "nightly_stock_repair": repairs.nightly_stock_repair,
+    "expiring_pallets": repairs.expiring_pallets_from_tables,
     "quarantine_missing_location_history": repairs.quarantine_missing_location_history,
 }
 

@@ -2,7 +2,11 @@
 
 import decimal
 
-from palletwise.sources.sinks import add_column, create_table_as, create_typed_table, create_view, truncate_and_load
+import pytest
+from pyspark.sql import functions as F
+
+from palletwise.sources.sinks import (add_column, create_table_as, create_typed_table, create_view, read_period, replace_period,
+                                      truncate_and_load)
 
 
 def test_typed_table_gains_a_nullable_column(spark, tmp_path):
@@ -26,3 +30,13 @@ def test_views_and_snapshots_replace_their_rows(spark, tmp_path):
     path = str(tmp_path / "snap")
     create_table_as(first, path)
     assert truncate_and_load(first.filter("v = 1"), path).count() == 1
+
+
+def test_a_failed_write_keeps_the_old_month(spark, tmp_path):
+    path = str(tmp_path / "hours")
+    rows = spark.createDataFrame([(1, 2024, 2), (2, 2024, 2)], "v long, year int, month int")
+    replace_period(rows, path, 2024, 2)
+    broken = rows.withColumn("v", F.when(F.col("v") < 2, F.col("v")).otherwise(F.raise_error(F.lit("made up to fail")).cast("long")))
+    with pytest.raises(Exception, match="made up to fail"):
+        replace_period(broken, path, 2024, 2)
+    assert sorted(r.v for r in read_period(spark, path, 2024, 2).collect()) == [1, 2]
