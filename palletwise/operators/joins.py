@@ -47,19 +47,6 @@ def without_either_end(tasks: DataFrame, locations: DataFrame, plant: str = "pla
     return out
 
 
-def either_end_left(tasks: DataFrame, locations: DataFrame, plant: str = "plant_id",
-                    ends: tuple[str, str] = ("to_location", "from_location"),
-                    location: str = "location") -> DataFrame:
-    """Left form of :func:`either_end_pairs`: tasks matching no location row stay, once, with NULLs.
-
-    An explode followed by a left join would keep an unmatched end beside a matched one, so the
-    unmatched tasks are found with two anti joins instead.
-    """
-    pairs = either_end_pairs(tasks, locations, plant, ends, location)
-    alone = without_either_end(tasks, locations, plant, ends, location)
-    return pairs.unionByName(alone, allowMissingColumns=True)
-
-
 def contained_pairs(inner: DataFrame, outer: DataFrame, keys: Sequence[str],
                     start: str = "lock_datetime", end: str = "quantity_datetime",
                     inner_prefix: str = "b_", outer_prefix: str = "c_") -> DataFrame:

@@ -11,7 +11,6 @@ from palletwise import config
 from palletwise.functions.predicates import trimmed
 from palletwise.functions.timecalc import date_literal, interval_minutes, month_abbrev, ntz_literal
 from palletwise.operators.aggregates import shares_of_classes
-from palletwise.operators.joins import either_end_left
 from palletwise.operators.reshape import union_distinct, unpivot_months
 from palletwise.sources import tables as tb
 from palletwise.sources.sinks import create_table_as, create_view
@@ -101,33 +100,48 @@ def report_window(today: dt.date):
     return year_before, ntz_literal(dt.datetime.combine(today - dt.timedelta(days=1), dt.time()))
 
 
+def with_location_rows(tasks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``location_rows``: how many location rows stand at either end of a task, 1 for a task without any.
+
+    Multiplying a measure by it equals summing it over all pairs of task and location, without building them.
+    """
+    sizes = locations.groupBy("plant_id", "location").agg(F.count(F.lit(1)).alias("_n"))
+    ends = {"to": "to_location", "from": "from_location"}
+    for end, column in ends.items():
+        tasks = tasks.join(sizes.select("plant_id", F.col("location").alias(column), F.col("_n").alias(f"_{end}")), ["plant_id", column], "left")
+    other = F.when(F.col("from_location").eqNullSafe(F.col("to_location")), 0).otherwise(F.coalesce("_from", F.lit(0)))
+    return tasks.withColumn("location_rows", F.greatest(F.coalesce("_to", F.lit(0)) + other, F.lit(1))).drop("_to", "_from")
+
+
 def pallet_activity(tasks: DataFrame, locations: DataFrame, history: DataFrame, today: dt.date,
                     plants: tuple[int, ...] | None = config.REPORT_PLANTS,
                     putaway_plants: tuple[int, ...] | None = (config.PUTAWAY_PLANT,)) -> DataFrame:
     """Daily pallets, quantity and hours per customer, user and movement over the trailing year.
 
     Two task branches (movement codes with a 0-24 h guard, and any task of an automated mover)
-    and the put-away branch from the location history; each is grouped on its own and the three
+    and the put-away branch from the location history are summed on their own; the three
     are combined as a distinct union. ``None`` for a plant list means every plant.
     """
     lo, hi = report_window(today)
     t = tasks.filter(F.col("lock_datetime").between(lo, hi) & F.coalesce(F.col("customer_id") != 0, F.lit(False)))
     if plants is not None:
         t = t.filter(F.col("plant_id").isin(*plants))
-    t = t.withColumn("_minutes", interval_minutes("lock_datetime", "quantity_datetime"))
-    moves = t.filter(F.col("qualifier_type").isin(*config.PALLET_MOVE_CODES)
-                     & F.col("_minutes").between(0, config.MAX_TASK_MINUTES))
-    automated = t.filter(F.col("user").contains(config.SYSTEM_USERS[0]))
-    locs = locations.select("plant_id", "location")
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        cols = rows.select("plant_id", "customer_id", "user", "from_location", "to_location", "qualifier_type",
-                           "license", "actual_quantity", "lock_datetime", "_minutes")
-        paired = either_end_left(cols, locs)
-        return paired.groupBy("plant_id", "customer_id", trimmed("user").alias("user"), "from_location", "to_location",
-                              "qualifier_type", F.to_date("lock_datetime").alias("task_date")).agg(
-            F.count("license").alias("pallet_count"), F.sum("actual_quantity").alias("actual_quantity"),
-            (F.sum("_minutes") / 60).cast("double").alias("total_hours_cust"))
+    minutes = interval_minutes("lock_datetime", "quantity_datetime")
+    moved = F.col("qualifier_type").isin(*config.PALLET_MOVE_CODES) & minutes.between(0, config.MAX_TASK_MINUTES)
+    branches = {"move": F.coalesce(moved, F.lit(False)), "automated": F.col("user").contains(config.SYSTEM_USERS[0])}
+    t = t.withColumns({**branches, "minutes": minutes, "task_date": F.to_date("lock_datetime"), "user": trimmed("user")})
+    t = with_location_rows(t.filter("move or automated"), locations)
+    measures = []
+    for name in branches:
+        of_branch = lambda value: F.when(F.col(name), value * F.col("location_rows"))
+        measures += [F.max(name).alias(name), F.sum(of_branch(F.col("license").isNotNull().cast("long"))).alias(f"{name}_pallets"),
+                     F.sum(of_branch(F.col("actual_quantity"))).alias(f"{name}_quantity"),
+                     (F.sum(of_branch(F.col("minutes"))) / 60).cast("double").alias(f"{name}_hours")]
+    keys = ["plant_id", "customer_id", "user", "from_location", "to_location", "qualifier_type", "task_date"]
+    grouped = t.groupBy(*keys).agg(*measures)
+    branch = lambda name: grouped.filter(name).select(
+        *keys, F.col(f"{name}_pallets").alias("pallet_count"), F.col(f"{name}_quantity").alias("actual_quantity"),
+        F.col(f"{name}_hours").alias("total_hours_cust")).select(*ACTIVITY_COLUMNS)
 
     h = history.filter((F.col("qualifier") == config.PUTAWAY_QUALIFIER)
                        & F.col("last_maintenance_datetime").between(lo, hi))
@@ -140,8 +154,7 @@ def pallet_activity(tasks: DataFrame, locations: DataFrame, history: DataFrame,
     putaway = putaway.select("plant_id", "customer_id", "user", F.lit(config.PUTAWAY_FROM).alias("from_location"),
                              "to_location", "pallet_count", F.lit(config.PUTAWAY_CODE).alias("qualifier_type"),
                              "actual_quantity", "task_date", F.lit(None).cast("double").alias("total_hours_cust"))
-    return union_distinct(grouped(moves).select(*ACTIVITY_COLUMNS), grouped(automated).select(*ACTIVITY_COLUMNS),
-                          putaway.select(*ACTIVITY_COLUMNS))
+    return union_distinct(branch("move"), branch("automated"), putaway.select(*ACTIVITY_COLUMNS))
 
 
 def approx_pallet_activity_counts(tasks: DataFrame, today: dt.date, precision: int = 12) -> DataFrame:
@@ -179,11 +192,12 @@ def image_match_shares_from_tables(spark: SparkSession, base: str, today: dt.dat
     return create_view(shares, view)
 
 
-def pallet_activity_from_tables(spark: SparkSession, base: str, today: dt.date = config.DEFAULT_TODAY) -> DataFrame:
-    """The two-plant report, written as a snapshot table (replaced on each run) and read back."""
+def pallet_activity_from_tables(spark: SparkSession, base: str, today: dt.date = config.DEFAULT_TODAY,
+                                target: str | None = None) -> DataFrame:
+    """The two-plant report, which replaces the snapshot table at ``target`` (a new one by default)."""
     report = pallet_activity(tb.read_table(spark, base, tb.TASKS), tb.read_table(spark, base, tb.LOCATIONS),
                              tb.read_table(spark, base, tb.LOCATION_HISTORY), today)
-    return create_table_as(report, f"{new_work_dir(spark, 'pallet-activity')}/snapshot")
+    return create_table_as(report, target or new_work_dir(spark, "pallet-activity"))
 
 
 def pallet_activity_all_plants_from_tables(spark: SparkSession, base: str,

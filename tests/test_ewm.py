@@ -1,11 +1,15 @@
 """Second-system costing on small made-up tables: families, detail fallbacks, go-live and breaks."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from palletwise.plans.ewm import EwmTables, ewm_costing
+from palletwise.plans.systems import labour_cost_all_systems
+from palletwise.sources.tables import Warehouse
 
 D = "2024-01-10 "
 
@@ -98,3 +102,44 @@ def test_double_stack_rule_keeps_system_logins(tables):
     extra = t.pick_detail.filter("task_number_sysid = 1").withColumn("task_number_sysid", F.lit(6).cast("long"))
     run = ewm_costing(EwmTables(**{**vars(t), "pick_detail": t.pick_detail.unionByName(extra)}), wages, 2024, 1)
     assert sorted(r[0] for r in run.double_stack.select("task_number").collect()) == [101, 106]
+
+
+def test_a_replenishment_counts_each_of_its_pick_lines(tables):
+    """Made-up: task 107 has two pick lines of 10 and 20 minutes, task 108 none, so its header's 30 minutes count."""
+    t, wages = tables
+    spark = wages.sparkSession
+    header = _ts(spark.createDataFrame([(n, 100 + n, 1, 7, 15, D + f"{h}:00:00", D + f"{h}:30:00", None, None) for n, h in ((7, 14), (8, 15))],
+                                       t.header.schema.simpleString()[7:-1].replace("timestamp_ntz", "string").replace(":", " ")),
+                 "task_lock_timestamp", "task_completion_timestamp")
+    picks = _ts(spark.createDataFrame([(907, 7, 1, 503, 5, D + "14:00:00", D + "14:10:00"), (908, 7, 1, 504, 5, D + "14:10:00", D + "14:30:00")],
+                                      t.pick_detail.schema.simpleString()[7:-1].replace("timestamp_ntz", "string").replace(":", " ")),
+                "pick_scanned_timestamp", "pick_completion_timestamp")
+    more = {"header": t.header.unionByName(header), "pick_detail": t.pick_detail.unionByName(picks),
+            "rp_detail": spark.createDataFrame([(7, 1, None), (8, 1, None)], t.rp_detail.schema),
+            "detail_codes": t.detail_codes.unionByName(spark.createDataFrame([(15, "RP", 198)], t.detail_codes.schema))}
+    run = ewm_costing(EwmTables(**{**vars(t), **more}), wages, 2024, 1)
+    minutes = sorted((r.task_number, round(r.total_hours_emp * 60)) for r in run.intervals.filter("detail_code = 'RP'").collect())
+    assert minutes == [(107, 10), (107, 20), (108, 30)]
+    assert run.case_pick.first()["case_pick_hours_user"] == pytest.approx(1.0)
+
+
+def test_each_hour_is_costed_in_one_system(tables, spark):
+    """Made-up: plant 130 moves on 1 January; its first-system task of that day counts, the one of the 10th does not."""
+    t, wages = tables
+    real = Warehouse(spark, data_dir("sf0.001"))
+    task = lambda plant, user, code, day, hours: dict(
+        plant_id=plant, customer_id=5, task_id=day, qualifier_type=code, user=user, lock_datetime=dt.datetime(2024, 1, day, 8),
+        quantity_datetime=dt.datetime(2024, 1, day, 8 + hours))
+    rows = [task(130, "ANA", "PL", 1, 1), task(130, "ANA", "PL", 10, 5), task(145, "BEN", "PL", 10, 2)]
+    made = lambda records, schema: spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in records], schema)
+    first = SimpleNamespace(
+        tasks=made(rows, real.tasks.schema), details=real.details.limit(0), products=real.products, profiles=real.profiles, locations=real.locations,
+        rf_users=made([dict(plant_id=130, user="ANA  ", employee_number=501), dict(plant_id=145, user="BEN", employee_number=502)], real.rf_users.schema),
+        wages=wages.unionByName(wages.selectExpr("employee_id + 1 employee_id", "145L process_level", "person_end_date", "dst_account", "dst_sub_acct",
+                                                 "wage_amount", "pay_code")
+                                ).unionByName(wages.withColumn("employee_id", F.lit(999).cast("long"))))
+    got = {(r.plant_id, r.system, r.activity): (r.hours, r.wage) for r in labour_cost_all_systems(first, t, 2024, 1).collect()}
+    assert got[130, "wms", "case_pick"] == pytest.approx((1, 700 / 5.75))
+    assert got[130, "ewm", "blast_freeze"] == pytest.approx((1, 700 / 5.75)) and got[130, "ewm", "handling"] == pytest.approx((3.75, 700 * 3.75 / 5.75))
+    assert got[145, "wms", "case_pick"] == pytest.approx((2, 700)) and got[130, None, "unassigned"] == pytest.approx((0, 700))
+    assert sum(hours for hours, _ in got.values()) == pytest.approx(1 + 4.75 + 2) and sum(wage for _, wage in got.values()) == pytest.approx(2100)
