@@ -30,10 +30,8 @@ THRESHOLD = 0.3
 FLOOR = 0.6
 #: Lengths of stems that may become landmarks.
 STEMS = range(4, 11)
-#: Landmarks stand more often in toxic texts than chance explains, by this many standard errors,
-#: and by at least this share of the strongest one's. Weaker stems come from copies of a few texts.
+#: Landmarks stand more often in toxic texts than chance explains, by this many standard errors.
 SIGNIFICANT = 5
-COMPARED = 0.25
 _GAPS = [(a, b, 0.5 ** (b - 2)) for a in range(1, 4) for b in range(a + 1, 5)]
 
 # a-z, then five classes for the trailing bytes of other letters; 31 marks a word's start, 255 is anything else
@@ -157,6 +155,17 @@ def _pick(candidates: list[tuple[str, float]], most: int) -> list[str]:
     return chosen
 
 
+def _once(known: DataFrame) -> DataFrame:
+    """One text of each group of copies: those with the same label and the same smallest hash of five words in a row.
+
+    Otherwise all words of a toxic text that was copied often would look like insults.
+    """
+    found = F.split(F.coalesce("text", F.lit("")), r"\s+")
+    least = F.transform(F.array(found), lambda w: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5)))))[0]
+    return known.withColumn("_least", least).dropDuplicates(["toxic", "_least"]).drop("_least")
+
+
 def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of each batch a word with the given start stands."""
     for batch in batches:
@@ -209,17 +218,18 @@ def train(docs: DataFrame, labels: DataFrame, identifier: str = "doc_id", text:
               .orderBy(F.xxhash64("_id"), "_id", "_toxic").limit(SAMPLE))
     known = storage.stored(docs.join(F.broadcast(sample), docs[identifier] == F.col("_id"))
                            .select(F.col("_toxic").alias("toxic"), docs[text].cast("string").alias("text")), "labelled")
-    n = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    distinct = _once(known)
+    n = {r.toxic: r["count"] for r in distinct.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return UNTRAINED
-    counts = (known.mapInArrow(_words_by_label, "word string, toxic long, clean long")
+    counts = (distinct.mapInArrow(_words_by_label, "word string, toxic long, clean long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     gap = F.col("toxic") / n[1] - F.col("clean") / n[0]
     share = (F.col("toxic") + F.col("clean") + 1) / (n[0] + n[1])
     errors = gap / F.sqrt(share * (1 / n[1] + 1 / n[0]))
     best = counts.where("toxic > 1").select("word", errors.alias("weight")).orderBy(F.desc("weight"), F.desc(F.length("word")), "word").limit(40 * LANDMARKS)
     found = [tuple(r) for r in best.collect()]
-    chosen = _pick([r for r in found if r[1] >= max(SIGNIFICANT, COMPARED * found[0][1])] or found[:5], LANDMARKS)
+    chosen = _pick([r for r in found if r[1] >= SIGNIFICANT] or found[:5], LANDMARKS)
     if not chosen:
         return UNTRAINED
     triples = _landmark_triples(chosen)
