@@ -156,14 +156,15 @@ def _pick(candidates: list[tuple[str, float]], most: int) -> list[str]:
 
 
 def _once(known: DataFrame) -> DataFrame:
-    """One text of each group of copies: those with the same label and the same smallest hash of five words in a row.
+    """One text of each group of copies. Otherwise all words of a toxic text that was copied often would look like insults.
 
-    Otherwise all words of a toxic text that was copied often would look like insults.
+    Copies share most runs of five words, so nearly always the smallest or the greatest hash of all their runs.
     """
     found = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    least = F.transform(F.array(found), lambda w: F.array_min(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5)))))[0]
-    return known.withColumn("_least", least).dropDuplicates(["toxic", "_least"]).drop("_least")
+    runs = lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5)))
+    ends = F.transform(F.transform(F.array(found), runs), lambda h: F.struct(F.array_min(h).alias("least"), F.array_max(h).alias("most")))[0]
+    marked = known.withColumn("_ends", ends).select("*", "_ends.*").drop("_ends")
+    return marked.dropDuplicates(["toxic", "least"]).dropDuplicates(["toxic", "most"]).drop("least", "most")
 
 
 def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
