@@ -31,6 +31,9 @@ PICK_CODE = "BP"
 SPECIAL_PROCESS_CODE = "SP"
 BLAST_FREEZER = "BL"
 
+# Longest time without a task inside a shift, in minutes.
+SHIFT_GAP = 240
+
 # Handling guideline that marks customers whose pallets are picked double-stacked.
 DOUBLE_STACK_GUIDELINE = "RF051D"
 
@@ -68,6 +71,7 @@ DEFAULT_NOW = dt.datetime(2025, 1, 1, 6, 0, 0)
 DEFAULT_NOW_PACIFIC = dt.datetime(2024, 12, 31, 22, 15, 0)
 DEFAULT_ORDER_FILE = "HSDETL_20241230_120000.parquet"
 DEFAULT_LOCATION_FILE = "HSLOCA_20241230_120000.parquet"
+DEFAULT_FORECAST_DAY = dt.date(2024, 12, 1)
 # Inclusive packed maintenance-date window of the location repair, and its run date.
 DEFAULT_REPAIR_LO = 241228
 DEFAULT_REPAIR_HI = 241229

@@ -48,6 +48,13 @@ def period_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return first, nxt
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one wall-clock time to another, from calendar fields, so the session zone never matters."""
+    a, b = _c(start), _c(end)
+    second = lambda t: F.extract(F.lit("SECOND"), t).cast("double")
+    return (F.datediff(b, a) * 86400 + (F.hour(b) - F.hour(a)) * 3600 + (F.minute(b) - F.minute(a)) * 60 + second(b) - second(a)).cast("double")
+
+
 def in_period(ts: str | Column, year: int, month: int) -> Column:
     """``ts`` lies in the calendar month: a half-open range, so Parquet min/max pruning applies."""
     first, nxt = period_bounds(year, month)

@@ -6,6 +6,7 @@ same period, whose wage split it spreads over customers in proportion to hours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +17,11 @@ from palletwise.functions.predicates import code_in, code_not_in, is_human, trim
 from palletwise.functions.timecalc import interval_minutes
 from palletwise.operators.aggregates import groups_with_count, pro_rata
 from palletwise.operators.joins import either_end_pairs, not_in_rows
-from palletwise.plans.employee import (LINE_FIELDS, LINE_GROUP, EmployeeHours, double_stack_guideline_customers,
+from palletwise.plans.employee import (LINE_FIELDS, LINE_GROUP, double_stack_guideline_customers,
                                        double_stack_tasks_employee, employee_hours, employee_wage_allocation,
                                        flag_double_stack, monthly_wages_by_user)
 from palletwise.session import new_work_dir
-from palletwise.sources.sinks import truncate_and_load
+from palletwise.sources.sinks import stages_in
 from palletwise.plans.tasks import (CUSTOMER_KEY, PERIOD, break_pairs, break_sets, net_hours, valid_tasks,
                                     with_period)
 from palletwise.sources.tables import Warehouse
@@ -55,6 +56,14 @@ def customer_total_minutes(valid: DataFrame, locations: DataFrame) -> DataFrame:
     return pairs.groupBy(*CUSTOMER_KEY).agg(F.sum("task_minutes").alias("gross_minutes"))
 
 
+def customer_total_hours(tasks: DataFrame, locations: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Hours outside blast freezers net of breaks, from tasks and locations alone."""
+    valid = valid_tasks(tasks, year, month)
+    breaks = (break_pairs(*break_sets(valid)).withColumnRenamed("c_customer_id", "customer_id").groupBy(*CUSTOMER_KEY)
+              .agg(F.sum("b_task_minutes").alias("break_minutes")))
+    return net_hours(customer_total_minutes(valid, locations), breaks, CUSTOMER_KEY, "total_hours_cust")
+
+
 def customer_case_pick_minutes(valid: DataFrame, double_stack_customer: DataFrame) -> DataFrame:
     rows = valid.filter(F.col("billable") & code_in("qualifier_type", config.CASE_PICK_CODES))
     rows = not_in_rows(rows, ["plant_id", "customer_id", "user", "task_id", *PERIOD], double_stack_customer)
@@ -82,11 +91,11 @@ class CustomerHours:
 
 def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, profiles: DataFrame,
                    locations: DataFrame, year: int | None = None, month: int | None = None,
-                   double_stack_employee: DataFrame | None = None, materialize=None) -> CustomerHours:
+                   double_stack_employee: DataFrame | None = None,
+                   stored: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> CustomerHours:
     """Customer total and case-pick hours; both deductions come from one aggregate over the break pairs.
 
-    ``materialize(df, name)``, when given, stores that shared deduction once (e.g. as a written
-    table) so the two hour tables do not each recompute the pairing.
+    ``stored(rows, name)`` may keep that deduction and both results as tables, so that their readers share them.
     """
     valid = valid_tasks(tasks, year, month)
     breaks, containers = break_sets(valid)
@@ -97,15 +106,14 @@ def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, pr
     deduction = (pairs.withColumnRenamed("c_customer_id", "customer_id").groupBy(*CUSTOMER_KEY).agg(
         F.sum("b_task_minutes").alias("total_ded"),
         F.sum(F.when(~F.col("c__ds"), F.col("b_task_minutes"))).alias("pick_ded")))
-    if materialize is not None:
-        deduction = materialize(deduction, "deduction")
+    deduction = stored(deduction, "customer_breaks")
     total = net_hours(customer_total_minutes(valid, locations),
                       deduction.select(*CUSTOMER_KEY, F.col("total_ded").alias("break_minutes")), CUSTOMER_KEY,
                       "total_hours_cust")
     case_pick = net_hours(customer_case_pick_minutes(valid, ds_customer),
                           deduction.select(*CUSTOMER_KEY, F.col("pick_ded").alias("break_minutes")), CUSTOMER_KEY,
                           "case_pick_hours_cust")
-    return CustomerHours(total, case_pick)
+    return CustomerHours(stored(total, "customer_total"), stored(case_pick, "customer_case_pick"))
 
 
 def _spread(hours: DataFrame, hours_col: str, wages: DataFrame, wage_col: str, out_col: str) -> DataFrame:
@@ -155,30 +163,19 @@ def customer_labour_cost(allocation: DataFrame) -> DataFrame:
 
 def _hours(spark: SparkSession, base: str, year: int | None, month: int | None) -> CustomerHours:
     wh = Warehouse(spark, base)
-    return customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month)
+    return customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month,
+                          stored=stages_in(new_work_dir(spark, "customer-hours")))
 
 
 def _allocation(spark: SparkSession, base: str, year: int, month: int) -> DataFrame:
-    """The customer wage split of one month.
-
-    The employee double stacks, the employee wage split, the break-pair deduction and the two
-    customer hour tables are each read more than once, so each is written once as a table under
-    the shared work folder and read back, instead of being recomputed from the task history for
-    every use.
-    """
-    work = new_work_dir(spark, "customer-allocation")
+    """The customer wage split of one month. Stages with several readers are stored once under the work folder."""
+    stored = stages_in(new_work_dir(spark, "customer-allocation"))
     wh = Warehouse(spark, base)
-    emp = employee_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month)
-    double_stack = truncate_and_load(emp.double_stack, f"{work}/double_stack")
-    emp = EmployeeHours(emp.frame, double_stack)
-    emp_wages = truncate_and_load(employee_wage_allocation(emp.shares, monthly_wages_by_user(wh.wages, wh.rf_users)),
-                                  f"{work}/employee_wages")
-    hours = customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month,
-                           double_stack_employee=double_stack,
-                           materialize=lambda df, name: truncate_and_load(df, f"{work}/{name}"))
-    hours = CustomerHours(truncate_and_load(hours.total, f"{work}/total"),
-                          truncate_and_load(hours.case_pick, f"{work}/case_pick"))
-    return customer_wage_allocation(hours, emp_wages)
+    tables = (wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month)
+    employees = employee_hours(*tables, stored=stored)
+    wages = stored(employee_wage_allocation(employees.shares, monthly_wages_by_user(wh.wages, wh.rf_users)), "employee_wages")
+    hours = customer_hours(*tables, double_stack_employee=employees.double_stack, stored=stored)
+    return customer_wage_allocation(hours, wages)
 
 
 def double_stack_tasks_customer_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
@@ -197,7 +194,8 @@ def _stored(spark: SparkSession, df: DataFrame, table: str, year: int, month: in
 
 def customer_total_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
                                      month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
-    return _stored(spark, _hours(spark, base, year, month).total.select(*CUST_OUT, "total_hours_cust"),
+    wh = Warehouse(spark, base)
+    return _stored(spark, customer_total_hours(wh.tasks, wh.locations, year, month).select(*CUST_OUT, "total_hours_cust"),
                    "customer_total_hours", year, month, root)
 
 

@@ -9,6 +9,7 @@ from its own rows only (the period is part of every join and grouping key).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,29 @@ def flag_double_stack(df: DataFrame, double_stack: DataFrame) -> DataFrame:
     return df.join(flags, ["task_id", *PERIOD], "left").withColumn("_ds", F.coalesce("_ds", F.lit(False)))
 
 
+def _minutes_at_blast_freezers(valid: DataFrame, locations: DataFrame) -> DataFrame:
+    """Billable minutes per user, once for each blast-freezer location at either end of a task."""
+    rows = valid.filter("billable").select(*USER_KEY, "to_location", "from_location", "task_minutes")
+    freezers = locations.filter(F.col("qualifier") == config.BLAST_FREEZER).select("plant_id", "location")
+    return either_end_pairs(rows, freezers).groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("at_blast"))
+
+
+def employee_blast_freeze_hours(tasks: DataFrame, locations: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Hours at blast freezers and of special processing, from tasks and locations alone."""
+    valid = valid_tasks(tasks, year, month)
+    special = valid.filter(F.col("billable") & (F.col("qualifier_type") == config.SPECIAL_PROCESS_CODE))
+    special = special.groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("special"))
+    frame = _minutes_at_blast_freezers(valid, locations).join(special, USER_KEY, "full_outer")
+    return _blast_freeze_hours(frame).select(*OUT_KEY, "blast_freeze_hours_user")
+
+
+def _blast_freeze_hours(frame: DataFrame) -> DataFrame:
+    """Both kinds of minutes as hours; equal sums count once."""
+    a, b = F.col("at_blast"), F.col("special")
+    minutes = F.when(a.isNull(), b).when(b.isNull(), a).when(a == b, a).otherwise(a + b)
+    return frame.filter(a.isNotNull() | b.isNotNull()).select(*USER_KEY, (minutes / 60).cast("double").alias("blast_freeze_hours_user"))
+
+
 def _hours_frame(valid: DataFrame, double_stack: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per (plant, user, period) with every gross and deduction measure of the month.
 
@@ -111,11 +135,7 @@ def _hours_frame(valid: DataFrame, double_stack: DataFrame, locations: DataFrame
     deduction = pairs.groupBy(*USER_KEY).agg(
         F.sum("b_task_minutes").alias("total_ded"),
         F.sum(F.when(~F.col("c__ds"), F.col("b_task_minutes"))).alias("pick_ded"))
-    blast_locs = locations.filter(F.col("qualifier") == config.BLAST_FREEZER).select("plant_id", "location")
-    at_blast = (either_end_pairs(valid.filter(bill).select(*USER_KEY, "to_location", "from_location", "task_minutes"),
-                                 blast_locs)
-                .groupBy(*USER_KEY).agg(F.sum("task_minutes").alias("at_blast")))
-    return gross.join(deduction, USER_KEY, "left").join(at_blast, USER_KEY, "left")
+    return gross.join(deduction, USER_KEY, "left").join(_minutes_at_blast_freezers(valid, locations), USER_KEY, "left")
 
 
 @dataclass
@@ -142,10 +162,7 @@ class EmployeeHours:
 
     @property
     def blast_freeze(self) -> DataFrame:
-        a, b = F.col("at_blast"), F.col("special")
-        minutes = (F.when(a.isNull(), b).when(b.isNull(), a).when(a == b, a).otherwise(a + b))
-        f = self.frame.filter(a.isNotNull() | b.isNotNull())
-        return f.select(*USER_KEY, (minutes / 60).cast("double").alias("blast_freeze_hours_user"))
+        return _blast_freeze_hours(self.frame)
 
     def _activities(self) -> DataFrame:
         f = self.frame.filter(F.col("total_gross").isNotNull())
@@ -174,10 +191,12 @@ class EmployeeHours:
 
 
 def employee_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, profiles: DataFrame,
-                   locations: DataFrame, year: int | None = None, month: int | None = None) -> EmployeeHours:
+                   locations: DataFrame, year: int | None = None, month: int | None = None,
+                   stored: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> EmployeeHours:
+    """``stored(rows, name)`` may keep the double stacks and the frame as tables, so that all their readers share them."""
     valid = valid_tasks(tasks, year, month)
-    double_stack = double_stack_tasks_employee(tasks, details, products, profiles, year, month)
-    return EmployeeHours(_hours_frame(valid, double_stack, locations), double_stack)
+    double_stack = stored(double_stack_tasks_employee(tasks, details, products, profiles, year, month), "double_stack")
+    return EmployeeHours(stored(_hours_frame(valid, double_stack, locations), "employee_measures"), double_stack)
 
 
 def employee_total_hours(tasks: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
@@ -316,8 +335,8 @@ def employee_case_pick_hours_from_tables(spark: SparkSession, base: str, year: i
 
 def employee_blast_freeze_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,
                                             month: int = config.DEFAULT_MONTH, root: str | None = None) -> DataFrame:
-    return _stored(spark, _hours(spark, base, year, month).blast_freeze.select(*OUT_KEY, "blast_freeze_hours_user"),
-                   "blast_freeze_hours", year, month, root)
+    wh = Warehouse(spark, base)
+    return _stored(spark, employee_blast_freeze_hours(wh.tasks, wh.locations, year, month), "blast_freeze_hours", year, month, root)
 
 
 def employee_handling_hours_from_tables(spark: SparkSession, base: str, year: int = config.DEFAULT_YEAR,

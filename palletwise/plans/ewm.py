@@ -10,6 +10,7 @@ use the header's lock time, and a plant without a go-live date is left out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -134,8 +135,9 @@ def _net(gross: DataFrame, deduction: DataFrame, name: str) -> DataFrame:
     return out.select(*KEY, (F.col("_gross") - F.coalesce("_ded", F.lit(0.0))).alias(name))
 
 
-def ewm_total_hours(t: EwmTables, year: int, month: int) -> DataFrame:
-    intervals = ewm_task_intervals(t, year, month)
+def ewm_total_hours(t: EwmTables, year: int, month: int, intervals: DataFrame | None = None) -> DataFrame:
+    """Hours per user net of contained breaks; ``intervals`` are those of the month, if they are there already."""
+    intervals = ewm_task_intervals(t, year, month) if intervals is None else intervals
     gross = intervals.groupBy(*KEY).agg(F.sum("total_hours_emp").alias("_gross"))
     containers = intervals.filter(_code(config.CONTAINER_CODES, PICK_MASTER))
     return _net(gross, _deduction(_breaks(t, year, month, multiply=True), containers), "total_hours_emp")
@@ -170,8 +172,10 @@ def ewm_double_stack_tasks(t: EwmTables, year: int, month: int) -> DataFrame:
     return groups.filter(F.col("_n") == 2).drop("_n")
 
 
-def ewm_case_pick_hours(t: EwmTables, year: int, month: int, include_bk: bool = False) -> DataFrame:
+def ewm_case_pick_hours(t: EwmTables, year: int, month: int, include_bk: bool = False,
+                        double_stack: DataFrame | None = None) -> DataFrame:
     """Picking and replenishment hours without double stacks, net of breaks inside the picks."""
+    double_stack = ewm_double_stack_tasks(t, year, month) if double_stack is None else double_stack
     h = headers(t, year, month)
     codes = ["BP", "PL"] + (["BK"] if include_bk else [])
     pick_rows = h.filter(_code(codes, PICK_MASTER) | _code(["OP"], OPEN_PICK_MASTER))
@@ -180,7 +184,7 @@ def ewm_case_pick_hours(t: EwmTables, year: int, month: int, include_bk: bool =
                     "task_completion_timestamp"])
     repl_rows = headers(t, year, month, golive_test=False).filter(_code(["RP"]))
     repl = _summed(_with_replenishment_times(repl_rows, t), "_lock", "_end", [])
-    double = ewm_double_stack_tasks(t, year, month).select("task_number").distinct()
+    double = double_stack.select("task_number").distinct()
     work = union_distinct(pick, repl).join(double, "task_number", "left_anti")
     breaks = _breaks(t, year, month, multiply=False).join(double, "task_number", "left_anti")
     gross = work.groupBy(*KEY).agg(F.sum("total_hours_emp").alias("_gross"))
@@ -270,11 +274,15 @@ class EwmCosting:
     wages: DataFrame
 
 
-def ewm_costing(t: EwmTables, wages: DataFrame, year: int, month: int, include_bk: bool = False) -> EwmCosting:
-    total = ewm_total_hours(t, year, month)
-    case_pick = ewm_case_pick_hours(t, year, month, include_bk)
-    blast = ewm_blast_freeze_hours(t, year, month)
-    handling = ewm_handling_hours(total, case_pick, blast)
-    shares = ewm_hour_shares(total, case_pick, blast, handling)
-    return EwmCosting(ewm_task_intervals(t, year, month), total, ewm_double_stack_tasks(t, year, month), case_pick,
-                      blast, handling, shares, ewm_wage_allocation(shares, ewm_monthly_wages(t, wages)))
+def ewm_costing(t: EwmTables, wages: DataFrame, year: int, month: int, include_bk: bool = False,
+                stored: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> EwmCosting:
+    """All stages of a month. With ``stored(rows, name)`` each is kept as a table that the next ones read."""
+    intervals = stored(ewm_task_intervals(t, year, month), "intervals")
+    total = stored(ewm_total_hours(t, year, month, intervals), "total")
+    double_stack = stored(ewm_double_stack_tasks(t, year, month), "double_stack")
+    case_pick = stored(ewm_case_pick_hours(t, year, month, include_bk, double_stack), "case_pick")
+    blast = stored(ewm_blast_freeze_hours(t, year, month), "blast")
+    handling = stored(ewm_handling_hours(total, case_pick, blast), "handling")
+    shares = stored(ewm_hour_shares(total, case_pick, blast, handling), "shares")
+    return EwmCosting(intervals, total, double_stack, case_pick, blast, handling, shares,
+                      stored(ewm_wage_allocation(shares, ewm_monthly_wages(t, wages)), "wages"))

@@ -49,6 +49,18 @@ def rejected_order_extract_rows(extract: DataFrame) -> DataFrame:
         F.col("occurrences").cast("long").alias("occurrences"))
 
 
+def order_line_versions(extract: DataFrame) -> DataFrame:
+    """Every state of an order line: a row per stretch of files with the same quantity, difference flag and status."""
+    rows = clean_order_rows(extract)
+    of_line = Window.partitionBy(*ORDER_FILE_KEY).orderBy("dl_file_name")
+    state = F.struct("hsqty", "hsdif", "hssts")
+    starts = rows.withColumn("_before", F.lag(state).over(of_line)).filter(~state.eqNullSafe(F.col("_before")))
+    names = dict(zip(ORDER_FILE_KEY[1:], ["plant_id", "customer_id", "ticket_id", "lot_id", "lot_extended_id", "ship_date_numeric", "rrn"]))
+    return starts.select("sourcedbms", *[F.col(field).alias(name) for field, name in names.items()], F.row_number().over(of_line).alias("version"),
+                         F.col("hsqty").alias("quantity"), F.col("hsdif").alias("difference_flag"), F.col("hssts").alias("status_flag"),
+                         F.col("dl_file_name").alias("valid_from_file"), F.lead("dl_file_name").over(of_line).alias("valid_to_file"))
+
+
 def order_history_load_counts(extract: DataFrame) -> DataFrame:
     """Per file: rows staged, rejected, updated (key seen in an earlier file) and inserted."""
     staged = extract.groupBy("dl_file_name").agg(F.count(F.lit(1)).alias("staged"))
@@ -206,6 +218,12 @@ def load_order_history(spark: SparkSession, base: str, now: dt.datetime = config
     return load_files(ORDERS, store, read_extract(spark, base, tb.ORDER_EXTRACT, ORDER_FIELDS), now, file and [file])
 
 
+def order_line_versions_from_tables(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The versions of all order lines, which replace the table at ``target`` (a new one by default)."""
+    versions = order_line_versions(read_extract(spark, base, tb.ORDER_EXTRACT, ORDER_FIELDS))
+    return truncate_and_load(versions, target or new_work_dir(spark, "order-versions"))
+
+
 def order_history_load_counts_from_tables(spark: SparkSession, base: str) -> DataFrame:
     return order_history_load_counts(tb.read_table(spark, base, tb.ORDER_EXTRACT))
 

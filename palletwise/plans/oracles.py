@@ -1,6 +1,7 @@
 """Index of the DuckDB statements that state what each job returns (used by the tests)."""
 
 from palletwise.plans import costing_sql as C
+from palletwise.plans import labour_sql as W
 from palletwise.plans import loads_sql as L
 from palletwise.plans import repairs_sql as P
 from palletwise.plans import reports_sql as R
@@ -56,6 +57,12 @@ def statements() -> dict[str, str]:
         "apply_newer_location_changes": L.APPLY_NEWER_LOCATION_CHANGES_SQL,
         "insert_new_locations": L.INSERT_NEW_LOCATIONS_SQL,
         "current_pallet_location": L.CURRENT_PALLET_LOCATION_SQL,
+        "employee_performance": W.EMPLOYEE_PERFORMANCE_SQL,
+        "order_ticket_labour": W.order_ticket_labour(L.LOAD_ORDER_HISTORY_SQL),
+        "order_line_versions": W.ORDER_LINE_VERSIONS_SQL,
+        "plant_labour_expense_share": W.PLANT_LABOUR_EXPENSE_SHARE_SQL.format(ledger=R.LEDGER_LONG_SQL),
+        "month_end_labour_close": W.MONTH_END_LABOUR_CLOSE_SQL.format(employees=C.EMPLOYEE_WAGE_ALLOCATION_SQL, customers=C.CUSTOMER_LABOUR_COST_SQL),
+        "customer_costing_month_stream": C.CUSTOMER_HOURS_ALL_MONTHS_SQL,
         "nightly_stock_repair": P.NIGHTLY_STOCK_REPAIR_SQL,
         "expiring_pallets": P.EXPIRING_PALLETS_SQL,
         "quarantine_missing_location_history": L.QUARANTINE_MISSING_LOCATION_HISTORY_SQL,

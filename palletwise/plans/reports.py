@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palletwise import config
-from palletwise.functions.predicates import trimmed
+from palletwise.functions.predicates import guarded_pct, trimmed
 from palletwise.functions.timecalc import date_literal, interval_minutes, month_abbrev, ntz_literal
 from palletwise.operators.aggregates import shares_of_classes
 from palletwise.operators.reshape import union_distinct, unpivot_months
@@ -43,6 +43,19 @@ def expense_by_month(ledger: DataFrame) -> DataFrame:
     return out.select(*LEDGER_KEY, "month", label.alias("mmddyyyy"), "expense_debit", "expense_credit")
 
 
+def plant_labour_expense_share(wages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Monthly wages of each plant beside its debits less credits, and their share of that expense."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    paid = wages.filter("wage_amount is not null").select(
+        F.col("process_level").alias("plant_id"), F.year("person_end_date").alias("year"), F.month("person_end_date").alias("month"),
+        F.col("wage_amount").alias("wages"), zero.alias("expense"))
+    amount = F.when(F.col("side") == "DEBIT", F.col("amount")).otherwise(-F.col("amount")).cast("decimal(18,2)")
+    spent = ledger_long(ledger).select("plant_id", F.col("fiscal_year").alias("year"), F.col("month_number").alias("month"),
+                                       zero.alias("wages"), amount.alias("expense"))
+    out = paid.unionByName(spent).groupBy("plant_id", "year", "month").agg(F.sum("wages").alias("wages"), F.sum("expense").alias("expense"))
+    return out.withColumn("labour_share_pct", guarded_pct(F.col("wages").cast("double"), F.col("expense").cast("double")))
+
+
 def ledger_unpaired_months(ledger: DataFrame) -> DataFrame:
     """Ledger months the monthly expense view drops, and why."""
     months = [F.struct(F.lit(m.upper()).alias("month"), F.col(f"debit_amount_{m}").alias("expense_debit"),
@@ -185,6 +198,10 @@ def ledger_unpaired_months_from_tables(spark: SparkSession, base: str) -> DataFr
     return ledger_unpaired_months(tb.read_table(spark, base, tb.LEDGER))
 
 
+def plant_labour_expense_share_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return plant_labour_expense_share(tb.read_table(spark, base, tb.WAGES), tb.read_table(spark, base, tb.LEDGER))
+
+
 def image_match_shares_from_tables(spark: SparkSession, base: str, today: dt.date = config.DEFAULT_TODAY,
                                    view: str = "image_match_shares") -> DataFrame:
     """Image shares published as a named view, ordered by creation day."""

@@ -6,6 +6,8 @@ the files its own plan reads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def truncate_and_load(df: DataFrame, path: str, sort_by: list[str] | None = None
     return df.sparkSession.read.parquet(path)
 
 
+def stages_in(folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that stores the named stages of one run under ``folder`` and reads them back."""
+    return lambda rows, name: truncate_and_load(rows, f"{folder}/{name}")
+
+
 def replace_period(df: DataFrame, path: str, year: int, month: int) -> None:
     """Replace one ``year``/``month`` partition of the table at ``path`` with ``df``; other months stay as they are.
 

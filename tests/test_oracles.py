@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir, diff, duck
-from palletwise.plans import customer, employee, loads, repairs, reports, runs, tasks
+from palletwise.plans import customer, employee, labour, loads, repairs, reports, runs, tasks
 from palletwise.plans.oracles import statements
 
 JOBS = {
@@ -50,6 +50,11 @@ JOBS = {
     "apply_newer_location_changes": loads.apply_newer_location_changes_from_tables,
     "insert_new_locations": loads.insert_new_locations_from_tables,
     "current_pallet_location": loads.current_pallet_location_from_tables,
+    "employee_performance": labour.employee_performance_from_tables,
+    "order_ticket_labour": labour.order_ticket_labour_from_tables,
+    "order_line_versions": loads.order_line_versions_from_tables,
+    "plant_labour_expense_share": reports.plant_labour_expense_share_from_tables,
+    "month_end_labour_close": runs.month_end_labour_close,
     "nightly_stock_repair": repairs.nightly_stock_repair,
     "expiring_pallets": repairs.expiring_pallets_from_tables,
     "quarantine_missing_location_history": repairs.quarantine_missing_location_history,
@@ -65,7 +70,7 @@ def scale(request):
 
 
 # The streams' statements are checked against the streams by the entry tests.
-STREAMS = {"employee_total_hours_stream", "load_order_history_stream", "load_location_history_stream"}
+STREAMS = {"employee_total_hours_stream", "customer_costing_month_stream", "load_order_history_stream", "load_location_history_stream"}
 
 
 def test_every_statement_has_a_job():
