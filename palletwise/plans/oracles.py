@@ -57,6 +57,7 @@ def statements() -> dict[str, str]:
         "apply_newer_location_changes": L.APPLY_NEWER_LOCATION_CHANGES_SQL,
         "insert_new_locations": L.INSERT_NEW_LOCATIONS_SQL,
         "current_pallet_location": L.CURRENT_PALLET_LOCATION_SQL,
+        "products_picked_together": R.PRODUCTS_PICKED_TOGETHER_SQL,
         "employee_performance": W.EMPLOYEE_PERFORMANCE_SQL,
         "order_ticket_labour": W.order_ticket_labour(L.LOAD_ORDER_HISTORY_SQL),
         "order_line_versions": W.ORDER_LINE_VERSIONS_SQL,

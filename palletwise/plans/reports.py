@@ -70,6 +70,26 @@ def ledger_unpaired_months(ledger: DataFrame) -> DataFrame:
     return cells.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+# Products ---------------------------------------------------------------------------------
+
+def products_picked_together(lines: DataFrame) -> DataFrame:
+    """Pairs of a customer's products that the same pick trip holds, with how much more often than by chance (``lift``).
+
+    A trip is one task; it holds a product once. Only pairs inside a trip are built, and a trip has a few products.
+    """
+    place, trip = ["plant_id", "customer_id"], ["plant_id", "customer_id", "task_id"]
+    held = lines.filter("product_id is not null and quantity > 0").select(*trip, "product_id").distinct()
+    named = lambda name: held.withColumnRenamed("product_id", name)
+    pairs = (named("product_a").join(named("product_b"), trip).filter("product_a < product_b")
+             .groupBy(*place, "product_a", "product_b").agg(F.count(F.lit(1)).alias("trips_together")))
+    trips = held.groupBy(*place).agg(F.count_distinct("task_id").alias("_trips"))
+    alone = held.groupBy(*place, "product_id").agg(F.count(F.lit(1)).alias("trips"))
+    for side in "ab":
+        pairs = pairs.join(alone.withColumnsRenamed({"product_id": f"product_{side}", "trips": f"trips_{side}"}), [*place, f"product_{side}"])
+    lift = F.col("trips_together").cast("double") * F.col("_trips") / (F.col("trips_a").cast("double") * F.col("trips_b"))
+    return pairs.join(trips, place).select(*place, "product_a", "product_b", "trips_together", "trips_a", "trips_b", lift.alias("lift"))
+
+
 # Pallet images ----------------------------------------------------------------------------
 
 IMAGE_COLUMNS = ["container_id", "lpn", "notes", "process_message", "reviewed", "status", "case_count",
@@ -202,6 +222,10 @@ def plant_labour_expense_share_from_tables(spark: SparkSession, base: str) -> Da
     return plant_labour_expense_share(tb.read_table(spark, base, tb.WAGES), tb.read_table(spark, base, tb.LEDGER))
 
 
+def products_picked_together_from_tables(spark: SparkSession, base: str) -> DataFrame:
+    return products_picked_together(tb.read_table(spark, base, tb.TASK_DETAILS))
+
+
 def image_match_shares_from_tables(spark: SparkSession, base: str, today: dt.date = config.DEFAULT_TODAY,
                                    view: str = "image_match_shares") -> DataFrame:
     """Image shares published as a named view, ordered by creation day."""

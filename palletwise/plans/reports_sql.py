@@ -2,7 +2,6 @@
 
 from palletwise import config
 
-_TODAY = config.DEFAULT_TODAY.isoformat()
 _MONTHS = [m for m in config.MONTHS]
 
 _DEBIT = " UNION ALL ".join(
@@ -40,10 +39,15 @@ WHERE (expense_debit IS NULL) <> (expense_credit IS NULL)
        AND (plant_id IS NULL OR department IS NULL OR gl_company IS NULL OR account_unit IS NULL OR account IS NULL
             OR sub_account IS NULL OR fiscal_year IS NULL))"""
 
-_WINDOW = f"BETWEEN CAST(DATE '{_TODAY}' - INTERVAL 1 YEAR AS TIMESTAMP) AND CAST(DATE '{_TODAY}' - INTERVAL 1 DAY AS TIMESTAMP)"
-
-APPROX_PALLET_ACTIVITY_COUNTS_SQL = f"""
-SELECT plant_id, CAST(lock_datetime AS DATE) AS task_date, count(*) AS tasks, CAST(count(DISTINCT license) AS DOUBLE) AS approx_pallets
-FROM fact_task_history
-WHERE lock_datetime {_WINDOW} AND customer_id <> 0 AND qualifier_type IN ('BK', 'PL', 'LP')
-GROUP BY plant_id, CAST(lock_datetime AS DATE)"""
+PRODUCTS_PICKED_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT plant_id, customer_id, task_id, product_id AS p FROM fact_task_history_details
+              WHERE product_id IS NOT NULL AND quantity > 0),
+alone AS (SELECT plant_id, customer_id, p, count(*) AS n FROM held GROUP BY ALL),
+trips AS (SELECT plant_id, customer_id, count(DISTINCT task_id) AS t FROM held GROUP BY ALL)
+SELECT x.plant_id, x.customer_id, x.p AS product_a, y.p AS product_b, count(*) AS trips_together, any_value(a.n) AS trips_a,
+       any_value(b.n) AS trips_b, count(*) * any_value(t)::DOUBLE / (any_value(a.n)::DOUBLE * any_value(b.n)) AS lift
+FROM held x JOIN held y ON x.plant_id = y.plant_id AND x.customer_id = y.customer_id AND x.task_id = y.task_id AND x.p < y.p
+JOIN alone a ON a.plant_id = x.plant_id AND a.customer_id = x.customer_id AND a.p = x.p
+JOIN alone b ON b.plant_id = y.plant_id AND b.customer_id = y.customer_id AND b.p = y.p
+JOIN trips ON trips.plant_id = x.plant_id AND trips.customer_id = x.customer_id
+GROUP BY x.plant_id, x.customer_id, x.p, y.p"""

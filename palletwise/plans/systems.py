@@ -12,10 +12,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palletwise.functions.predicates import is_human, trimmed
+from palletwise.functions.predicates import guarded_pct, is_human, trimmed
 from palletwise.functions.timecalc import in_period
 from palletwise.plans.employee import employee_hours, employee_shares
 from palletwise.plans.ewm import EwmTables, ewm_blast_freeze_hours, ewm_case_pick_hours, ewm_total_hours
+from palletwise.plans.tasks import valid_tasks
 from palletwise.sources.tables import Warehouse
 
 FIRST, SECOND = "wms", "ewm"
@@ -79,3 +80,42 @@ def labour_cost_all_systems(wh: Warehouse, t: EwmTables, year: int, month: int)
     out = costed.select("plant_id", "system", "activity", "hours", "wage").unionByName(idle)
     return (out.groupBy("plant_id", "system", "activity").agg(F.sum("hours").alias("hours"), F.sum("wage").alias("wage"))
             .select("plant_id", F.lit(month).alias("month"), F.lit(year).alias("year"), "system", "activity", "hours", "wage"))
+
+
+def customer_wages_after_golive(tasks: DataFrame, details: DataFrame, rf_users: DataFrame, wages: DataFrame, golive: DataFrame,
+                                year: int, month: int) -> DataFrame:
+    """Hours and wages of one month per customer at plants that have moved to the second system.
+
+    A task's customers are those of its row and of its lines; they share its minutes equally. A person's wages at a
+    plant are spread over these customers by hours. Copies of a task count once.
+    """
+    task, person = ["plant_id", "task_id"], ["plant_id", "user"]
+    dates = golive.groupBy("plant_id").agg(F.min("ewm_go_live_date").alias("_live"))
+    done = (valid_tasks(tasks, year, month).dropDuplicates(task).join(dates, "plant_id")
+            .filter(F.to_date("lock_datetime") > F.col("_live")).select(*task, "customer_id", "user", "task_minutes"))
+    lines = details.select(*task, "customer_id").join(done.select(*task), task, "left_semi")
+    served = done.select(*task, "customer_id").unionByName(lines).filter("customer_id <> 0").distinct()
+    sharing = served.groupBy(*task).agg(F.count(F.lit(1)).alias("_customers"))
+    hours = (done.drop("customer_id").join(sharing, task).join(served, task).groupBy(*person, "customer_id")
+             .agg((F.sum(F.col("task_minutes") / F.col("_customers")) / 60).alias("hours")))
+    total = hours.groupBy(*person).agg(F.sum("hours").alias("_total"))
+    employees = rf_users.select("plant_id", trimmed("user").alias("user"), F.col("employee_number").alias("employee_id")).distinct()
+    paid = (wages.filter(in_period(F.col("person_end_date").cast("timestamp_ntz"), year, month))
+            .groupBy(F.col("process_level").alias("plant_id"), "employee_id").agg(F.sum("wage_amount").alias("_paid"))
+            .join(employees, ["plant_id", "employee_id"]).groupBy(*person).agg(F.sum("_paid").cast("double").alias("_paid")))
+    share = F.when(F.col("_total") > 0, F.coalesce("_paid", F.lit(0.0)) * F.col("hours") / F.col("_total")).otherwise(F.lit(0.0))
+    return hours.join(total, person).join(paid, person, "left").select(
+        "plant_id", "customer_id", "user", F.lit(month).alias("month"), F.lit(year).alias("year"), "hours", share.alias("wage"))
+
+
+def old_system_use(tasks: DataFrame, golive: DataFrame) -> DataFrame:
+    """Per plant and month since its go-live: the tasks and minutes that people still record in the first system after the move.
+
+    ``share_pct`` is their part of all minutes that the plant recorded there in the month; a plant that has fully moved has no row.
+    """
+    moved = valid_tasks(tasks).join(golive.groupBy("plant_id").agg(F.min("ewm_go_live_date").alias("go_live")), "plant_id")
+    after = F.to_date("lock_datetime") > F.col("go_live")
+    out = moved.groupBy("plant_id", "go_live", "year", "month").agg(
+        F.count(F.when(after, 1)).alias("tasks"), F.coalesce(F.sum(F.when(after, F.col("task_minutes"))), F.lit(0)).alias("minutes"),
+        F.sum("task_minutes").alias("_all"))
+    return out.filter("tasks > 0").select("plant_id", "go_live", "year", "month", "tasks", "minutes", guarded_pct("minutes", "_all").alias("share_pct"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from palletwise.plans.ewm import EwmTables, ewm_costing
-from palletwise.plans.systems import labour_cost_all_systems
+from palletwise.plans.systems import labour_cost_all_systems, old_system_use
+from palletwise.sources.sinks import stages_in
 from palletwise.sources.tables import Warehouse
 
 D = "2024-01-10 "
@@ -69,9 +70,9 @@ def test_intervals_by_family(tables):
     assert rows[104]["scanned_datetime"] == dt.datetime(2024, 1, 10, 12, 20) and rows[104]["user"] == "ANA "
 
 
-def test_month_costing(tables):
+def test_month_costing(tables, tmp_path):
     t, wages = tables
-    run = ewm_costing(t, wages, 2024, 1)
+    run = ewm_costing(t, wages, 2024, 1, stored=stages_in(str(tmp_path)))
     total = run.total.first()
     # 220 pick + 60 blast + 20 put-away minutes, less the 15-minute break inside the pick.
     assert total["total_hours_emp"] == pytest.approx((220 + 60 + 20 - 15) / 60)
@@ -143,3 +144,13 @@ def test_each_hour_is_costed_in_one_system(tables, spark):
     assert got[130, "ewm", "blast_freeze"] == pytest.approx((1, 700 / 5.75)) and got[130, "ewm", "handling"] == pytest.approx((3.75, 700 * 3.75 / 5.75))
     assert got[145, "wms", "case_pick"] == pytest.approx((2, 700)) and got[130, None, "unassigned"] == pytest.approx((0, 700))
     assert sum(hours for hours, _ in got.values()) == pytest.approx(1 + 4.75 + 2) and sum(wage for _, wage in got.values()) == pytest.approx(2100)
+
+
+def test_old_system_use_counts_tasks_after_the_move(spark):
+    """Made-up: plant 130 moved on 1 January and still records one of two tasks in the first system; plant 145 has no date."""
+    real = Warehouse(spark, data_dir("sf0.001")).tasks.schema
+    rows = [dict(plant_id=plant, task_id=day, user="ANA", lock_datetime=dt.datetime(2024, 1, day, 8), quantity_datetime=dt.datetime(2024, 1, day, 8 + hours))
+            for plant, day, hours in ((130, 1, 1), (130, 10, 3), (145, 10, 2))]
+    tasks = spark.createDataFrame([tuple(r.get(f) for f in real.names) for r in rows], real)
+    golive = spark.createDataFrame([(130, dt.date(2024, 1, 1))], "plant_id long, ewm_go_live_date date")
+    assert [tuple(r) for r in old_system_use(tasks, golive).collect()] == [(130, dt.date(2024, 1, 1), 2024, 1, 1, 180, 75.0)]

@@ -50,6 +50,7 @@ JOBS = {
     "apply_newer_location_changes": loads.apply_newer_location_changes_from_tables,
     "insert_new_locations": loads.insert_new_locations_from_tables,
     "current_pallet_location": loads.current_pallet_location_from_tables,
+    "products_picked_together": reports.products_picked_together_from_tables,
     "employee_performance": labour.employee_performance_from_tables,
     "order_ticket_labour": labour.order_ticket_labour_from_tables,
     "order_line_versions": loads.order_line_versions_from_tables,
