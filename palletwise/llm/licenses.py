@@ -1,9 +1,9 @@
 """License statements in text, by ordered signature rules.
 
-Rules are built from a list of licenses and a few ways to phrase a statement. Each rule whose keyword
-stands in a text is tried on the whole text, strongest first. What a rule finds is blotted out for the
-weaker ones, so of overlapping detections the one of higher priority stays. All of it is native column
-code over normalised words.
+Rules are signatures of notices and short names, and the usual ways to name a license in a statement. Each rule whose
+keyword stands in a text is tried on the whole text, and tells where it matches. A match that lies inside another one says
+less about the same words and is dropped, as the short name inside a full notice; of equal ones the stronger rule's stays. Matches
+that overlap in part all stay. All of it is native column code over normalised words.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ LICENSES = [
     ("agpl", "(?:gnu )?agpl", "agpl", ["1", "3"]),
     ("lgpl", "(?:gnu )?lgpl", "lgpl", ["2", "2 1", "3"]),
     ("gpl", "(?:gnu )?gpl", "gpl", ["1", "2", "3"]),
-    ("free", "gnu free documentation", "gfdl", ["1 1", "1 2", "1 3"]),
+    ("documentation", "gnu free documentation", "gfdl", ["1 1", "1 2", "1 3"]),
     ("bsd", "(?:new |modified |simplified )?bsd", "bsd", ["2 clause", "3 clause", "4 clause"]),
     ("mozilla", "mozilla public", "mpl", ["1 0", "1 1", "2 0"]),
     ("mpl", "mpl", "mpl", ["1 0", "1 1", "2 0"]),
@@ -42,11 +42,74 @@ LICENSES = [
     ("unlicense", "unlicense", "unlicense", []),
     ("common", "common development and distribution", "cddl", ["1 0", "1 1"]),
     ("european", "european union public", "eupl", ["1 1", "1 2"]),
-    ("open", "open database", "odbl", ["1 0"]),
-    ("open", "open data commons attribution", "odc-by", ["1 0"]),
+    ("database", "open database", "odbl", ["1 0"]),
+    ("commons", "open data commons attribution", "odc-by", ["1 0"]),
     ("sil", "sil open font", "ofl", ["1 0", "1 1"]),
     ("microsoft", "microsoft (?:public|reciprocal)", "ms", []),
 ]
+#: Label, keyword, and the signature over lower-case words without punctuation.
+SIGNATURES = """
+mit        hereby        permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation
+bsl-1      hereby        permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+isc        permission    permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+bsd        redistribution redistribution and use in source and binary forms with or without modification are permitted
+bsd-3      endorse       neither the names? of .{1,120} (?:may|can) be used to endorse or promote products derived from this software
+bsd-4      advertising   all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+apache-2   apache        licensed under the apache license version 2 0 the license you may not use this file except in compliance
+apache-1.1 apache        this product includes software developed by the apache software foundation
+gpl-1      general       (?:gnu )?general public license as published by the free software foundation (?:either )?version 1
+gpl-2      general       (?:gnu )?general public license as published by the free software foundation (?:either )?version 2
+gpl-3      general       (?:gnu )?general public license as published by the free software foundation (?:either )?version 3
+gpl-3      general       gnu general public license version 3 29 june 2007
+gpl-2      general       gnu general public license version 2 june 1991
+lgpl-2     library       (?:gnu )?library general public license as published by the free software foundation (?:either )?version 2
+lgpl-2.1   lesser        (?:gnu )?lesser general public license as published by the free software foundation (?:either )?version 2 1
+lgpl-3     lesser        (?:gnu )?lesser general public license as published by the free software foundation (?:either )?version 3
+lgpl-2.1   lesser        gnu lesser general public license version 2 1 february 1999
+agpl-3     affero        (?:gnu )?affero general public license as published by the free software foundation (?:either )?version 3
+gfdl       documentation permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+mpl-2      source        this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?2 0
+mpl-1.1    mozilla       the contents of this file are subject to the mozilla public license version 1 1
+epl-1      eclipse       accompanying materials are made available under the terms of the eclipse public license v(?:ersion)? ?1 0
+epl-2      eclipse       accompanying materials are made available under the terms of the eclipse public license v(?:ersion)? ?2 0
+cddl-1     common        subject to the terms of the common development and distribution license
+zlib       liable        without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
+unlicense  unencumbered  this is free and unencumbered software released into the public domain
+cc0        waived        waived all copyright and related or neighbou?ring rights
+ofl-1.1    font          this font software is licensed under the sil open font license version 1 1
+wtfpl      wtfpl         wtfpl
+json       evil          the software shall be used for good not evil
+beerware   retain        as long as you retain this notice you can do whatever you want with this stuff
+artistic-2 artistic      everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed preamble this license
+postgresql postgresql    postgresql licen[sc]e
+openssl    openssl       openssl licen[sc]e
+php-3      php           php licen[sc]e(?: version)? ?v?3
+ruby       ruby          ruby licen[sc]e
+ncsa       illinois      university of illinois ncsa open source licen[sc]e
+vim        vim           vim licen[sc]e
+ms-pl      ms            ms pl
+ms-rl      ms            ms rl
+sspl-1     server        server side public licen[sc]e
+busl-1.1   business      business source licen[sc]e
+elastic-2  elastic       elastic licen[sc]e(?: version)? ?v?2
+openrail   openrail      (?:creativeml )?openrail m?
+llama      llama         llama ?[0-9]? community licen[sc]e
+gpl-1      gpl           gpl(?: version)? ?v?1(?: 0)?
+gpl-2      gpl           gpl(?: version)? ?v?2(?: 0)?
+gpl-3      gpl           gpl(?: version)? ?v?3(?: 0)?
+lgpl-2     lgpl          lgpl(?: version)? ?v?2(?: 0)?
+lgpl-2.1   lgpl          lgpl(?: version)? ?v?2 1
+lgpl-3     lgpl          lgpl(?: version)? ?v?3(?: 0)?
+agpl-3     agpl          agpl(?: version)? ?v?3(?: 0)?
+mpl-1.1    mpl           mpl(?: version)? ?v?1 1
+mpl-2      mpl           mpl(?: version)? ?v?2(?: 0)?
+epl-1      epl           epl(?: version)? ?v?1(?: 0)?
+epl-2      epl           epl(?: version)? ?v?2(?: 0)?
+apache-2   apache        apache(?: version)? ?v?2(?: 0)?
+bsd-2      bsd           bsd 2 clause
+bsd-3      bsd           bsd 3 clause
+bsd-4      bsd           bsd 4 clause
+"""
 #: Parts of Creative Commons licenses.
 COMMONS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "attribution no ?deriv(?:ative)?s",
            "by nc": "attribution non ?commercial", "by nc sa": "attribution non ?commercial share ?alike",
@@ -55,7 +118,7 @@ COMMONS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "a
 
 def rules() -> list[dict]:
     """All rules, strongest first: keyword, pattern, label and confidence."""
-    out = []
+    out = [(pattern, keyword, label, 0.98) for label, keyword, pattern in (line.split(None, 2) for line in SIGNATURES.split("\n") if line)]
     named = [(key, name, label, v) for key, name, label, versions in LICENSES for v in [*sorted(versions, key=len, reverse=True), ""]]
     for key, name, label, version in named:
         full = f"{label}-{version.replace(' clause', '').replace(' ', '.').removesuffix('.0')}" if version else label
@@ -78,7 +141,7 @@ def rules() -> list[dict]:
             ("all rights reserved", "rights", "proprietary", 0.6)]
     versioned = lambda r: -len(r[0])
     ordered = sorted(out, key=lambda r: (-r[3], versioned(r), r))
-    return [{"pattern": f" {p}(?= )", "keyword": f" {k} ", "label": name, "score": c} for p, k, name, c in ordered]
+    return [{"pattern": f" {p}(?= )", "keyword": f" {k}", "label": name, "score": c} for p, k, name, c in ordered]
 
 
 def normal(text: Column) -> Column:
@@ -95,17 +158,38 @@ def _bound(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _matches(words: Column, rule: Column, rank: Column) -> Column:
+    """Where a rule matches: start, end (negative, so that longer matches sort first), rank, label and confidence."""
+    def placed(parts: Column) -> Column:
+        # The text is the parts between the matches and the matches in turn. Places are gathered as text,
+        # since appending to an array copies every element before.
+        def step(state: Column, k: Column) -> Column:
+            start = state["end"] + F.length(F.get(parts["between"], k))
+            return _bound(start, lambda s: _bound(s + F.length(F.get(parts["matches"], k)), lambda e: F.struct(
+                e.alias("end"), F.concat(state["places"], s.cast("string"), F.lit(":"), e.cast("string"), F.lit(",")).alias("places"))))
+
+        begin = F.struct(F.lit(0).alias("end"), F.lit("").alias("places"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts["matches"]) - 1), begin, step, lambda state: F.split(F.rtrim(state["places"], F.lit(",")), ","))
+
+    both = F.struct(F.split(words, rule["pattern"]).alias("between"), F.regexp_extract_all(words, rule["pattern"], F.lit(0)).alias("matches"))
+    edge = lambda place, k: F.substring_index(place, ":", k).cast("int")
+    told = lambda place: F.struct(edge(place, 1).alias("start"), (-edge(place, -1)).alias("before"), rank.alias("rank"), rule["label"].alias("label"),
+                                  rule["score"].alias("score"))
+    return F.when(F.rlike(words, rule["pattern"]), F.transform(_bound(both, placed), told)).otherwise(F.array().cast(_MATCH))
+
+
+_MATCH = "array<struct<start:int,before:int,rank:int,label:string,score:double>>"
+
+
 def _detections(words: Column, table: Column) -> Column:
     """Labels of the statements that the rules of ``table`` find in a text, and the highest confidence."""
-    def tried(state: Column, rule: Column) -> Column:
-        # normalised words never hold the mark that takes a statement's place
-        hit = F.struct(F.regexp_replace(state["words"], rule["pattern"], F.lit(" |")).alias("words"),
-                       F.array_append(state["labels"], rule["label"]).alias("labels"),
-                       F.greatest(state["score"], rule["score"]).alias("score"))
-        return F.when(F.rlike(state["words"], rule["pattern"]), hit).otherwise(state)
-
-    start = F.struct(words.alias("words"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-    return F.aggregate(table, start, tried, lambda state: F.struct(state["labels"], state["score"]))
+    every = F.flatten(F.transform(table, lambda rule, rank: _matches(words, rule, rank)))
+    start = F.struct(F.lit(0).alias("reached"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+    # in order of their starts, a match lies inside an earlier one if it ends no later than all before it reached
+    seen = lambda state, m: F.when(-m["before"] <= state["reached"], state).otherwise(F.struct(
+        (-m["before"]).alias("reached"), F.array_union(state["labels"], F.array(m["label"])).alias("labels"),
+        F.greatest(state["score"], m["score"]).alias("score")))
+    return F.aggregate(F.array_sort(every), start, seen, lambda state: F.struct(state["labels"], state["score"]))
 
 
 def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,7 +207,7 @@ def found(docs: DataFrame, identifier: str = "doc_id", text: str = "text") -> Da
     count = F.when(F.length("words") > 2, count).otherwise(0)
     every = rules()
     keywords = sorted({rule["keyword"] for rule in every})
-    named = F.col("words").rlike(f"(?i) (?:{'|'.join(k.strip() for k in keywords)}) ")
+    named = F.col("words").rlike(f"(?i) (?:{'|'.join(k.strip() for k in keywords)})")
     table = F.from_json(F.lit(json.dumps(every)), "array<struct<pattern:string,keyword:string,label:string,score:double>>")
 
     def places(words: Column, phrase: str, label: str) -> Column:

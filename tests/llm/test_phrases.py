@@ -61,7 +61,16 @@ def test_shared_passages_leave_one_copy(spark):
 def test_licenses_are_found_anywhere_in_a_text(spark):
     many = "This file is licensed under the MIT license and the documentation that comes with it is under the GNU Free Documentation license."
     cases = {"Released under the GPL version 3.": "gpl-3", many: "gfdl,mit", "The Expat License": "mit",
-             "Zlib license, ISC license, " * 40 + "Boost Software License 1.0": "bsl-1,isc,zlib"}
+             "Zlib license, ISC license, " * 40 + "Boost Software License 1.0": "bsl-1,isc,zlib",
+             "Code: GPLv3.": "gpl-3", "under the GPL-3.0 license": "gpl-3", "the MIT license and GPL version 2": "gpl-2,mit",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted. Neither the name of the owner nor the names "
+             "of its contributors may be used to endorse or promote products derived from this software": "bsd,bsd-3",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+             "the Free Software Foundation, either version 3 of the License": "gpl-3",
+             # the matches share "license": both stay
+             "released under the MIT license apache 2.0": "apache-2,mit",
+             "a general rule, free and open to common use": "", "MIT license, " * 20_000: "mit"}
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     assert [r.labels for r in licenses.found(docs).orderBy("doc_id").collect()] == list(cases.values())
 
