@@ -4,7 +4,8 @@ Four kinds follow fixed rules: email, ip, card and phone. Everything else that l
 candidate. Cheap labelers (patterns, a gazetteer of key prefixes, words before the candidate) vote for or
 against each candidate or abstain. No labelled spans exist, so expectation-maximisation over the
 votes of the whole corpus estimates how reliable each labeler is, and its posteriors train a logistic
-classifier on the candidate's shape. Candidates that it accepts are added as kind ``secret``.
+classifier on the candidate's shape and the words before it. The classifier alone decides, so it also finds secrets for
+which no labeler votes. Candidates that it accepts are added as kind ``secret``.
 """
 
 from __future__ import annotations
@@ -76,6 +77,11 @@ ANNOUNCED = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[_ -]?key|ac
 HARMLESS = re.compile(r"(?i)(?:version|license|licence|chapter|page|figure|table|section|year|by(?:-[a-z]{2}){0,2})\W{0,2}$")
 
 
+#: Web addresses, versions, dates and times are no candidates, however odd they look.
+_FORMAL = re.compile(r"(?i)(?:[a-z]+://|www\.).*|v?[0-9]+(?:\.[0-9]+)+(?:[-+.]?[a-z]{1,5}[.-]?[0-9]{0,3})?"
+                     r"|[0-9]{1,4}(?:[-./:][0-9]{1,4}){1,3}(?:T[0-9:.]+(?:Z|[+-][0-9:]+)?)?")
+
+
 def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     """One vote per labeler: 1 for a secret, -1 against, 0 for none."""
     word, before = text[start:end], text[max(0, start - 24):start]
@@ -86,28 +92,31 @@ def votes(text: str, start: int, end: int) -> tuple[int, ...]:
         1 if ANNOUNCED.search(before) or ANNOUNCED.search(f"{name[-24:]}=" if name else "") else 0,
         1 if re.fullmatch(r"[0-9a-f]{16,}|[A-Z0-9]{16,}", value) and re.search("[A-Za-z]", value) else 0,
         -1 if HARMLESS.search(before) else 0,
-        -1 if re.fullmatch(r"[0-9.,:/%-]{1,8}", value) else 0,
+        -1 if re.fullmatch(r"[0-9.,:/%-]+", value) else 0,
         -1 if re.fullmatch(r"[A-Za-zÀ-ÿ]*[0-9]{0,3}[A-Za-zÀ-ÿ]?", value) else 0,
     )
 
 
-def shape(word: str) -> tuple[int, ...]:
-    """Properties of the candidate alone, each 0 or 1."""
+def shape(text: str, start: int, end: int) -> tuple[int, ...]:
+    """Properties of the candidate and of the words before it, each 0 or 1."""
+    word, before = text[start:end], text[max(0, start - 24):start]
     digits = sum(c in "0123456789" for c in word)
     changes = sum((a in "0123456789") != (b in "0123456789") for a, b in zip(word, word[1:]))
     return (1, int(len(word) >= 12), int(len(word) >= 16), int(0 < digits < len(word)), int(changes >= 3),
-            int(changes >= 6), int(digits * 4 >= len(word)), int("=" in word), int(word.upper() == word))
+            int(changes >= 6), int(digits * 4 >= len(word)), int("=" in word), int(word.upper() == word),
+            int(bool(ANNOUNCED.search(before))), int(bool(HARMLESS.search(before))))
 
 
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Words with a digit or @ that no fixed span touches."""
+    """Words with a digit or @ that no fixed span touches. An address counts only if a credential is one of its parameters."""
     taken = sorted((s, e) for _, s, e in taken)
     at = 0
     for m in _ODD_WORD.finditer(text) if _HINT.search(text) else ():
         start, end = m.start(), m.start() + len(m[0].rstrip(".:!?"))
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if start < end and not any(s < end and e > start for s, e in taken[at:at + 4]):
+        if (start < end and not any(s < end and e > start for s, e in taken[at:at + 4])
+                and (not _FORMAL.fullmatch(text, start, end) or ANNOUNCED.search(text[start:end].rpartition("=")[0][-24:]))):
             yield start, end
 
 
@@ -122,7 +131,7 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column(0):
             text = value.as_py() or ""
             for s, e in candidates(text, fixed_spans(text)):
-                key = votes(text, s, e), shape(text[s:e])
+                key = votes(text, s, e), shape(text, s, e)
                 counts[key] = counts.get(key, 0) + 1
         if counts:
             yield pa.record_batch([pa.array([v for v, _ in counts], pa.list_(pa.int32())),
@@ -133,11 +142,11 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Estimate the labelers' reliability and train the classifier on all candidates of the corpus.
 
-    Only the counts of vote and shape patterns reach the driver: at most 2 ** 14 of them, however many texts.
+    Only the counts of vote and shape patterns reach the driver: at most 2 ** 17 of them, however many texts.
     """
     rows = (docs.select(F.col(text).cast("string")).mapInArrow(_patterns, "votes array<int>, shape array<int>, n long")
             .groupBy("votes", "shape").agg(F.sum("n").alias("n")).orderBy("votes", "shape").collect())
-    labelers, parts = len(votes("", 0, 0)), len(shape(""))
+    labelers, parts = len(votes("", 0, 0)), len(shape("", 0, 0))
     v = np.array([r.votes for r in rows], float).reshape(-1, labelers)
     x = np.array([r["shape"] for r in rows], float).reshape(-1, parts)
     n = np.array([r.n for r in rows], float)
@@ -163,13 +172,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
 
 def spans(text: str, model: Model) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The spans by fixed rules, and the secrets that the classifier and the labelers together accept."""
+    """The spans by fixed rules, and the secrets that the classifier accepts."""
     fixed = fixed_spans(text)
-    added = []
-    for s, e in candidates(text, fixed):
-        told = [g for vote, (_, g) in zip(votes(text, s, e), model.reliability) if vote]
-        if told and sum(told) > 0 and sum(w * f for w, f in zip(model.weights, shape(text[s:e]))) > 0:
-            added.append((SECRET, s, e))
+    added = [(SECRET, s, e) for s, e in candidates(text, fixed) if sum(w * f for w, f in zip(model.weights, shape(text, s, e))) > 0]
     return fixed, added
 
 
