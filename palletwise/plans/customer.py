@@ -95,7 +95,7 @@ def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, pr
                    stored: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> CustomerHours:
     """Customer total and case-pick hours; both deductions come from one aggregate over the break pairs.
 
-    ``stored(rows, name)`` may keep that deduction and both results as tables, so that their readers share them.
+    ``stored(rows, name)`` may keep that deduction as a table, so that both read it.
     """
     valid = valid_tasks(tasks, year, month)
     breaks, containers = break_sets(valid)
@@ -113,7 +113,7 @@ def customer_hours(tasks: DataFrame, details: DataFrame, products: DataFrame, pr
     case_pick = net_hours(customer_case_pick_minutes(valid, ds_customer),
                           deduction.select(*CUSTOMER_KEY, F.col("pick_ded").alias("break_minutes")), CUSTOMER_KEY,
                           "case_pick_hours_cust")
-    return CustomerHours(stored(total, "customer_total"), stored(case_pick, "customer_case_pick"))
+    return CustomerHours(total, case_pick)
 
 
 def _spread(hours: DataFrame, hours_col: str, wages: DataFrame, wage_col: str, out_col: str) -> DataFrame:
@@ -175,6 +175,7 @@ def _allocation(spark: SparkSession, base: str, year: int, month: int) -> DataFr
     employees = employee_hours(*tables, stored=stored)
     wages = stored(employee_wage_allocation(employees.shares, monthly_wages_by_user(wh.wages, wh.rf_users)), "employee_wages")
     hours = customer_hours(*tables, double_stack_employee=employees.double_stack, stored=stored)
+    hours = CustomerHours(stored(hours.total, "customer_total"), stored(hours.case_pick, "customer_case_pick"))
     return customer_wage_allocation(hours, wages)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from palletwise import config
 from palletwise.functions.timecalc import in_period
-from palletwise.plans.customer import customer_hours, customer_labour_cost, customer_wage_allocation
+from palletwise.plans.customer import CustomerHours, customer_hours, customer_labour_cost, customer_wage_allocation
 from palletwise.plans.employee import (OUT_KEY, employee_handling, employee_hours, employee_shares,
                                        employee_wage_allocation, monthly_wages_by_user)
 from palletwise.session import new_work_dir
@@ -53,8 +53,9 @@ def customer_costing_month(spark: SparkSession, wh: Warehouse, root: str, year:
     hours = customer_hours(wh.tasks, wh.details, wh.products, wh.profiles, wh.locations, year, month,
                            stored=stages_in(new_work_dir(spark, "customer-stages")))
     keys = ["plant_id", "customer_id", "user", "month", "year"]
-    _store(spark, hours.total.select(*keys, "total_hours_cust"), root, "customer_total_hours", year, month)
-    _store(spark, hours.case_pick.select(*keys, "case_pick_hours_cust"), root, "customer_case_pick_hours", year, month)
+    hours = CustomerHours(
+        _store(spark, hours.total.select(*keys, "total_hours_cust"), root, "customer_total_hours", year, month),
+        _store(spark, hours.case_pick.select(*keys, "case_pick_hours_cust"), root, "customer_case_pick_hours", year, month))
     _store(spark, hours.handling, root, "customer_handling_hours", year, month)
     employee_wages = read_period(spark, f"{root}/employee_wages", year, month)
     split = customer_wage_allocation(hours, employee_wages)

@@ -52,8 +52,8 @@ def store_period(df: DataFrame, path: str, year: int, month: int) -> DataFrame:
 
 
 def write_partitioned_by_period(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` partitioned by ``year`` and ``month``; returns the stored table."""
-    df.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    """Store ``df`` partitioned by ``year`` and ``month``, a large month in several files; returns the stored table."""
+    df.hint("rebalance", F.col("year"), F.col("month")).write.mode("overwrite").partitionBy("year", "month").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
