@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from palletwise.llm import storage
 
 BUCKETS = 1 << 13
-#: Trusted documents used at most, chosen by the hash of their identifier.
-TRUSTED = 20_000
 #: Share of the trusted documents that the threshold may reject.
 REJECTED = 0.005
 WINDOW = 8
@@ -54,6 +52,27 @@ def repeated_words(found: Column) -> Column:
     return _bound(found, lambda w: F.when(F.size(w) > WINDOW, _bound(windows(w), covered)).otherwise(0)).cast("long")
 
 
+def quantile(values: DataFrame, share: float) -> float | None:
+    """The exact quantile of the only column, interpolated between neighbours; None without rows.
+
+    A sort over all partitions gives the ranks, so no task holds all values.
+    """
+    name = values.columns[0]
+    ranked = storage.stored(values.sort(name).withColumn("place", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("place", 33)  # the upper bits number the sorted partitions, the others the rows in each
+    sizes = sorted(ranked.groupBy(part.alias("part")).count().collect())
+    rank = share * (sum(r["count"] for r in sizes) - 1)
+    places, before = {}, 0
+    for r in sizes:
+        places |= {k: (r.part << 33) + k - before for k in {math.floor(rank), math.ceil(rank)} if before <= k < before + r["count"]}
+        before += r["count"]
+    found = {r.place: r[name] for r in ranked.where(F.col("place").isin(*places.values())).collect()} if places else {}
+    if not found:
+        return None
+    low, high = found[places[math.floor(rank)]], found[places[math.ceil(rank)]]
+    return low if low == high else (math.ceil(rank) - rank) * low + (rank - math.floor(rank)) * high
+
+
 def _features(found: Column) -> Column:
     """The buckets of all words and of all pairs of neighbours."""
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
@@ -69,11 +88,10 @@ def measured(docs: DataFrame, trusted: DataFrame, identifier: str = "doc_id", te
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     plain = docs.select(F.col(identifier).cast("long").alias("doc_id"), body.alias("text"))
-    sample = F.broadcast(trusted.select(F.col(identifier).cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-                         .limit(TRUSTED).withColumn("trusted", F.lit(True)))
-    known = plain.join(sample, "doc_id", "left")
-    counts = (known.select("trusted", F.explode(_features(word_list(F.col("text")))).alias("bucket")).groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())  # at most BUCKETS rows
+    wanted = storage.stored(trusted.select(F.col(identifier).cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True)), "trusted")
+    # trusted documents may be many, so their identifiers are never sent to every executor
+    counts = (plain.join(wanted.hint("merge"), "doc_id", "left").select("trusted", F.explode(_features(word_list(F.col("text")))).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("good")).collect())  # at most BUCKETS rows
     n, good = sum(r.n for r in counts), sum(r.good for r in counts)
     ratios = {r.bucket: (r.good + 0.5) / (good + 0.5 * BUCKETS) / ((r.n + 0.5) / (n + 0.5 * BUCKETS)) for r in counts if good}
     # a constant column: Spark computes it once
@@ -85,15 +103,16 @@ def measured(docs: DataFrame, trusted: DataFrame, identifier: str = "doc_id", te
     words = word_list(F.col("text"))
     told = lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"), score(w).alias("score"))
 
-    best = known.where("trusted").select(_bound(words, score).alias("score")).agg(F.percentile("score", F.lit(REJECTED))).first()[0]
-    threshold = F.lit(best if best is not None and good else float("-inf"))
+    rows = storage.stored(
+        plain.select("doc_id", F.length(F.translate("text", _SPACE, "")).cast("long").alias("word_chars"),
+                     (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+                     (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+                     _bound(words, told).alias("told"))
+        .select("doc_id", "told.n_words", "word_chars", "n_symbols", "n_dup_lines", "told.n_repeat_words", "told.score"), "measures")
+    best = quantile(rows.join(wanted, "doc_id", "left_semi").select("score"), REJECTED) if good else None
+    threshold = F.lit(best if best is not None else float("-inf"))
     failed = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
-    return (plain.select("doc_id", F.length(F.translate("text", _SPACE, "")).cast("long").alias("word_chars"),
-                         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-                         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-                         _bound(words, told).alias("told"))
-            .select("doc_id", "told.n_words", "word_chars", "n_symbols", "n_dup_lines", "told.n_repeat_words", "told.score")
-            .withColumn("base_failed", F.expr(failed)).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+    return rows.withColumn("base_failed", F.expr(failed)).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

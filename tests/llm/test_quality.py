@@ -46,6 +46,20 @@ def test_empty_tables(spark):
     assert quality.measured(some, none).first().kept
 
 
+def test_every_trusted_document_counts(spark):
+    """Where all documents are trusted, no made-up word is likelier in trusted ones, however many there are."""
+    n = 20_100
+    docs = spark.range(n).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 20), k -> concat('w', pmod(xxhash64(id, k), 50)))) as text")
+    assert quality.measured(docs, docs.select("doc_id")).agg(F.max(F.abs("score"))).first()[0] < 1e-9
+
+
+@pytest.mark.parametrize("share", [0, 0.005, 0.5, 1])
+def test_quantile(spark, share):
+    rows = spark.range(1000).selectExpr("pmod(id * 7919, 613) / 7D as x").repartition(7)
+    assert quality.quantile(rows, share) == rows.agg(F.percentile("x", F.lit(share))).first()[0]
+    assert quality.quantile(rows.limit(0), share) is None
+
+
 def test_held_out_poor_texts_are_dropped_more_often_than_good_ones(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = storage.read(spark, folder, "labels").where("quality is not null")
