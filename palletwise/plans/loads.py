@@ -160,10 +160,26 @@ def load_files(load: HourlyLoad, store: FactStore, extract: DataFrame, now: dt.d
         files = [r[0] for r in extract.select("dl_file_name").distinct().collect()]  # one short name per hour
     pending = sorted(set(files) - set(store.applied()))
     if pending:
+        store.settle()
         _apply(load, store, extract, now, pending, actor)
     return store.read().select(*load.columns)
 
 
+def add_file(load: HourlyLoad, store: FactStore, extract: DataFrame, now: dt.datetime, actor: str = config.LOAD_ACTOR) -> None:
+    """Apply a file that has just landed, with the outcome of :func:`load_files` but at the cost of its own rows.
+
+    Only a late file, which others with later names came before, is merged into the fact at once.
+    """
+    files = [r[0] for r in extract.select("dl_file_name").distinct().collect()]
+    applied = store.applied()
+    new = sorted(set(files) - set(applied))
+    if len(new) > 1 or (new and applied and new[0] < max(applied)):
+        load_files(load, store, extract, now, new, actor)
+    elif new:
+        staged = truncate_and_load(staged_files(extract, load.fields, new), f"{store.root}/staging")
+        store.add(load.to_fact(load.clean(staged), True), new[0], now, actor)
+
+
 def _apply(load: HourlyLoad, store: FactStore, extract: DataFrame, now: dt.datetime, files: list[str], actor: str) -> None:
     staged = truncate_and_load(staged_files(extract, load.fields, files), f"{store.root}/staging")
     rows = load.to_fact(load.clean(staged), True)

@@ -1,6 +1,6 @@
 """The hourly loads run continuously: each extract file landing in a folder is applied once.
 
-Files are read with Structured Streaming, one per micro-batch, and merged into a :class:`FactStore`. Its log
+Files are read with Structured Streaming, one per micro-batch, and added to a :class:`FactStore`. Its log
 names the files applied, so a batch that Spark repeats after a crash changes nothing. The order in
 which files land does not matter.
 """
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from palletwise import config
-from palletwise.plans.loads import HourlyLoad, load_files
+from palletwise.plans.loads import HourlyLoad, add_file
 from palletwise.sources.store import FactStore
 
 
@@ -25,7 +25,7 @@ def load_stream(spark: SparkSession, load: HourlyLoad, landing: str, schema: Str
     A file with two rows for one fact row stops the stream unapplied.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        load_files(load, store, batch, now)
+        add_file(load, store, batch, now)
 
     files = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("latestFirst", "false").parquet(landing)
     writer = files.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)

@@ -104,6 +104,35 @@ def test_late_files_give_the_fact_of_the_name_order(spark, tmp_path, seed):
     assert sorted(store.applied()) == sorted(order)
 
 
+@pytest.mark.parametrize("seed", [None, 1, 2])
+def test_files_added_one_by_one_give_the_fact_of_the_name_order(spark, tmp_path, seed):
+    fact, extract = _location_tables(spark)
+    expected = _replayed(brute_force.replay_location_history(_records(fact), _records(extract), NOW), VALUES)
+    order = sorted({a[0] for a in ARRIVALS})
+    if seed:
+        random.Random(seed).shuffle(order)
+    store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact, parts=4)
+    for file in [*order, order[0]]:
+        loads.add_file(LOCATIONS, store, extract.where(F.col("dl_file_name") == file), NOW)
+    assert _rows(store.read(), LOCATIONS, VALUES) == expected, order
+    assert sorted(store.applied()) == sorted(order)
+
+
+def test_an_added_file_rewrites_no_partition_of_a_larger_fact(spark, tmp_path):
+    fact, extract = _location_tables(spark, [("f1", "held", 1), ("f2", "new", 2), ("f3", "held", 3), ("f3", "held", 4), ("f4", "new", 5), ("f4", "new", 6)])
+    store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact.where("location_id != 'held'").unionByName(fact.limit(1)).unionByName(
+        fact.limit(1).withColumn("location_id", F.lit("other"))), parts=4)
+    before = store.folders()
+    for file in ("f1", "f2"):
+        loads.add_file(LOCATIONS, store, extract.where(F.col("dl_file_name") == file), NOW)
+    assert store.folders() == before
+    assert {r.location_id: r.location_quantity for r in store.read().collect()} == {"held": 1, "new": 2, "other": 0, "-": 0}
+    for file in ("f3", "f4"):  # two rows for one fact row, which lies in a partition or beside them
+        with pytest.raises(ValueError, match=f"ambiguous merge: {file}"):
+            loads.add_file(LOCATIONS, store, extract.where(F.col("dl_file_name") == file), NOW)
+    assert store.applied() == ["f1", "f2"]
+
+
 def test_a_late_file_that_makes_a_later_one_ambiguous_is_refused(spark, tmp_path):
     fact, extract = _location_tables(spark, [("f1", "a", 1), ("f2", "a", 2), ("f2", "a", 3)])
     store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact)
