@@ -133,6 +133,20 @@ def test_an_added_file_rewrites_no_partition_of_a_larger_fact(spark, tmp_path):
     assert store.applied() == ["f1", "f2"]
 
 
+def test_many_added_order_files_are_merged_a_few_times_only(spark, tmp_path):
+    base = data_dir("sf0.001")
+    extract = tb.read_table(spark, base, tb.ORDER_EXTRACT)
+    store = loads.open_store(spark, ORDERS, str(tmp_path), parts=2)
+    files = sorted(r[0] for r in extract.select("dl_file_name").distinct().collect())[:8]
+    rewrites = set()
+    for file in files:
+        loads.add_file(ORDERS, store, extract.where(F.col("dl_file_name") == file), NOW)
+        rewrites.add(tuple(store.folders()))
+    assert len(rewrites) <= 5
+    at_once = loads.load_files(ORDERS, loads.open_store(spark, ORDERS, f"{tmp_path}/at-once"), extract, NOW, files)
+    assert _rows(store.read(), ORDERS, ["quantity", *STAMPS]) == _rows(at_once, ORDERS, ["quantity", *STAMPS])
+
+
 def test_a_late_file_that_makes_a_later_one_ambiguous_is_refused(spark, tmp_path):
     fact, extract = _location_tables(spark, [("f1", "a", 1), ("f2", "a", 2), ("f2", "a", 3)])
     store = loads.open_store(spark, LOCATIONS, str(tmp_path), start=fact)
