@@ -108,16 +108,21 @@ class FactStore:
 
     def _write_log(self, folder: str, files: Sequence[str], parts: list[int], filled: list[int],
                    stamp: tuple[dt.datetime, str] | None = None) -> None:
-        entry = (len(self._log), folder, list(files), parts, filled, stamp)
+        entry = Row(load=len(self._log), folder=folder, files=list(files), parts=parts, filled=filled, stamp=stamp)
         self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        del self._log
+        self._log = [*self._log, entry]
         if not stamp:
             self.__dict__.pop("_size", None)
+            self._size_beside = 0
 
     @cached_property
     def _size(self) -> int:
         return self._written().count()
 
+    @cached_property
+    def _size_beside(self) -> int:
+        return self._added().count()
+
     def add(self, rows: DataFrame, file: str, now: dt.datetime, actor: str) -> None:
         """Apply one extract file whose name follows those of all applied ones.
 
@@ -128,17 +133,17 @@ class FactStore:
         folder = f"added/{uuid.uuid4().hex}"
         names = [f.name for f in self.schema if f.name not in HISTORY]
         rows.select(*names, FILE).write.parquet(f"{self.root}/{folder}")
-        new = self.spark.read.parquet(f"{self.root}/{folder}")
-        repeated = f"{self.root}/repeated/{uuid.uuid4().hex}"
-        key_counts(new, self.keys).where("_key_rows > 1").select(*self.keys).write.parquet(repeated)
-        twice = self.spark.read.schema(new.select(*self.keys).schema).parquet(repeated)
+        new = self.spark.read.schema(rows.select(*names, FILE).schema).parquet(f"{self.root}/{folder}")
+        twice = key_counts(new, self.keys).where("_key_rows > 1").select(*self.keys)
         parts = self.touched(twice)
         if parts:
             known = self._written(parts).select(*self.keys).unionByName(self._added().select(*self.keys))
             if not known.join(twice, self.keys, "left_semi").isEmpty():
                 raise ValueError(f"{AMBIGUOUS}: {file}")
+        beside = self._size_beside + new.count()
         self._write_log(folder, [file], [], [], (now, actor))
-        if self._added().count() > self._size:
+        self._size_beside = beside
+        if beside > self._size:
             self.settle()
 
     def settle(self) -> None:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 import brute_force
 from compare import data_dir
+from palletwise.operators.merge import HISTORY
 from palletwise.plans import loads
 from palletwise.plans.loads import LOCATIONS, ORDERS
 from palletwise.sources import tables as tb
 from palletwise.sources.extracts import LOCATION_FIELDS, ORDER_FIELDS, read_extract, staged_files
+from palletwise.sources.store import FactStore
 
 NOW = dt.datetime(2025, 1, 1, 6, 0, 0)
 STAMPS = ["last_maintenance_datetime", "dl_ins_dt", "cdw_ins_dt", "cdw_upd_dt"]
@@ -210,3 +212,19 @@ def test_ambiguous_file_fails(spark):
                                       extract.limit(1), "f1", NOW)
     with pytest.raises(Exception, match="ambiguous"):
         loads.apply_location_file(first, extract, "f1", NOW).collect()
+
+
+def test_adding_a_file_reads_no_earlier_one(spark, tmp_path, monkeypatch):
+    shape = spark.createDataFrame([], "k int, v int, " + ", ".join(f"{c} {t}" for c, t in HISTORY.items())).schema
+    store = FactStore(spark, f"{tmp_path}/fact", shape, ["k"], parts=2)
+    store.replace(spark.range(9).selectExpr("int(id) k", "0 v", *[f"cast(null as {t}) {c}" for c, t in HISTORY.items()]))
+    now = dt.datetime(2024, 1, 1)
+    rows = lambda k, file: spark.createDataFrame([(k, 1, file)], "k int, v int, dl_file_name string")
+    store.add(rows(3, "a"), "a", now, "x")
+    with monkeypatch.context() as patch:
+        patch.setattr(FactStore, "_added", lambda self: pytest.fail("earlier files are read"))
+        store.add(rows(9, "b"), "b", now, "x")
+    again = FactStore(spark, f"{tmp_path}/fact", shape, ["k"], parts=2)
+    assert store.applied() == again.applied() == ["a", "b"]
+    for held in (store, again):
+        assert sorted((r.k, r.v) for r in held.read().collect()) == [(k, int(k in (3, 9))) for k in range(10)]
