@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 
 #: Chunks kept by a worker, and the length up to which they are; beyond the number the cache starts afresh.
-CACHED = 1_000_000
+#: A worker outlives its tasks, and so does this memory: about 50 MB at most.
+CACHED = 250_000
 SHORT = 60
 #: Bytes of text whose chunks are looked up together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+#: New chunks that are tokenised at once; each takes about a kilobyte until its ids are copied.
+RUN = 5_000
 IDS = np.dtype("<u4")
 
 
@@ -89,8 +92,9 @@ class WordCodec:
                     known[stem] = np.array([t.id for t in self.merges.tokenize(name)], IDS).tobytes()
                 else:
                     mixed.append(stem)
-        coded = self.tokenizer.encode_batch(mixed, add_special_tokens=False)
-        known.update((s, np.array(e.ids, IDS).tobytes()) for s, e in zip(mixed, coded))
+        for k in range(0, len(mixed), RUN):
+            coded = self.tokenizer.encode_batch(mixed[k:k + RUN], add_special_tokens=False)
+            known.update((s, np.array(e.ids, IDS).tobytes()) for s, e in zip(mixed[k:k + RUN], coded))
         return [known[s] + known[m] for s, m in zip(stems, marks)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -30,6 +30,8 @@ THRESHOLD = 0.3
 FLOOR = 0.6
 #: Lengths of stems that may become landmarks.
 STEMS = range(4, 11)
+#: Texts whose stems are counted together, in memory; sums over all of them follow.
+COUNTED = 500
 #: Landmarks stand more often in toxic texts than chance explains, by this many standard errors.
 SIGNIFICANT = 5
 _GAPS = [(a, b, 0.5 ** (b - 2)) for a in range(1, 4) for b in range(a + 1, 5)]
@@ -168,8 +170,8 @@ def _once(known: DataFrame) -> DataFrame:
 
 
 def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each batch a word with the given start stands."""
-    for batch in batches:
+    """In how many toxic and clean texts of each run of ``COUNTED`` a word with the given start stands."""
+    for batch in (b.slice(k, COUNTED) for b in batches for k in range(0, len(b), COUNTED)):
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             found = {w.strip(".,;:!?\"'()").lower() for w in (text or "").split() if len(w) < 40}

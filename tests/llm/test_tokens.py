@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 
@@ -85,3 +86,15 @@ def test_empty_tables(spark):
     none = frame(spark, [])
     assert byte_pairs.encoded(none, os.path.join(FOLDER, byte_pairs.RANKS)).collect() == []
     assert packing.packed(none, os.path.join(FOLDER, packing.VOCABULARY)).collect() == []
+
+
+def test_a_worker_keeps_a_bounded_cache_of_chunks():
+    cache = tokens.ChunkCache(lambda chunks: [b"\1\0\0\0" for _ in chunks])
+    most = 0
+    for k in range(6):
+        text = "".join(f" {n:07d}" for n in range(k * 100_000, (k + 1) * 100_000)).encode()
+        data = np.frombuffer(text, np.uint8)
+        ids, bounds = cache.ids(data, np.array([0, len(data)]), data == ord(" "))
+        assert len(ids) == bounds[-1] == 100_000
+        most = max(most, sys.getsizeof(cache) + sum(sys.getsizeof(part) for entry in cache.items() for part in entry))
+    assert most < 50 << 20
